@@ -61,18 +61,12 @@ def range_slices(df: DataFrame, order: Sequence, partitions: int | None = None)
     return ranged
 
 
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Distinct (by..., _v) with ``_cnt`` copies, ``_start`` / ``_end`` (0-based rank
-    interval [start, end) of the value within its group) and ``_n`` (group size).
+def _slice_ranks(df: DataFrame, value: str, by: list[str], partitions: int | None):
+    """Distinct values with their rank interval, plus the slice table they came from.
 
-    NULL and NaN values are left out; NULL group keys form their own group.
+    Returns ``(ranked, slices)``: ranked holds (by..., _part, _v, _cnt, _start, _end, _n);
+    slices holds (by..., _part, _off, _ptot, _n), at most partitions + groups rows.
     """
-    by = list(by)
     v = quoted(value).cast("double")
     base = df.select(*[quoted(b) for b in by], v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     freq = base.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -80,17 +74,34 @@ def value_ranks(
     slice_totals = ranged.groupBy(*by, "_part").agg(F.sum("_cnt").alias("_ptot"))
     group_w = Window.partitionBy(*by) if by else Window.partitionBy()
     running = group_w.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = slice_totals.select(
+    slices = slice_totals.select(
         *by,
         "_part",
         (F.sum("_ptot").over(running) - F.col("_ptot")).alias("_off"),
+        "_ptot",
         F.sum("_ptot").over(group_w).alias("_n"),
     )
     within = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = null_safe_join(ranged, offsets, [*by, "_part"]).withColumn(
-        "_end", F.col("_off") + F.sum("_cnt").over(within)
-    )
-    return ranked.withColumn("_start", F.col("_end") - F.col("_cnt")).drop("_part", "_off")
+    keys = [*by, "_part"]
+    joined = null_safe_join(ranged, slices.drop("_ptot"), keys)
+    ranked = joined.withColumn("_end", F.col("_off") + F.sum("_cnt").over(within))
+    ranked = ranked.withColumn("_start", F.col("_end") - F.col("_cnt")).drop("_off")
+    return ranked, slices
+
+
+def value_ranks(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Distinct (by..., _v) with ``_cnt`` copies, ``_start`` / ``_end`` (0-based rank
+    interval [start, end) of the value within its group) and ``_n`` (group size).
+
+    NULL and NaN values are left out; NULL group keys form their own group.
+    """
+    ranked, _ = _slice_ranks(df, value, list(by), partitions)
+    return ranked.drop("_part")
 
 
 def exact_quantiles(
@@ -103,30 +114,40 @@ def exact_quantiles(
     """Exact linearly interpolated quantiles of ``value`` per group.
 
     Returns ``(by..., q, value)`` with one row per group that has values and per q.
+    The wanted ranks (two per level) are first placed in their range slice using the
+    small slice table; the value rows are then matched on (group, slice), an equi-join
+    whose work is spread evenly over the slices.
     """
     by = list(by)
     qs = [float(q) for q in qs]
-    ranks = value_ranks(df, value, by, partitions)
-    n1 = F.col("_n") - F.lit(1)
-    hits = []
-    for i, q in enumerate(qs):
-        pos = F.lit(q) * n1
-        lo, hi = F.floor(pos), F.ceil(pos)
-        for role, r in ((0, lo), (1, hi)):
-            hits.append(
-                F.when((r >= F.col("_start")) & (r < F.col("_end")), F.struct(F.lit(i).alias("qi"), F.lit(role).alias("role")))
+    ranked, slices = _slice_ranks(df, value, by, partitions)
+    groups = slices.groupBy(*by).agg(F.max("_n").alias("_n")) if by else slices.agg(F.max("_n").alias("_n"))
+    levels = F.array(*[F.lit(q) for q in qs])
+    targets = groups.select(*by, "_n", F.posexplode(levels).alias("_qi", "_q"))
+    pos = F.col("_q") * (F.col("_n") - 1)
+    targets = targets.select(
+        *by,
+        "_qi",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("role"), F.floor(pos).alias("r")),
+                F.struct(F.lit(1).alias("role"), F.ceil(pos).alias("r")),
             )
-    picked = ranks.select(
-        *by, "_v", "_n", F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("_hit")
-    )
-    agg = picked.groupBy(*by, F.col("_hit.qi").alias("_qi")).agg(
-        F.max(F.when(F.col("_hit.role") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_hit.role") == 1, F.col("_v"))).alias("_hi"),
+        ).alias("_t"),
+    ).select(*by, "_qi", F.col("_t.role").alias("_role"), F.col("_t.r").alias("_r"))
+    s = slices.select(*[quoted(b).alias(f"__s_{b}") for b in by], F.col("_part").alias("_spart"), F.col("_off").alias("_soff"), F.col("_ptot").alias("_sptot"))
+    cond = (F.col("_r") >= F.col("_soff")) & (F.col("_r") < F.col("_soff") + F.col("_sptot"))
+    for b in by:
+        cond = cond & quoted(b).eqNullSafe(F.col(f"`__s_{b}`"))
+    placed = targets.join(s, cond).select(*by, "_qi", "_role", "_r", F.col("_spart").alias("_part"))
+    hits = null_safe_join(ranked, placed, [*by, "_part"]).where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
+    agg = hits.groupBy(*by, "_qi").agg(
+        F.max(F.when(F.col("_role") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_role") == 1, F.col("_v"))).alias("_hi"),
         F.max("_n").alias("_n"),
     )
-    q_col = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_qi") + 1)
-    pos = q_col * (F.col("_n") - 1)
-    frac = pos - F.floor(pos)
+    q_col = F.element_at(levels, F.col("_qi") + 1)
+    frac = q_col * (F.col("_n") - 1) - F.floor(q_col * (F.col("_n") - 1))
     value_col = F.when(frac == 0, F.col("_lo")).otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
     return agg.select(*by, q_col.alias("q"), value_col.alias("value"))
 
