@@ -81,8 +81,9 @@ def remove_outliers(
         outside = outside | F.coalesce((v < F.lit(lower)) | (v > F.lit(upper)), F.lit(False))
     kept = df.where(~outside)
     if report is not None:
-        report["rows_before_outliers"] = df.count()
-        report["rows_after_outliers"] = kept.count()
+        counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~outside).alias("k")).first()
+        report["rows_before_outliers"] = int(counts["n"])
+        report["rows_after_outliers"] = int(counts["k"])
         report["fences"] = fences
     return kept
 

@@ -69,35 +69,59 @@ class Moments:
     syy: float
 
 
+def _partial_cross_products(p: int):
+    """Per-partition sums [w, w y, w y^2, w x (p), w x y (p), w x x' (p*p)] as one row."""
+    import pandas as pd
+
+    width = 3 + 2 * p + p * p
+
+    def run(batches):
+        acc = np.zeros(width)
+        for pdf in batches:
+            arr = pdf.to_numpy(dtype="float64")
+            if arr.size == 0:
+                continue
+            x, y, w = arr[:, :p], arr[:, p], arr[:, p + 1]
+            wx = x * w[:, None]
+            acc[0] += w.sum()
+            acc[1] += (w * y).sum()
+            acc[2] += (w * y * y).sum()
+            acc[3 : 3 + p] += wx.sum(axis=0)
+            acc[3 + p : 3 + 2 * p] += wx.T @ y
+            acc[3 + 2 * p :] += (wx.T @ x).ravel()
+        yield pd.DataFrame({"_i": np.arange(width, dtype="int32"), "_s": acc})
+
+    return run
+
+
 def moments(df: DataFrame, terms: Terms, target: str, weight: Column | None = None) -> Moments:
-    """One aggregate over the rows with a target and every term present."""
+    """One pass over the rows with a target and every term present.
+
+    Each task sums its rows' cross products with numpy (Arrow batches in, one small
+    vector out); Spark adds the per-task vectors by position. The result has
+    (p + 2)^2 numbers whatever the row count.
+    """
     xs = terms.columns()
     y = quoted(target).cast("double")
     w = weight if weight is not None else F.lit(1.0)
     p = len(xs)
     cols = [x.alias(f"x{i}") for i, x in enumerate(xs)] + [y.alias("y"), w.alias("w")]
     base = df.select(*cols).na.drop()
-    aggs = [F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("sy"), F.sum(F.col("w") * F.col("y") * F.col("y")).alias("syy")]
-    for i in range(p):
-        aggs.append(F.sum(F.col("w") * F.col(f"x{i}")).alias(f"s{i}"))
-        aggs.append(F.sum(F.col("w") * F.col(f"x{i}") * F.col("y")).alias(f"sy{i}"))
-        for j in range(i, p):
-            aggs.append(F.sum(F.col("w") * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}_{j}"))
-    row = base.agg(*aggs).first()
-    n = float(row["n"] or 0.0)
+    partial = base.mapInPandas(_partial_cross_products(p), "_i int, _s double")
+    total = np.zeros(3 + 2 * p + p * p)
+    for r in partial.groupBy("_i").agg(F.sum("_s").alias("_s")).collect():
+        total[r["_i"]] = r["_s"]
+    n = float(total[0])
     if n == 0:
         return Moments(0.0, np.zeros(p), 0.0, np.zeros((p, p)), np.zeros(p), 0.0)
-    sx = np.array([row[f"s{i}"] for i in range(p)], dtype="float64")
-    mx = sx / n
-    my = row["sy"] / n
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xx[i, j] = xx[j, i] = row[f"s{i}_{j}"]
-    xy = np.array([row[f"sy{i}"] for i in range(p)], dtype="float64")
+    mx = total[3 : 3 + p] / n
+    my = total[1] / n
+    xy = total[3 + p : 3 + 2 * p]
+    xx = total[3 + 2 * p :].reshape(p, p)
+    xx = 0.5 * (xx + xx.T)
     sxx = xx - n * np.outer(mx, mx)
     sxy = xy - n * mx * my
-    syy = row["syy"] - n * my * my
+    syy = total[2] - n * my * my
     return Moments(n, mx, my, sxx, sxy, syy)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tabflow.functions.columns import non_string_columns, numeric_columns, quoted, string_columns
 
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -101,21 +101,26 @@ def inner_join_using(left: DataFrame, right: DataFrame, key: str | Sequence[str]
     return left.join(right, key, "inner")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after counting the rows; a large side is joined by shuffle."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), without a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def lookup_left_joins(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Broadcast hint only when the estimated size is under ``max_bytes``; a larger side
+    is left to a shuffle join."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def lookup_left_joins(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]], max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
     """Decode ids through code lookups with left joins; NULL or unmatched ids keep their row.
 
-    Each lookup is broadcast when its checked row count is small, so the large side is
-    never shuffled for the decode.
+    Each lookup is broadcast when its checked size is small, so the large side is never
+    shuffled for the decode.
     """
     out = df
     for lookup, key in lookups:
-        out = out.join(broadcast_if_small(lookup, max_rows), key, "left")
+        out = out.join(broadcast_if_small(lookup, max_bytes), key, "left")
     return out
 
 

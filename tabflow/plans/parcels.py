@@ -194,3 +194,137 @@ def profile_acquired(spark: SparkSession, root: str) -> DataFrame:
 
 def text_columns(spark: SparkSession, root: str) -> list[str]:
     return string_columns(parcels(spark, root))
+
+
+# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+# Missing means NULL or NaN for the double columns of parcels.
+PARCEL_COLUMNS = [
+    "parcelid", "id", "airconditioningtypeid", "architecturalstyletypeid", "basementsqft", "bathroomcnt", "bedroomcnt",
+    "buildingclasstypeid", "buildingqualitytypeid", "calculatedbathnbr", "decktypeid", "finishedfloor1squarefeet",
+    "calculatedfinishedsquarefeet", "finishedsquarefeet12", "finishedsquarefeet13", "finishedsquarefeet15",
+    "finishedsquarefeet50", "finishedsquarefeet6", "fips", "fireplacecnt", "fullbathcnt", "garagecarcnt",
+    "garagetotalsqft", "hashottuborspa", "heatingorsystemtypeid", "latitude", "longitude", "lotsizesquarefeet",
+    "poolcnt", "poolsizesum", "pooltypeid10", "pooltypeid2", "pooltypeid7", "propertycountylandusecode",
+    "propertylandusetypeid", "propertyzoningdesc", "rawcensustractandblock", "regionidcity", "regionidcounty",
+    "regionidneighborhood", "regionidzip", "roomcnt", "storytypeid", "threequarterbathnbr", "typeconstructiontypeid",
+    "unitcnt", "yardbuildingsqft17", "yardbuildingsqft26", "yearbuilt", "numberofstories", "fireplaceflag",
+    "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "assessmentyear", "landtaxvaluedollarcnt", "taxamount",
+    "taxdelinquencyflag", "taxdelinquencyyear", "censustractandblock",
+]
+PARCEL_TEXT_COLUMNS = ["propertycountylandusecode", "propertyzoningdesc", "taxdelinquencyflag"]
+PARCEL_ID_COLUMNS = [
+    "parcelid", "id", "airconditioningtypeid", "architecturalstyletypeid", "buildingclasstypeid", "decktypeid",
+    "heatingorsystemtypeid", "propertylandusetypeid", "storytypeid", "typeconstructiontypeid",
+]
+
+
+def _missing_sql(c: str) -> str:
+    if c in PARCEL_TEXT_COLUMNS or c in PARCEL_ID_COLUMNS:
+        return f"({c} IS NULL)"
+    return f"({c} IS NULL OR isnan({c}))"
+
+
+def _value_sql(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+NUMERIC_PARCEL_COLUMNS = [c for c in PARCEL_COLUMNS if c not in PARCEL_TEXT_COLUMNS]
+
+NULLS_BY_COL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c)}) AS num_rows_missing, "
+    f"100.0 * count(*) FILTER (WHERE {_missing_sql(c)}) / count(*) AS percent_rows_missing FROM parcels"
+    for c in PARCEL_COLUMNS
+)
+
+_ROW_MISSING = " + ".join(f"CAST({_missing_sql(c)} AS INTEGER)" for c in PARCEL_COLUMNS if c != "parcelid")
+
+NULLS_BY_ROW_SQL = (
+    f"SELECT parcelid, {_ROW_MISSING} AS num_cols_missing, 100.0 * ({_ROW_MISSING}) / 58 AS percent_cols_missing "
+    "FROM parcels ORDER BY num_cols_missing DESC, parcelid"
+)
+
+NULL_COUNT_DISTRIBUTION_SQL = (
+    f"SELECT num_cols_missing, 100.0 * num_cols_missing / 58 AS pct_cols_missing, count(*) AS num_rows "
+    f"FROM (SELECT {_ROW_MISSING} AS num_cols_missing FROM parcels) GROUP BY num_cols_missing"
+)
+
+VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count FROM parcels WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in PARCEL_TEXT_COLUMNS
+)
+
+WHITESPACE_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE regexp_full_match({c}, '[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+')) AS n_whitespace, "
+    f"count(*) FILTER (WHERE {c} = '') AS n_empty, count({c}) AS n_non_null FROM parcels"
+    for c in PARCEL_TEXT_COLUMNS
+)
+
+DUPLICATE_ROWS_REPORT_SQL = (
+    "SELECT sum(k) AS n_rows, sum(k - 1) AS n_duplicates, count(*) AS n_distinct FROM ("
+    "SELECT count(*) AS k FROM parcel_transactions GROUP BY parcelid, logerror, transactiondate, recorded_at)"
+)
+
+QUANTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({q} AS DOUBLE) AS q, quantile_cont({_value_sql(c)}, {q}) AS value FROM parcels"
+    for c in SKEWED_COLUMNS
+    for q in QUANTILE_LEVELS
+)
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+    f"FROM (SELECT CAST({_value_sql(c) if c not in PARCEL_ID_COLUMNS else c} AS DOUBLE) AS v FROM parcels)"
+    for c in NUMERIC_PARCEL_COLUMNS
+)
+
+SAMPLE_N_SQL = (
+    "SELECT * EXCLUDE (h) FROM (SELECT *, CAST(('0x' || substr(md5('42:' || CAST(parcelid AS VARCHAR)), 1, 15)) AS BIGINT) AS h "
+    "FROM parcels) ORDER BY h, parcelid LIMIT 10000"
+)
+
+_ASSESSED = (
+    "FROM parcels WHERE NOT (taxvaluedollarcnt IS NULL OR isnan(taxvaluedollarcnt) OR structuretaxvaluedollarcnt IS NULL "
+    "OR isnan(structuretaxvaluedollarcnt) OR landtaxvaluedollarcnt IS NULL OR isnan(landtaxvaluedollarcnt))"
+)
+_ASSESSED_ROWS = f"(SELECT parcelid, taxvaluedollarcnt AS y, structuretaxvaluedollarcnt + landtaxvaluedollarcnt AS yhat {_ASSESSED})"
+
+RMSE_R2_SQL = (
+    "SELECT count(*) AS n, sqrt(avg((y - yhat) * (y - yhat))) AS rmse, "
+    "CASE WHEN var_pop(y) > 0 THEN 1 - sum((y - yhat) * (y - yhat)) / (count(*) * var_pop(y)) "
+    "WHEN sum((y - yhat) * (y - yhat)) = 0 THEN 1.0 ELSE 0.0 END AS r2 "
+    f"FROM {_ASSESSED_ROWS}"
+)
+
+REGRESSION_ERRORS_SQL = (
+    "SELECT sse, ess, ess + sse AS tss, sse / n AS mse, sqrt(sse / n) AS rmse FROM ("
+    "SELECT sum((y - yhat) * (y - yhat)) AS sse, sum((yhat - my) * (yhat - my)) AS ess, count(*) AS n "
+    f"FROM (SELECT *, avg(y) OVER () AS my FROM {_ASSESSED_ROWS}))"
+)
+
+BASELINE_ERRORS_SQL = (
+    "SELECT sum((y - my) * (y - my)) AS sse, avg((y - my) * (y - my)) AS mse, sqrt(avg((y - my) * (y - my))) AS rmse "
+    f"FROM (SELECT *, avg(y) OVER () AS my FROM {_ASSESSED_ROWS})"
+)
+
+BETTER_THAN_BASELINE_SQL = (
+    "SELECT m AS model_rmse, b AS baseline_rmse, m < b AS better FROM ("
+    "SELECT sqrt(avg((y - yhat) * (y - yhat))) AS m, sqrt(avg((y - my) * (y - my))) AS b "
+    f"FROM (SELECT *, avg(y) OVER () AS my FROM {_ASSESSED_ROWS}))"
+)
+
+MODEL_VS_BASELINE_SQL = (
+    "WITH r AS (SELECT *, avg(y) OVER () AS my FROM " + _ASSESSED_ROWS + "), "
+    "s AS (SELECT sum((y - yhat) * (y - yhat)) AS sse, sum((y - my) * (y - my)) AS bsse, "
+    "sum((yhat - my) * (yhat - my)) AS ess, count(*) AS n FROM r) "
+    "SELECT 'SSE' AS metric, sse AS model_error, bsse AS baseline_error FROM s UNION ALL "
+    "SELECT 'MSE', sse / n, bsse / n FROM s UNION ALL "
+    "SELECT 'RMSE', sqrt(sse / n), sqrt(bsse / n) FROM s UNION ALL "
+    "SELECT 'ESS', ess, NULL FROM s UNION ALL "
+    "SELECT 'TSS', ess + sse, NULL FROM s UNION ALL "
+    "SELECT 'R2', CASE WHEN ess + sse = 0 THEN NULL ELSE ess / (ess + sse) END, NULL FROM s"
+)
+
+RESIDUALS_SQL = (
+    "SELECT parcelid, y, yhat, yhat - y AS residual, avg(y) OVER () - y AS baseline_residual " f"FROM {_ASSESSED_ROWS}"
+)

@@ -115,7 +115,7 @@ def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame
     counts around outlier removal.
     """
     report = {} if report is None else report
-    a = checkpoint(nan_to_null(acquired))
+    a = checkpoint(nan_to_null(acquired), "acquired")
     assert_no_duplicate_rows(a)
     df = a.where(
         F.col("latitude").isNotNull()
@@ -180,7 +180,7 @@ def write_clean_properties(spark: SparkSession, root: str, out_path: str, report
 
 def split_clean(clean: DataFrame, report: dict | None = None) -> DataFrame:
     """60/20/20 split keyed on the seeded hash of parcelid; checkpointed for reuse."""
-    split = checkpoint(split_train_validate_test(clean, "parcelid"))
+    split = checkpoint(split_train_validate_test(clean, "parcelid"), "splits")
     sizes = split_report(split)
     log.info("split sizes: %s", sizes)
     if report is not None:
@@ -230,3 +230,30 @@ def scaled_splits(spark: SparkSession, root: str) -> DataFrame:
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
     return prepare_splits(spark, root).where(F.col("split") == "train")
+
+
+# Reference SQL (DuckDB): one latest 2017 sale per parcel, over a view of the sale records.
+LATEST_SALE_PER_PARCEL_SQL = """
+WITH c AS (
+    SELECT DISTINCT parcelid, logerror, transactiondate, recorded_at, substr(transactiondate, 1, 10) AS d
+    FROM parcel_transactions
+    WHERE substr(transactiondate, 1, 10) >= '2017-01-01' AND substr(transactiondate, 1, 10) < '2018-01-01'
+), latest AS (
+    SELECT c.* FROM c JOIN (SELECT parcelid, max(d) AS d FROM c GROUP BY parcelid) m USING (parcelid, d)
+)
+SELECT parcelid, logerror, transactiondate, recorded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY recorded_at DESC, logerror DESC, transactiondate DESC) AS rn
+    FROM latest
+) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): every row of each parcel's latest 2017 sale day, exact repeats once.
+LATEST_SALES_SQL = """
+WITH c AS (
+    SELECT DISTINCT parcelid, logerror, transactiondate, recorded_at, substr(transactiondate, 1, 10) AS d
+    FROM parcel_transactions
+    WHERE substr(transactiondate, 1, 10) >= '2017-01-01' AND substr(transactiondate, 1, 10) < '2018-01-01'
+)
+SELECT parcelid, logerror, transactiondate, recorded_at
+FROM c JOIN (SELECT parcelid, max(d) AS d FROM c GROUP BY parcelid) m USING (parcelid, d)
+"""

@@ -137,3 +137,68 @@ def customer_elbow(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "n_clusters int, cluster int, age double, annual_income double, n_train bigint, inertia double"
     )
+
+
+# Reference SQL (DuckDB) over a view of the shopper table.
+_FENCES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM mall_customers"
+    for c in MEASURES
+)
+
+IQR_BOUNDS_SQL = (
+    "SELECT column_name, q1, q3, q3 - q1 AS iqr, q3 + 1.5 * (q3 - q1) AS upper, q1 - 1.5 * (q3 - q1) AS lower "
+    f"FROM ({_FENCES})"
+)
+
+CAP_UPPER_SQL = (
+    "WITH f AS (" + IQR_BOUNDS_SQL + ") SELECT customer_id, age, annual_income, spending_score, "
+    + ", ".join(
+        f"CASE WHEN {c} > (SELECT upper FROM f WHERE column_name = '{c}') THEN (SELECT upper FROM f WHERE column_name = '{c}') "
+        f"ELSE CAST({c} AS DOUBLE) END AS {c}_capped"
+        for c in MEASURES
+    )
+    + " FROM mall_customers"
+)
+
+OUTLIER_ROWS_SQL = (
+    "WITH f AS (" + IQR_BOUNDS_SQL + ") "
+    + " UNION ALL ".join(
+        f"SELECT customer_id, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value, "
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} > f.upper THEN 'above' WHEN {c} < f.lower THEN 'below' "
+        f"WHEN {c} = f.upper OR {c} = f.lower THEN 'on_fence' ELSE 'inside' END AS side "
+        f"FROM mall_customers, f WHERE f.column_name = '{c}'"
+        for c in MEASURES
+    )
+)
+
+STANDARD_SCALE_SQL = (
+    "SELECT customer_id, "
+    + ", ".join(
+        f"({c} - avg({c}) OVER ()) / CASE WHEN stddev_pop({c}) OVER () = 0 THEN 1 ELSE stddev_pop({c}) OVER () END AS {c}"
+        for c in MEASURES
+    )
+    + " FROM mall_customers"
+)
+
+ROBUST_SCALE_SQL = (
+    "WITH f AS (SELECT "
+    + ", ".join(
+        f"quantile_cont({c}, 0.5) AS m_{c}, quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) AS r_{c}" for c in MEASURES
+    )
+    + " FROM mall_customers) SELECT customer_id, "
+    + ", ".join(f"({c} - m_{c}) / CASE WHEN r_{c} = 0 THEN 1 ELSE r_{c} END AS {c}" for c in MEASURES)
+    + " FROM mall_customers, f"
+)
+
+SPLIT_STRATIFIED_SQL = """
+WITH h AS (
+    SELECT *, CAST(('0x' || substr(md5('42:' || CAST(customer_id AS VARCHAR)), 1, 15)) AS BIGINT) AS h FROM mall_customers
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY gender ORDER BY h, customer_id, age, annual_income, spending_score) - 1 AS pos,
+           count(*) OVER (PARTITION BY gender) AS n
+    FROM h
+), s AS (SELECT *, CAST(ceil(0.2 * n) AS BIGINT) AS t FROM r)
+SELECT customer_id, gender,
+       CASE WHEN pos < t THEN 'test' WHEN pos < t + CAST(ceil(0.25 * (n - t)) AS BIGINT) THEN 'validate' ELSE 'train' END AS split
+FROM s
+"""

@@ -65,10 +65,15 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (never a local checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared work folder.
+
+    The table is computed once and written once (an RDD checkpoint would compute it a
+    second time for the write); reading it back keeps column pruning and filter pushdown.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

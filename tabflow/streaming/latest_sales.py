@@ -42,7 +42,7 @@ def merge_batch(batch: DataFrame, table_path: str, buckets: int) -> None:
         merged = sale_candidates(current.unionByName(incoming.select(*SALE_COLUMNS)))
     else:
         merged = incoming.select(*SALE_COLUMNS)
-    merged = checkpoint(merged.withColumn(BUCKET, bucket_of("parcelid", buckets)))
+    merged = checkpoint(merged.withColumn(BUCKET, bucket_of("parcelid", buckets)), "sales-merge")
     (
         merged.repartition(BUCKET)
         .write.mode("overwrite")
