@@ -37,7 +37,7 @@ def merge_batch(batch: DataFrame, table_path: str, buckets: int) -> None:
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    if path_exists(spark, f"{table_path}/_SUCCESS"):
+    if path_exists(spark, table_path):
         current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(*SALE_COLUMNS)
         merged = sale_candidates(current.unionByName(incoming.select(*SALE_COLUMNS)))
     else:
