@@ -120,14 +120,19 @@ def duplicate_rows_report(df: DataFrame) -> DataFrame:
 
 
 def assert_no_duplicate_rows(df: DataFrame) -> None:
-    """Raise when any two rows are identical in every column."""
-    dup = (
-        df.groupBy(*[quoted(c) for c in df.columns])
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .where(F.col("_k") > 1)
-        .limit(1)
-        .count()
-    )
+    """Raise when any two rows are identical in every column.
+
+    Rows are first grouped on a 64-bit hash of all columns (identical rows always share
+    it), which shuffles one number per row; only rows whose hash repeats are compared
+    column by column.
+    """
+    cols = [quoted(c) for c in df.columns]
+    hashed = df.withColumn("__h", F.xxhash64(*cols))
+    repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("__h")
+    if repeated.limit(1).count() == 0:
+        return
+    suspects = hashed.join(repeated, "__h", "left_semi")
+    dup = suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).limit(1).count()
     if dup:
         raise ValueError("the table holds whole-row duplicates; check the acquisition query")
 

@@ -82,7 +82,10 @@ def sale_candidates(transactions: DataFrame) -> DataFrame:
     The sale day is the first ten characters of ``transactiondate``, compared as text.
     """
     day = F.substring("transactiondate", 1, 10)
-    dated = transactions.select(*SALE_COLUMNS).withColumn(SALE_DAY, day)
+    # For ISO-like text, d >= lo and d < hi hold exactly when the whole text does, and
+    # the whole-text range can be pushed to the Parquet scan to skip row groups.
+    raw = F.col("transactiondate")
+    dated = transactions.select(*SALE_COLUMNS).where((raw >= YEAR_START) & (raw < YEAR_END)).withColumn(SALE_DAY, day)
     in_year = dated.where(F.col(SALE_DAY).isNotNull() & (F.col(SALE_DAY) >= YEAR_START) & (F.col(SALE_DAY) < YEAR_END))
     latest = latest_per_key(in_year, "parcelid", SALE_DAY, SALE_DAY)
     return latest.select(*SALE_COLUMNS).dropDuplicates()

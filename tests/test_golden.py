@@ -134,3 +134,12 @@ def test_polynomial_features_names(spark):
     df = spark.createDataFrame([(2.0, 3.0)], "a double, b double")
     out = encode.polynomial_features(df, ["a", "b"]).first().asDict()
     assert out == {"a": 2.0, "b": 3.0, "1": 1.0, "a^2": 4.0, "a b": 6.0, "b^2": 9.0}
+
+
+def test_duplicate_guard(spark):
+    from tabflow.operators.profile import assert_no_duplicate_rows
+
+    df = spark.createDataFrame([(1, None, "a"), (1, None, "b"), (2, 1.0, "a")], "k long, v double, s string")
+    assert_no_duplicate_rows(df)
+    with pytest.raises(ValueError):
+        assert_no_duplicate_rows(df.unionByName(df.limit(1)))
