@@ -1,7 +1,8 @@
 """k-means on Spark: MLlib's k-means|| for the start, then exact Lloyd steps.
 
-MLlib stops on a centre-movement tolerance and its result changes with partitioning.
-The Lloyd steps that follow are DataFrame aggregates with the centroids as literals:
+MLlib iterates until no centre moves (tolerance 0), on cached vectors. Its distance
+shortcuts and float summation can still leave a point on the wrong side of a tie, so
+Lloyd steps follow as DataFrame aggregates with the centroids as literals:
 each step assigns every point to its nearest centroid (ties to the lower number) and
 averages per cluster, until no point changes cluster. The result is then a Lloyd fixed
 point with no empty cluster, and clusters are renumbered by their centroid coordinates.
@@ -69,7 +70,7 @@ def _mllib_start(points: DataFrame, features: Sequence[str], k: int, seed: int)
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="_features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="_features").fit(vec)
     return np.array([np.asarray(c, dtype="float64") for c in model.clusterCenters()])
 
 
