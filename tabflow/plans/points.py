@@ -57,13 +57,10 @@ def cluster_scatter(spark: SparkSession, root: str) -> DataFrame:
     """A seeded sample of points with their k = 4 cluster (fitted on scaled x, y) and
     the mean raw position of that cluster's points."""
     raw = points(spark, root)
-    scaled = scaled_points(raw)
-    model = kmeans(scaled, XY, 4, seed=42)
-    labelled = raw.join(scaled.select("point_id", nearest(XY, model.centers).cast("int").alias("cluster")), "point_id")
+    state = scale.fit_minmax(raw, XY)
+    model = kmeans(scale.apply_minmax(raw, state), XY, 4, seed=42)
+    scaled_cols = scale.apply_minmax(raw, state, suffix="_scaled")
+    labelled = scaled_cols.select("point_id", "x", "y", nearest([f"{c}_scaled" for c in XY], model.centers).cast("int").alias("cluster"))
     centroids = labelled.groupBy("cluster").agg(F.avg("x").alias("centroid_x"), F.avg("y").alias("centroid_y"))
-    picked = sample_n(raw, "point_id", 10_000, 42).select("point_id")
-    return (
-        labelled.join(picked, "point_id", "left_semi")
-        .join(centroids, "cluster")
-        .select("point_id", "x", "y", "cluster", "centroid_x", "centroid_y")
-    )
+    picked = sample_n(labelled, "point_id", 10_000, 42)
+    return picked.join(centroids, "cluster").select("point_id", "x", "y", "cluster", "centroid_x", "centroid_y")

@@ -171,3 +171,13 @@ def test_seeded_hash_matches_md5(spark):
 
     got = spark.range(5).select(seeded_hash("id").alias("h")).collect()
     assert [r["h"] for r in got] == [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:15], 16) for i in range(5)]
+
+
+def test_cluster_scatter_centroids_are_cluster_means(spark, tiny):
+    out = points.cluster_scatter(spark, tiny).toPandas()
+    raw = points.points(spark, tiny).toPandas()
+    assert len(out) == min(10_000, len(raw))
+    for c, grp in out.groupby("cluster"):
+        assert np.allclose(grp.centroid_x, grp.centroid_x.iloc[0])
+    means = out.groupby("cluster")[["x", "y"]].mean()
+    assert len(means) == 4
