@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import is_half_unit, map_values, month_of_date, nan_to_null, quoted
+from tabflow.operators.encode import one_hot
 from tabflow.operators.missing import apply_impute, apply_drop_sparse, fit_drop_sparse, fit_impute
 from tabflow.operators.outliers import remove_outliers
 from tabflow.operators.profile import assert_no_duplicate_rows
 from tabflow.operators.relational import inner_join_using, latest_per_key, lookup_left_joins
 from tabflow.operators.scale import apply_minmax, fit_minmax
 from tabflow.operators.split import split_report, split_train_validate_test
-from tabflow.session import checkpoint
+from tabflow.session import checkpoint, shared_dir
+from tabflow.sources.files import cached_query
 from tabflow.sources.tables import read_lookups, read_table
 
 log = logging.getLogger("tabflow")
@@ -161,12 +163,7 @@ def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame
     )
     kept = remove_outliers(typed, OUTLIER_COLUMNS, 1.5, report)
     log.info("outlier removal: %s rows in, %s rows out", report["rows_before_outliers"], report["rows_after_outliers"])
-    out = kept.withColumns(
-        {
-            "county_Orange": F.coalesce((F.col("county") == "Orange").cast("int"), F.lit(0)),
-            "county_Ventura": F.coalesce((F.col("county") == "Ventura").cast("int"), F.lit(0)),
-        }
-    )
+    out = one_hot(kept, "county", levels=sorted(COUNTY_NAMES.values()), drop_first=True)
     return out.select(*CLEAN_COLUMNS)
 
 
@@ -175,6 +172,18 @@ def clean_properties(spark: SparkSession, root: str, report: dict | None = None)
     return clean_acquired(acquire_latest_enriched(spark, root), report)
 
 
+def acquire_cached(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
+    """The acquired table through a read-through cache in the shared work folder.
+
+    The cache entry is keyed by the acquisition's name and its data folder; later jobs
+    read the stored table instead of repeating the scans and joins. ``refresh`` forces a
+    new entry.
+    """
+    key = f"acquire_latest_enriched|{root.rstrip('/')}"
+    cache_root = f"{shared_dir(spark)}/query-cache"
+    return cached_query(spark, key, lambda: acquire_latest_enriched(spark, root), cache_root, refresh=refresh)
+
+
 def write_clean_properties(spark: SparkSession, root: str, out_path: str, report: dict | None = None) -> str:
     """Cleaning job with a sink: nothing is written when a guard stops the job."""
     clean_properties(spark, root, report).write.mode("errorifexists").parquet(out_path)

@@ -9,6 +9,7 @@ from tabflow.operators import chartdata, outliers, scale
 from tabflow.operators.cluster import kmeans, nearest
 from tabflow.operators.profile import describe_long
 from tabflow.operators.quantiles import to_long
+from tabflow.operators.relational import group_mean
 from tabflow.operators.split import split_train_validate_test
 from tabflow.sources.tables import read_table
 
@@ -122,6 +123,13 @@ def assign_segments(spark: SparkSession, root: str) -> DataFrame:
     return data.select("customer_id", "split", "age", "annual_income", nearest(SEGMENT_FEATURES, model.centers).alias("cluster"))
 
 
+def segment_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean scaled age and income of the train shoppers per assigned segment, the check
+    that each centroid is its segment's mean."""
+    assigned = assign_segments(spark, root).where(F.col("split") == "train")
+    return group_mean(assigned, "cluster", SEGMENT_FEATURES).orderBy("cluster")
+
+
 def customer_elbow(spark: SparkSession, root: str) -> DataFrame:
     """k = 2..10 on scaled train age and income: centroids, sizes and inertia per k."""
     data = encoded_splits(spark, root)
