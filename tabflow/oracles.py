@@ -7,6 +7,7 @@ from tabflow.plans import parcels, properties, shoppers
 
 ORACLE_SQL = {
     "latest_sale_per_parcel": properties.LATEST_SALE_PER_PARCEL_SQL,
+    "table_info": parcels.TABLE_INFO_SQL,
     "nulls_by_col": parcels.NULLS_BY_COL_SQL,
     "nulls_by_row": parcels.NULLS_BY_ROW_SQL,
     "null_count_distribution": parcels.NULL_COUNT_DISTRIBUTION_SQL,

@@ -328,3 +328,16 @@ MODEL_VS_BASELINE_SQL = (
 RESIDUALS_SQL = (
     "SELECT parcelid, y, yhat, yhat - y AS residual, avg(y) OVER () - y AS baseline_residual " f"FROM {_ASSESSED_ROWS}"
 )
+
+
+def _spark_type(c: str) -> str:
+    if c in PARCEL_TEXT_COLUMNS:
+        return "string"
+    return "bigint" if c in PARCEL_ID_COLUMNS else "double"
+
+
+TABLE_INFO_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{_spark_type(c)}' AS data_type, "
+    f"count(*) FILTER (WHERE NOT {_missing_sql(c)}) AS non_null_count, count(*) AS row_count FROM parcels"
+    for i, c in enumerate(PARCEL_COLUMNS)
+)
