@@ -32,7 +32,7 @@ from tabflow.session import checkpoint
 GRAM = 32
 SEGMENT = 1 << 19
 PLACE_BITS = np.uint64(20)
-GROUP = 20_000  # contexts of one gram that one task compares
+GROUP = 8_000  # contexts of one anchor that a task compares
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -147,7 +147,7 @@ def _match(length: int) -> Callable:
         held: list[tuple] = []
         for batch in batches:
             held += zip(*(c.to_pylist() for c in batch.columns))
-            if len(held) >= GROUP and held[0][0] != held[-1][0]:  # rows come sorted; the last gram may go on
+            if len(held) >= GROUP and held[0][0] != held[-1][0]:  # rows come sorted; the last group may go on
                 cut = next(i for i in range(len(held) - 1, -1, -1) if held[i][0] != held[-1][0]) + 1
                 yield match(held[:cut])
                 held = held[cut:]
@@ -155,27 +155,73 @@ def _match(length: int) -> Callable:
             yield match(held)
 
     def match(rows: list[tuple]) -> pa.RecordBatch:
-        rows = list({r[:2]: r for r in rows}.values())  # repeated documents bring a context twice
-        gram, context, before, after = zip(*rows)
-        row, lo, hi = _runs(repeated_strings(np.array(gram), before, after, length), length)
-        ids = [pa.array(np.array(x, np.int64)[row]) for x in (gram, context)]
-        return pa.RecordBatch.from_arrays([*ids, pa.array(lo.astype(np.int32)), pa.array(hi.astype(np.int32))], ["gram", "context", "lo", "hi"])
+        rows = list({r[:4]: r for r in rows}.values())  # repeated documents bring a context twice
+        group, gram, context, shift, before, after = zip(*rows)
+        row, lo, hi = _runs(repeated_strings(np.array(group), before, after, length), length)
+        gram, context, shift = (np.array(x, np.int64)[row] for x in (gram, context, shift))
+        columns = gram, context, (lo - shift).astype(np.int32), (hi - shift).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "context", "lo", "hi"])
 
     return work
 
 
+def _longer_anchors(contexts: DataFrame, length: int, reach: int) -> DataFrame:
+    """Deal contexts into smaller groups, by an anchor that is ``reach`` bytes longer.
+
+    Strings that start up to ``reach`` bytes before the anchor all hold its first
+    length - reach bytes. Those that start earlier do so up to ``reach`` bytes before a second
+    anchor, which lies ``reach`` bytes before the first.
+    """
+    before, after = F.col("before"), F.col("after")
+    near = before.substr(F.greatest(F.length(before) - reach, F.lit(0)) + 1, F.lit(reach))
+    far = before.substr(F.lit(1), F.length(before) - reach)
+    moved = F.concat(near, after.substr(F.lit(1), F.lit(length - reach)))
+    rows = contexts.select("gram", "context", "shift", near.alias("before"), "after").unionByName(
+        contexts.where(F.length(before) >= reach).select("gram", "context", (F.col("shift") + reach).alias("shift"), far.alias("before"), moved.alias("after"))
+    )
+    core = after.substr(F.lit(1), F.lit(length - reach))
+    rows = rows.where(F.length("after") >= length - reach).select(F.xxhash64("gram", "shift", core).alias("group"), F.xxhash64("before", "after").alias("same"), "*")
+    alike = Window.partitionBy("group", "same")
+    return rows.select("*", F.count("*").over(alike).alias("n"), F.row_number().over(alike.orderBy("context")).alias("place"))
+
+
 def _match_by_hash(contexts: DataFrame, length: int) -> DataFrame:
-    """The same result for grams with very many contexts: every string is a row, counted by its hash."""
-    level = F.explode(F.sequence(F.lit(0), F.least(F.length("before"), F.lit(length - GRAM)))).alias("level")
-    rows = contexts.dropDuplicates(["gram", "context"]).select("gram", "context", "before", "after", level)
+    """Matches of very large groups: every string is a row, counted by its hash."""
+    level = F.explode(F.sequence(F.lit(0), F.length("before"))).alias("level")
+    rows = contexts.select("group", "gram", "context", "shift", "before", "after", level)
     whole = rows.where(F.length("after") + F.col("level") >= length)
     left = F.col("before").substr(F.length("before") - F.col("level") + 1, F.col("level"))
     text = F.concat(left, F.col("after").substr(F.lit(1), length - F.col("level")))
-    strings = whole.select("gram", "context", "level", F.xxhash64(text).alias("string"))
-    several = strings.groupBy("gram", "level", "string").agg(F.min("context").alias("a"), F.max("context").alias("b")).where("a <> b")
-    return strings.join(several, ["gram", "level", "string"]).select(
-        "gram", "context", (-F.col("level")).cast("int").alias("lo"), (length - F.col("level")).cast("int").alias("hi")
-    )
+    strings = whole.select("group", "gram", "context", "shift", "level", F.xxhash64(text).alias("string"))
+    several = strings.groupBy("group", "level", "string").agg(F.min("context").alias("a"), F.max("context").alias("b")).where("a <> b")
+    lo = (-F.col("level") - F.col("shift")).cast("int")
+    return strings.join(several, ["group", "level", "string"]).select("gram", "context", lo.alias("lo"), (lo + length).alias("hi"))
+
+
+def _matches(contexts: DataFrame, length: int) -> DataFrame:
+    """``(gram, context, lo, hi)``: what each context repeats of others with its gram, relative to the anchor.
+
+    A gram that is very common, like one of a frequent phrase, gives way to anchors of about
+    half a string's length and more, until one task can compare a group.
+    """
+    found, reach = None, length - GRAM
+    contexts = contexts.select(F.col("gram").alias("group"), "gram", "context", F.lit(0).cast("long").alias("shift"), "before", "after", "kinds")
+    while True:
+        few = contexts.where(F.col("kinds") <= GROUP).drop("kinds").repartition("group").sortWithinPartitions("group")
+        matched = few.mapInArrow(_match(length), "gram long, context long, lo int, hi int")
+        found = found.unionByName(matched) if found else matched
+        many = contexts.where(F.col("kinds") > GROUP).drop("group", "kinds").dropDuplicates(["gram", "context", "shift"])
+        if many.isEmpty():
+            return found
+        reach = (reach + 1) // 2
+        nearer = checkpoint(_longer_anchors(many, length, reach), "longer-anchors")
+        # What is now alike repeats in full; one of each kind stays to be compared with the others.
+        lo, hi = -F.length("before") - F.col("shift"), F.length("after") - F.col("shift")
+        found = found.unionByName(nearer.where("n > 1").select("gram", "context", lo.cast("int").alias("lo"), hi.cast("int").alias("hi")))
+        contexts = nearer.where("place = 1").drop("same", "n", "place").withColumn("kinds", F.count("*").over(Window.partitionBy("group"))).where("kinds > 1")
+        if reach < GRAM:
+            return found.unionByName(_match_by_hash(contexts, length))
+        contexts = checkpoint(contexts, "longer-anchors")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,8 +267,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     schema = "gram long, context long, kinds long, before binary, after binary"
     contexts = checkpoint(rows.join(wanted, "row_hash").select("data", "wanted").mapInArrow(cut_out, schema), "surroundings")
-    few = contexts.where(F.col("kinds") <= GROUP).select("gram", "context", "before", "after").repartition("gram").sortWithinPartitions("gram")
-    matched = few.mapInArrow(_match(length), "gram long, context long, lo int, hi int").unionByName(_match_by_hash(contexts.where(F.col("kinds") > GROUP), length))
+    matched = _matches(contexts, length)
     whole = kinds.where("n > 1").select("gram", "context", F.lit(-reach).alias("lo"), F.lit(length).alias("hi"))
     spans = matched.unionByName(whole).groupBy("gram", "context").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
     found = anchors.join(spans, ["gram", "context"]).select("row_hash", F.explode(F.transform("spans", lambda s: F.struct((s["lo"] + F.col("place")).alias("lo"), (s["hi"] + F.col("place")).alias("hi")))).alias("s"))
