@@ -22,6 +22,7 @@ empty manifest.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from tabflow.session import checkpoint, new_work_path
 
 MANIFEST_SCHEMA = "shard int, ids_file string, idx_file string, id_bytes int, n_docs long, n_tokens long"
 CACHED_WORDS = 1_000_000
+WORDS_A_CALL = 50
 
 
 class WordEncoder:
@@ -52,20 +54,37 @@ class WordEncoder:
         self.dtype = np.dtype(dtype)
         self.cached_words = cached_words
         self.known: dict[str, bytes] = {}
+        marks = [i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
+        self.mark_id = marks[0] if marks else None
+        self.mark = self.tokenizer.id_to_token(marks[0]) if marks else None
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = list(set(words) - self.known.keys())
+            new = [w for w in set(words) if w not in self.known]
             if new:
                 if len(self.known) > self.cached_words:
                     self.known.clear()
                     new = list(set(words))
-                for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[word] = np.array(e.ids, self.dtype).tobytes()
+                self.known.update(zip(new, self._encode_words(new)))
             yield b"".join(map(self.known.__getitem__, words))
 
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Each word on its own. Words share a call, kept apart by a special token, since calls cost more than words."""
+        size = self.dtype.itemsize
+        together = WORDS_A_CALL if self.mark and not any(self.mark in w for w in words) else 1
+        texts = [(self.mark or "").join(words[i : i + together]) for i in range(0, len(words), together)]
+        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(e.ids, self.dtype)
+            data, start = ids.tobytes(), 0
+            if together > 1:
+                for end in (np.flatnonzero(ids == self.mark_id) * size).tolist():
+                    yield data[start:end]
+                    start = end + size
+            yield data[start:]
+
+
 class TextEncoder:
     """Encodes each text in one piece; right for every tokenizer, and slower."""
 
@@ -142,6 +161,7 @@ def write_token_files(
     size = np.dtype(id_type).itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
         encoder = (WordEncoder if by_word else TextEncoder)(tokenizer_file, id_type)
         context = TaskContext.get()
         name = f"{folder}/shard-{context.partitionId():06d}-{context.taskAttemptId()}"
