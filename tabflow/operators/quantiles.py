@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
+from tabflow.session import checkpoint
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def slice_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -50,15 +51,11 @@ def range_slices(df: DataFrame, order: Sequence, partitions: int | None = None)
     """Range-partition ``df`` on ``order`` and tag each row with its slice number ``_part``.
 
     Two consumers of the slices (per-slice totals and per-row running counts) must see the
-    same range bounds. Spark reuses the one exchange for both; when exchange reuse is
-    switched off the slices are checkpointed instead, so the bounds are computed once.
+    same range bounds, and Spark samples new bounds whenever it plans the exchange again. So
+    the slices are written once, and both read them from there.
     """
-    ranged = df.repartitionByRange(_partitions(df, partitions), *order).withColumn("_part", F.spark_partition_id())
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        from tabflow.session import checkpoint
-
-        ranged = checkpoint(ranged)
-    return ranged
+    ranged = df.repartitionByRange(slice_count(df, partitions), *order).withColumn("_part", F.spark_partition_id())
+    return checkpoint(ranged, "slices")
 
 
 def _slice_ranks(df: DataFrame, value: str, by: list[str], partitions: int | None):
@@ -89,6 +86,22 @@ def _slice_ranks(df: DataFrame, value: str, by: list[str], partitions: int | Non
     return ranked, slices
 
 
+def position(q: Column, n: Column) -> Column:
+    """q (n - 1); whole where only the rounding of q keeps it from being so, as with q = j / (n - 1)."""
+    exact = q * (n - 1)
+    return F.when(F.abs(exact - F.rint(exact)) < 1e-9, F.rint(exact)).otherwise(exact)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], most: int = 100_000) -> DataFrame:
+    """Join ``rows`` with a table of one row per group.
+
+    The group table is computed once and counted. Up to ``most`` groups are broadcast, so that
+    a few large groups don't shuffle all rows to a few tasks; more groups are joined by key.
+    """
+    groups = checkpoint(groups, "groups")
+    return null_safe_join(rows, F.broadcast(groups) if groups.count() <= most else groups, keys)
+
+
 def value_ranks(
     df: DataFrame,
     value: str,
@@ -124,7 +137,7 @@ def exact_quantiles(
     groups = slices.groupBy(*by).agg(F.max("_n").alias("_n")) if by else slices.agg(F.max("_n").alias("_n"))
     levels = F.array(*[F.lit(q) for q in qs])
     targets = groups.select(*by, "_n", F.posexplode(levels).alias("_qi", "_q"))
-    pos = F.col("_q") * (F.col("_n") - 1)
+    pos = position(F.col("_q"), F.col("_n"))
     targets = targets.select(
         *by,
         "_qi",
@@ -147,7 +160,7 @@ def exact_quantiles(
         F.max("_n").alias("_n"),
     )
     q_col = F.element_at(levels, F.col("_qi") + 1)
-    frac = q_col * (F.col("_n") - 1) - F.floor(q_col * (F.col("_n") - 1))
+    frac = position(q_col, F.col("_n")) - F.floor(position(q_col, F.col("_n")))
     value_col = F.when(frac == 0, F.col("_lo")).otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
     return agg.select(*by, q_col.alias("q"), value_col.alias("value"))
 
@@ -200,16 +213,3 @@ def approx_quantiles_long(
             "_i", "_z"
         ),
     ).select(*by, "column_name", F.col("_z.q").alias("q"), F.col("_z.value").alias("value"))
-
-
-def quantile_lookup(qdf: DataFrame, key_cols: Sequence[str]) -> dict:
-    """Collect a small quantile table to ``{(key..., q): value}`` (fitted state)."""
-    out = {}
-    for row in qdf.collect():
-        key = tuple(row[k] for k in key_cols) + (float(row["q"]),)
-        out[key] = row["value"]
-    return out
-
-
-def value_col(name: str) -> Column:
-    return quoted(name).cast("double")

@@ -6,8 +6,9 @@ single-partition window:
 
 * identical rows are first collapsed to one row with a copy count, so a group of copies
   that holds a third of the table is one row;
-* the distinct rows are range-partitioned on the order, counted per slice, and the slice
-  totals (one row per slice) become offsets;
+* the leading bits of the hash, which is uniform, name a slice of the order. Distinct rows are
+  counted per slice, and the slice totals (one row per slice) become offsets. The slice
+  depends on the row alone, so every reader of the table sees the same slices;
 * a running count inside each slice gives every distinct row its first position.
 
 Copies are then handed to the splits by interval arithmetic and expanded back in bounded
@@ -23,9 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted, seeded_hash
-from tabflow.operators.quantiles import null_safe_join, range_slices
+from tabflow.operators.quantiles import null_safe_join, slice_count
 
 HASH_COL = "_h"
+HASH_BITS = 60
 SPLITS = ("test", "validate", "train")
 EXPAND_CHUNK = 100_000
 
@@ -51,14 +53,17 @@ def positions(
 
     ``_first`` is the 0-based position of the first copy in the total order given by
     ``order`` followed by every other column (ascending, NULLs last), counted within the
-    group of ``by``; ``_n`` is the group's row count.
+    group of ``by``; ``_n`` is the group's row count. The first column of ``order`` must be a
+    ``seeded_hash``.
     """
     by = list(by)
     cols = df.columns
     distinct = df.groupBy(*[quoted(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     sort_cols = by + _order_columns(df.select(*[c for c in cols if c not in by]), order)
     sort_exprs = [quoted(c).asc_nulls_last() for c in sort_cols]
-    ranged = range_slices(distinct, sort_exprs, partitions)
+    bits = slice_count(df, partitions).bit_length()
+    part = F.coalesce(F.shiftright(quoted(order[0]), HASH_BITS - bits), F.lit(1 << bits))  # rows without a hash come last
+    ranged = distinct.withColumn("_part", part)
     slice_totals = ranged.groupBy(*by, "_part").agg(F.sum("_copies").alias("_ptot"))
     group_w = Window.partitionBy(*by) if by else Window.partitionBy()
     running = group_w.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,6 @@ executor, so it is only ever created as a fallback for a local-mode session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,8 +77,6 @@ def checkpoint(df: DataFrame, label: str = "stage") -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Hadoop resolves for it."""
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import duck
-from tabflow.operators import cluster, quantiles, regression, scale
-from tabflow.operators.split import split_sizes, split_train_validate_test
+from tabflow.operators import cluster, metrics, quantiles, regression, scale
+from tabflow.operators.split import split_report, split_sizes, split_train_validate_test
 from tabflow.plans import models, parcels, points, properties, shoppers
 from tabflow.plans.properties import LATEST_SALES_SQL, MODEL_FEATURES, TARGET
+from tabflow.session import path_exists
 from tabflow.streaming.latest_sales import merge_batch, read_latest_sales, run_latest_sales
 
 
@@ -181,3 +182,45 @@ def test_cluster_scatter_centroids_are_cluster_means(spark, tiny):
         assert np.allclose(grp.centroid_x, grp.centroid_x.iloc[0])
     means = out.groupby("cluster")[["x", "y"]].mean()
     assert len(means) == 4
+
+
+@pytest.mark.parametrize("partitions", [4, 8, 16])
+def test_split_keeps_every_row_at_any_partitioning(spark, partitions):
+    """Wide rows with repeats, in an order that depends on the partition number."""
+    rows = spark.range(20_000).select((F.col("id") % 17_000).alias("key"), F.md5((F.col("id") % 17_000).cast("string")).alias("note"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        found = split_train_validate_test(rows.repartition(partitions * 3), "key")
+        assert split_report(found) == {"train": 12_000, "validate": 4_000, "test": 4_000}
+        digest = found.agg(F.sum(F.xxhash64("key", "note", "split").cast("decimal(38,0)"))).first()[0]
+        assert digest == split_train_validate_test(rows, "key", partitions=5).agg(F.sum(F.xxhash64("key", "note", "split").cast("decimal(38,0)"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_path_exists_with_and_without_scheme(spark, tmp_path):
+    for path in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
+        assert path_exists(spark, path) and not path_exists(spark, f"{path}/none")
+
+
+@pytest.mark.parametrize("power", [0.0, 1.5])
+def test_tweedie_gradient_is_zero_at_the_solution(spark, power):
+    alpha, n = 0.3, 400
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(n, 2))
+    y = np.exp(0.4 * x[:, 0] - 0.2 * x[:, 1] + 0.5) * rng.gamma(5, 0.2, n)
+    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "y": y}))
+    model = regression.fit_tweedie(df, regression.linear_terms(["a", "b"]), "y", power, alpha)
+    eta = model.intercept + x @ model.coef
+    mu = np.exp(eta) if power > 0 else eta
+    slope = (mu - y) * mu ** (1 - power) if power > 0 else mu - y
+    assert np.abs(x.T @ slope / n + alpha * model.coef).max() < 1e-6
+    assert abs(slope.sum() / n) < 1e-6
+
+
+def test_residuals_need_no_join(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0), (2, 4.0, 3.5)], "k int, y double, p double")
+    found = metrics.residuals(df, "k", F.col("y"), F.col("p"))
+    assert "Cartesian" not in found._jdf.queryExecution().toString() and "Join" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.orderBy("k").collect()] == [(1, 2.0, 3.0, 1.0, 1.0), (2, 4.0, 3.5, -0.5, -1.0)]
