@@ -124,13 +124,14 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_i
                 centers = _reseed_empty(points, features, means, sizes)
                 previous = None
                 continue
-            if moved == 0:
+            order = sorted(range(k), key=lambda j: tuple(means[j]))
+            if moved == 0 and order == list(range(k)):
                 centers = means
                 break
-            previous, centers = centers, means
-        order = sorted(range(k), key=lambda j: tuple(centers[j]))
-        centers = centers[order]
-        sizes = sizes[order]
+            # Ties go to the lower number, so the numbers must be final before the last check.
+            previous, centers = (centers, means) if moved else (None, means[order])
+        else:
+            raise RuntimeError(f"k-means has not come to rest after {max_iter} steps")
         inertia = float(points.agg(F.sum(nearest_distance(features, centers))).first()[0] or 0.0)
         return KMeansResult(features, centers, sizes, inertia, it)
     finally:

@@ -79,11 +79,10 @@ def model_vs_baseline(df: DataFrame, y: Column, yhat: Column) -> DataFrame:
 def residuals(df: DataFrame, key: str, y: Column, yhat: Column) -> DataFrame:
     """Per row: y, yhat, residual = yhat - y and baseline_residual = mean y - y.
 
-    The mean is a one-row aggregate attached by a keyed join, so the plan stays lazy.
+    The mean is a scalar subquery, so the plan stays lazy and needs no join.
     """
-    base = df.select(F.col(key), y.alias("y"), yhat.alias("yhat"), F.lit(0).alias("_g"))
-    mean = base.groupBy("_g").agg(F.avg("y").alias("_my"))
-    joined = base.join(mean, "_g")
-    return joined.select(
-        key, "y", "yhat", (F.col("yhat") - F.col("y")).alias("residual"), (F.col("_my") - F.col("y")).alias("baseline_residual")
+    base = df.select(F.col(key), y.alias("y"), yhat.alias("yhat"))
+    mean = df.agg(F.avg(y)).scalar()
+    return base.select(
+        key, "y", "yhat", (F.col("yhat") - F.col("y")).alias("residual"), (mean - F.col("y")).alias("baseline_residual")
     )

@@ -194,6 +194,8 @@ def fit_lasso(df: DataFrame, terms: Terms, target: str, alpha: float = 1.0, tol:
             w[j] = new
         if biggest <= tol * scale:
             break
+    else:
+        raise RuntimeError(f"the lasso has not converged after {max_sweeps} sweeps")
     return LinearModel(name, terms, w, float(m.mean_y - m.mean_x @ w), {"n": m.n, "alpha": alpha})
 
 
@@ -226,13 +228,14 @@ def fit_tweedie(df: DataFrame, terms: Terms, target: str, power: float = 0.0, al
                 frame, work = df, target
                 weight = None if power == 0 else F.pow(F.greatest(eta, F.lit(1e-300)), F.lit(-power))
         m = moments(frame, terms, work, weight)
-        scale = m.n / n_rows
-        new = min_norm_solve(m.sxx + alpha * n_rows * scale * np.eye(p), m.sxy) if alpha > 0 else min_norm_solve(m.sxx, m.sxy)
+        new = min_norm_solve(m.sxx + alpha * n_rows * np.eye(p), m.sxy) if alpha > 0 else min_norm_solve(m.sxx, m.sxy)
         new_b0 = float(m.mean_y - m.mean_x @ new)
         converged = b0 is not None and np.allclose(new, beta, rtol=tol, atol=tol) and abs(new_b0 - b0) <= tol * (1 + abs(new_b0))
         beta, b0 = new, new_b0
         if converged or (not log_link and power == 0):
             break
+    else:
+        raise RuntimeError(f"the GLM has not converged after {max_iter} steps")
     return LinearModel(name, terms, beta, float(b0), {"power": power, "alpha": alpha, "log_link": log_link})
 
 

@@ -146,7 +146,7 @@ def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame
     needed = [c for c in SOURCE_NAMES if c != "buildingqualitytypeid"]
     df = df.na.drop(how="any", subset=needed)
     df = df.where((F.col("bathroomcnt") >= 1) & (F.col("bedroomcnt") >= 1))
-    df = df.where((F.col("regionidzip") <= 99999) & (F.col("taxdelinquencyyear") < 20))
+    df = df.where((F.col("regionidzip") < 100_000) & (F.col("taxdelinquencyyear") < 20))
     renamed = df.select(
         is_half_unit("bathroomcnt").alias("has_halfbath"),
         "month_sold",
