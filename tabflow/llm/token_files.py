@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,13 @@ class TextEncoder:
             yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_file: str, dtype: str, by_word: bool) -> WordEncoder | TextEncoder:
+    """One encoder for all tasks of a Python worker, so that known words stay known."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
+    return (WordEncoder if by_word else TextEncoder)(tokenizer_file, dtype)
+
+
 def drops_white_space(tokenizer_file: str) -> bool:
     """True for a tokenizer whose only splitter keeps matches that hold no white space,
     whose normaliser works character by character, and that adds nothing at the front."""
@@ -161,8 +169,7 @@ def write_token_files(
     size = np.dtype(id_type).itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
-        encoder = (WordEncoder if by_word else TextEncoder)(tokenizer_file, id_type)
+        encoder = encoder_for(tokenizer_file, id_type, by_word)
         context = TaskContext.get()
         name = f"{folder}/shard-{context.partitionId():06d}-{context.taskAttemptId()}"
         store, path = fs.FileSystem.from_uri(name)
