@@ -134,19 +134,19 @@ def _summed(strings: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def train(labelled: DataFrame, order: int = 3, sample: int = 1000, longest: int = 1 << 20, text_col: str = "text", lang_col: str = "lang") -> Model | None:
     """Fit the context trees on at most ``sample`` texts per language.
 
-    The sample takes the texts with the smallest hashes, among those of up to ``longest``
-    characters. Rows without text or language are left out. None if nothing is left.
+    The sample takes the distinct texts with the smallest hashes, among those of up to
+    ``longest`` characters. Rows without text or language are left out. None if nothing is left.
     """
     rows = labelled.select(quoted(lang_col).cast("string").alias("lang"), quoted(text_col).cast("string").alias("text")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= longest)
     )
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: max(1, r["n"]) for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     part = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(min(1.0, (2 * sample + 100) / n) * (1 << 30)))])
     best = Window.partitionBy("lang").orderBy("draw", "text")
-    drawn = rows.withColumn("draw", draw).where(F.col("draw") <= part[F.col("lang")])
+    drawn = rows.withColumn("draw", draw).where(F.col("draw") <= part[F.col("lang")]).distinct()  # copies would crowd out other texts
     drawn = drawn.withColumn("place", F.row_number().over(best)).where(F.col("place") <= sample).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
