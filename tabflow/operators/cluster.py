@@ -1,45 +1,39 @@
-"""k-means on Spark: MLlib's k-means|| for the start, then exact Lloyd steps.
-
-MLlib iterates until no centre moves (tolerance 0), on cached vectors. Its distance
-shortcuts and float summation can still leave a point on the wrong side of a tie, so
-Lloyd steps follow as DataFrame aggregates with the centroids as literals:
-each step assigns every point to its nearest centroid (ties to the lower number) and
-averages per cluster, until no point changes cluster. The result is then a Lloyd fixed
-point with no empty cluster, and clusters are renumbered by their centroid coordinates.
-Per step the data is scanned once; only k x d numbers travel to the driver.
+"""k-means on Spark: a start from a bounded sample, then exact Lloyd steps over all rows.
+
+Each step assigns every row to its nearest centroid (ties to the lower number) and averages
+per cluster, until no row changes cluster. The result is then a Lloyd fixed point with no
+empty cluster, and clusters are numbered by their centroid coordinates. Fits for several k
+share their steps: a step scans the rows once, tasks add up their rows per k and cluster, and
+only as many sums as there are centroids travel to the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
 
+START_SAMPLE = 10_000
+
 
 @dataclass
 class KMeansResult:
     features: list[str]
-    centers: np.ndarray  # k x d, renumbered
+    centers: np.ndarray  # k x d, numbered by their coordinates
     sizes: np.ndarray
     inertia: float
-    iterations: int
 
     @property
     def k(self) -> int:
         return len(self.centers)
 
-    def assignment(self) -> Column:
-        return nearest(self.features, self.centers)
-
-    def transform(self, df: DataFrame, out: str = "cluster") -> DataFrame:
-        return df.withColumn(out, self.assignment())
-
     def centroid_table(self, spark, label: str = "cluster") -> DataFrame:
         rows = [(i, *[float(v) for v in c], int(s)) for i, (c, s) in enumerate(zip(self.centers, self.sizes))]
         schema = f"{label} int, " + ", ".join(f"`{f}` double" for f in self.features) + ", n_rows bigint"
@@ -60,89 +54,103 @@ def nearest(features: Sequence[str], centers: np.ndarray) -> Column:
     return F.array_min(F.array(*cand))["j"]
 
 
-def nearest_distance(features: Sequence[str], centers: np.ndarray) -> Column:
-    cand = [F.struct(_sq_dist(features, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centers)]
-    return F.array_min(F.array(*cand))["d"]
-
-
-def _mllib_start(points: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="_features").fit(vec)
-    return np.array([np.asarray(c, dtype="float64") for c in model.clusterCenters()])
-
-
-def _lloyd_step(points: DataFrame, features: Sequence[str], centers: np.ndarray, previous: np.ndarray | None):
-    label = nearest(features, centers)
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(quoted(f).cast("double")).alias(f"_m{i}") for i, f in enumerate(features)]
-    if previous is not None:
-        aggs.append(F.count_if(nearest(features, previous) != F.col("_lab")).alias("_moved"))
-    else:
-        aggs.append(F.lit(-1).alias("_moved"))
-    rows = points.withColumn("_lab", label).groupBy("_lab").agg(*aggs).collect()
-    k, d = centers.shape
-    means = centers.copy()
-    sizes = np.zeros(k, dtype="int64")
-    moved = 0
-    for r in rows:
-        j = r["_lab"]
-        sizes[j] = r["_n"]
-        means[j] = [r[f"_m{i}"] for i in range(d)]
-        moved += max(int(r["_moved"]), 0) if previous is not None else 0
-    return means, sizes, (moved if previous is not None else -1)
-
-
-def _reseed_empty(points: DataFrame, features: Sequence[str], centers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Move each empty cluster's centre to the point farthest from its own centre."""
-    centers = centers.copy()
-    for j in np.where(sizes == 0)[0]:
-        far = points.select(*[quoted(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)], nearest_distance(features, centers).alias("_d"))
-        row = far.orderBy(F.desc("_d"), *[F.asc(f"_f{i}") for i in range(len(features))]).first()
-        centers[j] = [row[f"_f{i}"] for i in range(len(features))]
+def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(x), len(centers)))
+    for j in range(x.shape[1]):
+        total += (x[:, j, None] - centers[:, j]) ** 2
+    return total
+
+
+def spread_start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k rows of ``sample``, each drawn with its squared distance to those before as weight, moved to rest on the sample."""
+    rng = np.random.default_rng(seed)
+    centers = sample[rng.integers(len(sample))][None, :]
+    while len(centers) < k:
+        d = _distances(sample, centers).min(axis=1)
+        centers = np.vstack([centers, sample[rng.choice(len(sample), p=d / d.sum())]])
+    for _ in range(100):
+        label = _distances(sample, centers).argmin(axis=1)
+        means = np.array([sample[label == j].mean(axis=0) if (label == j).any() else centers[j] for j in range(k)])
+        if (means == centers).all():
+            break
+        centers = means
     return centers
 
 
-def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_iter: int = 300, init: np.ndarray | None = None) -> KMeansResult:
-    """Fit k-means to a Lloyd fixed point; clusters numbered by ascending centroid
-    coordinates (first feature, then the next)."""
+def _step(points: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray | None]]) -> dict[int, list]:
+    """Per k the non-empty clusters: number, rows, rows that moved, inertia, coordinate sums, farthest row."""
+    d = len(points.columns)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows = []
+            for k, (centers, before) in tried.items():
+                dist = _distances(x, centers)
+                label, near = dist.argmin(axis=1), dist.min(axis=1)
+                moved = np.ones(len(x), bool) if before is None else _distances(x, before).argmin(axis=1) != label
+                for j in np.unique(label):
+                    own = np.flatnonzero(label == j)
+                    far = own[near[own].argmax()]
+                    rows.append((k, int(j), len(own), int(moved[own].sum()), float(near[own].sum()), x[own].sum(axis=0).tolist(), [float(near[far]), *x[far].tolist()]))
+            kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), kinds)], ["k", "j", "n", "moved", "inertia", "total", "far"])
+
+    found = points.mapInArrow(work, "k int, j int, n long, moved long, inertia double, total array<double>, far array<double>")
+    sums = [F.sum(c).alias(c) for c in ("n", "moved", "inertia")] + [F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(d)]
+    out: dict[int, list] = {k: [] for k in tried}
+    for r in found.groupBy("k", "j").agg(*sums, F.max("far").alias("far")).collect():
+        out[r["k"]].append((r["j"], r["n"], r["moved"], r["inertia"], np.array([r[f"t{i}"] for i in range(d)]), r["far"]))
+    return out
+
+
+def kmeans_sweep(
+    df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 42, max_iter: int = 1000, init: np.ndarray | None = None
+) -> list[KMeansResult]:
+    """One k-means fit per k, each a Lloyd fixed point; a k above the number of distinct positions is left out.
+
+    The fits start from up to START_SAMPLE distinct positions, or from ``init``. Rows with a
+    missing feature take no part. Raises when a fit has not come to rest after ``max_iter`` steps.
+    """
     features = list(features)
-    points = df.select(*[quoted(f).cast("double").alias(f) for f in features]).na.drop()
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.select(*[quoted(f).cast("double").alias(f) for f in features]).na.drop().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = np.asarray(init, dtype="float64") if init is not None else _mllib_start(points, features, k, seed)
-        if len(centers) < k:
-            extra = np.repeat(centers[:1], k - len(centers), axis=0)
-            centers = np.vstack([centers, extra])
-        previous = None
-        sizes = np.zeros(k, dtype="int64")
-        it = 0
-        for it in range(1, max_iter + 1):
-            means, sizes, moved = _lloyd_step(points, features, centers, previous)
-            if (sizes == 0).any():
-                centers = _reseed_empty(points, features, means, sizes)
-                previous = None
-                continue
-            order = sorted(range(k), key=lambda j: tuple(means[j]))
-            if moved == 0 and order == list(range(k)):
-                centers = means
-                break
-            # Ties go to the lower number, so the numbers must be final before the last check.
-            previous, centers = (centers, means) if moved else (None, means[order])
+        if init is not None:
+            tried = {len(init): (np.asarray(init, dtype="float64"), None)}
         else:
-            raise RuntimeError(f"k-means has not come to rest after {max_iter} steps")
-        inertia = float(points.agg(F.sum(nearest_distance(features, centers))).first()[0] or 0.0)
-        return KMeansResult(features, centers, sizes, inertia, it)
+            own = [quoted(f) for f in features]
+            drawn = points.distinct().orderBy(F.xxhash64(*own, F.lit(seed)), *own).limit(START_SAMPLE)
+            sample = np.array([tuple(r) for r in drawn.collect()], dtype="float64")
+            tried = {k: (spread_start(sample, k, seed), None) for k in ks if k <= len(sample)}
+        done: dict[int, KMeansResult] = {}
+        for _ in range(max_iter):
+            if not tried:
+                return [done[k] for k in sorted(done)]
+            for k, clusters in _step(points, dict(tried)).items():
+                centers = tried[k][0]
+                means, sizes = centers.copy(), np.zeros(k, dtype="int64")
+                for j, n, _, _, total, _ in clusters:
+                    means[j], sizes[j] = total / n, n
+                if len(clusters) < k:  # an empty cluster restarts at the row farthest from its centroid
+                    means[np.flatnonzero(sizes == 0)[0]] = max(c[5] for c in clusters)[1:]
+                    tried[k] = means, None
+                    continue
+                order = sorted(range(k), key=lambda j: tuple(means[j]))
+                if sum(c[2] for c in clusters):
+                    tried[k] = means, centers
+                elif order != list(range(k)):  # ties go to the lower number, so numbers must be final before the last check
+                    tried[k] = means[order], None
+                else:
+                    done[k] = KMeansResult(features, means, sizes, float(sum(c[3] for c in clusters)))
+                    del tried[k]
+        raise RuntimeError(f"k-means has not come to rest after {max_iter} steps")
     finally:
         points.unpersist()
 
 
-def inertia(df: DataFrame, features: Sequence[str], centers: np.ndarray) -> float:
-    """Sum of squared distances of the rows to their nearest centre."""
-    return float(df.agg(F.sum(nearest_distance(features, centers))).first()[0] or 0.0)
-
-
-def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 42) -> list[KMeansResult]:
-    """One fit per k over persisted points."""
-    return [kmeans(df, features, k, seed) for k in ks]
+def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, init: np.ndarray | None = None) -> KMeansResult:
+    """The fit for one k; raises when there are fewer distinct positions."""
+    found = kmeans_sweep(df, features, [k], seed, init=init)
+    if not found:
+        raise ValueError(f"there are fewer than {k} distinct positions")
+    return found[0]

@@ -9,10 +9,13 @@ coefficients as literals, and metrics are one grouped aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,20 +44,9 @@ def linear_terms(features: Sequence[str]) -> Terms:
 
 
 def polynomial_terms(features: Sequence[str], degree: int = 2) -> Terms:
-    """Linear, square and pairwise-product terms (degree 2), named ``a``, ``a^2``, ``a b``."""
-    if degree != 2:
-        if degree == 1:
-            return linear_terms(features)
-        raise ValueError("degree 1 or 2 is supported")
-    names, factors = [], []
-    for f in features:
-        names.append(f)
-        factors.append((f,))
-    for i, a in enumerate(features):
-        for b in features[i:]:
-            names.append(f"{a}^2" if a == b else f"{a} {b}")
-            factors.append((a, b) if a != b else (a, a))
-    return Terms(names, factors)
+    """Every distinct product of 1 to ``degree`` features, named like ``a``, ``a^2`` and ``a b``."""
+    factors = [f for d in range(1, degree + 1) for f in combinations_with_replacement(features, d)]
+    return Terms([" ".join(f if n == 1 else f"{f}^{n}" for f, n in Counter(fac).items()) for fac in factors], factors)
 
 
 @dataclass
@@ -68,6 +60,10 @@ class Moments:
     sxy: np.ndarray
     syy: float
 
+    def part(self, keep: Sequence[int]) -> Moments:
+        """The same sums for some of the terms."""
+        return Moments(self.n, self.mean_x[keep], self.mean_y, self.sxx[np.ix_(keep, keep)], self.sxy[keep], self.syy)
+
 
 def _partial_cross_products(p: int):
     """Per-partition sums [w, w y, w y^2, w x (p), w x y (p), w x x' (p*p)] as one row."""
@@ -166,16 +162,18 @@ class LinearModel:
         return df.withColumn(out, self.prediction())
 
 
-def fit_ols(df: DataFrame, terms: Terms, target: str, name: str = "ols") -> LinearModel:
-    m = moments(df, terms, target)
+def fit_ols(df: DataFrame, terms: Terms, target: str, name: str = "ols", sums: Moments | None = None) -> LinearModel:
+    """Least squares with intercept; ``sums`` spares the pass over the rows."""
+    m = sums or moments(df, terms, target)
     beta = min_norm_solve(m.sxx, m.sxy)
     return LinearModel(name, terms, beta, float(m.mean_y - m.mean_x @ beta), {"n": m.n})
 
 
-def fit_lasso(df: DataFrame, terms: Terms, target: str, alpha: float = 1.0, tol: float = 1e-13, max_sweeps: int = 200_000, name: str = "lasso") -> LinearModel:
+def fit_lasso(df: DataFrame, terms: Terms, target: str, alpha: float = 1.0, tol: float = 1e-13, max_sweeps: int = 200_000, name: str = "lasso", sums: Moments | None = None) -> LinearModel:
     """Minimises SSE / (2n) + alpha sum |w| with an unpenalised intercept, by cyclic
-    coordinate descent on the centred Gram matrix (exact for the lasso objective)."""
-    m = moments(df, terms, target)
+    coordinate descent on the centred Gram matrix (exact for the lasso objective).
+    ``sums`` spares the pass over the rows."""
+    m = sums or moments(df, terms, target)
     p = len(terms.names)
     w = np.zeros(p)
     if m.n == 0:
@@ -199,44 +197,147 @@ def fit_lasso(df: DataFrame, terms: Terms, target: str, alpha: float = 1.0, tol:
     return LinearModel(name, terms, w, float(m.mean_y - m.mean_x @ w), {"n": m.n, "alpha": alpha})
 
 
+def triangular_factor(df: DataFrame, terms: Terms, target: str) -> np.ndarray:
+    """R of the QR decomposition of [1, terms, target], over the rows that have all of them.
+
+    Cross products square the condition number, which many polynomial terms can't afford; R
+    keeps it. Each task reduces its rows to one triangle, sixteen tasks merge the triangles,
+    and the driver merges what these return.
+    """
+    features = list(dict.fromkeys(f for fac in terms.factors for f in fac))
+    places = [[features.index(f) for f in fac] for fac in terms.factors]
+    width = len(places) + 2
+
+    def merged(blocks: Iterator[np.ndarray]) -> np.ndarray:
+        r = np.zeros((0, width))
+        for block in blocks:
+            if len(block):
+                r = np.linalg.qr(np.vstack([r, block]), mode="r")
+        return r
+
+    def design(batch: pa.RecordBatch) -> np.ndarray:
+        raw = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        return np.column_stack([np.ones(len(raw)), *[raw[:, at].prod(axis=1) for at in places], raw[:, -1]])
+
+    def triangle(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([merged(blocks).tobytes()], pa.binary())], ["r"])
+
+    def unpack(values: list[bytes]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(v).reshape(-1, width) for v in values)
+
+    rows = df.select(*[quoted(c).cast("double").alias(f"x{i}") for i, c in enumerate([*features, target])]).na.drop()
+    parts = rows.mapInArrow(lambda batches: triangle(map(design, batches)), "r binary").repartition(16)
+    few = parts.mapInArrow(lambda batches: triangle(r for b in batches for r in unpack(b.column(0).to_pylist())), "r binary")
+    return merged(unpack([bytes(row["r"]) for row in few.collect()]))
+
+
+def fit_from_factor(r: np.ndarray, terms: Terms, keep: Sequence[int], name: str = "ols") -> LinearModel:
+    """Least squares on the terms ``keep`` from the R of all ``terms``.
+
+    Of several solutions it is the one with the smallest sum of squared coefficients, the
+    intercept not counted.
+    """
+    keep = list(keep)
+    own = Terms([terms.names[i] for i in keep], [terms.factors[i] for i in keep])
+    if not len(r):
+        return LinearModel(name, own, np.zeros(len(keep)), 0.0)
+    x = r[:, 1:-1][:, keep]
+    # Below its first row R belongs to the centred columns.
+    rcond = np.finfo(float).eps * max(r[0, 0] ** 2, len(keep))
+    beta = np.linalg.lstsq(x[1:], r[1:, -1], rcond=rcond)[0] if len(r) > 1 else np.zeros(len(keep))
+    return LinearModel(name, own, beta, float((r[0, -1] - x[0] @ beta) / r[0, 0]))
+
+
 def fit_tweedie(df: DataFrame, terms: Terms, target: str, power: float = 0.0, alpha: float = 0.0, max_iter: int = 100, tol: float = 1e-10, name: str = "GLM") -> LinearModel:
     """Tweedie GLM minimising mean deviance / 2 + alpha / 2 |w|^2 (intercept unpenalised).
 
-    The link is identity for power <= 0 and log otherwise. Each iteratively reweighted
-    least-squares step is one weighted cross-product aggregate on Spark; with power 0,
-    identity link and alpha 0 the single step is the least-squares fit.
+    The link is identity for power <= 0 and log otherwise. With the identity link each
+    iteratively reweighted least-squares step is one weighted cross-product aggregate; with
+    power 0 the single step is the ridge or least-squares fit.
     """
+    if power > 0:
+        return fit_log_tweedie(df, terms, target, [(power, alpha)], max_iter, name)[0]
     p = len(terms.names)
-    log_link = power > 0
     y = quoted(target).cast("double")
     n_rows = df.where(y.isNotNull()).count()
     if n_rows == 0:
         return LinearModel(name, terms, np.zeros(p), 0.0)
-    beta = np.zeros(p)
-    b0 = float(np.log(df.select(F.avg(y)).first()[0])) if log_link else None
+    beta, b0 = np.zeros(p), None
     for _ in range(max_iter):
-        if b0 is None:
-            frame, work, weight = df, target, None
-        else:
-            eta = F.lit(b0)
-            for c_, x in zip(beta, terms.columns()):
-                eta = eta + F.lit(float(c_)) * x
-            if log_link:
-                mu = F.exp(eta)
-                frame, work, weight = df.withColumn("_z", eta + (y - mu) / mu), "_z", F.pow(mu, F.lit(2.0 - power))
-            else:
-                frame, work = df, target
-                weight = None if power == 0 else F.pow(F.greatest(eta, F.lit(1e-300)), F.lit(-power))
-        m = moments(frame, terms, work, weight)
-        new = min_norm_solve(m.sxx + alpha * n_rows * np.eye(p), m.sxy) if alpha > 0 else min_norm_solve(m.sxx, m.sxy)
+        weight = None
+        if b0 is not None:
+            weight = F.pow(F.greatest(LinearModel(name, terms, beta, b0).prediction(), F.lit(1e-300)), F.lit(-power))
+        m = moments(df, terms, target, weight)
+        new = min_norm_solve(m.sxx + alpha * n_rows * np.eye(p), m.sxy)
         new_b0 = float(m.mean_y - m.mean_x @ new)
         converged = b0 is not None and np.allclose(new, beta, rtol=tol, atol=tol) and abs(new_b0 - b0) <= tol * (1 + abs(new_b0))
         beta, b0 = new, new_b0
-        if converged or (not log_link and power == 0):
-            break
-    else:
-        raise RuntimeError(f"the GLM has not converged after {max_iter} steps")
-    return LinearModel(name, terms, beta, float(b0), {"power": power, "alpha": alpha, "log_link": log_link})
+        if converged or power == 0:
+            return LinearModel(name, terms, beta, b0, {"power": power, "alpha": alpha})
+    raise RuntimeError(f"the GLM has not converged after {max_iter} steps")
+
+
+def _tweedie_sums(power: float, theta: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Half the deviance (up to a constant), its gradient and its curvature in theta, summed over rows."""
+    eta = x @ theta
+    a, b = np.exp((2 - power) * eta), y * np.exp((1 - power) * eta)
+    loss = (eta if power == 2 else a / (2 - power)) - (y * eta if power == 1 else b / (1 - power))
+    curve = (2 - power) * a + (power - 1) * b if power <= 2 else a
+    return np.concatenate([[loss.sum()], x.T @ (a - b), ((x * curve[:, None]).T @ x).ravel()])
+
+
+def fit_log_tweedie(df: DataFrame, terms: Terms, target: str, grid: Sequence[tuple[float, float]], max_iter: int = 100, name: str = "GLM") -> list[LinearModel]:
+    """Tweedie models with log link for each (power, alpha) of ``grid``, powers of 1 and more.
+
+    Newton's method, with one scan per step for the whole grid: tasks sum each model's
+    gradient and curvature, the driver solves for the next step and halves one that has gone
+    too far. Of several solutions it finds the one with the smallest coefficients. Raises
+    when the target has values that a power doesn't allow, or a fit doesn't converge.
+    """
+    p = len(terms.names) + 1
+    rows = df.select(*[c.alias(f"x{i}") for i, c in enumerate(terms.columns())], quoted(target).cast("double").alias("y")).na.drop()
+    n, low, mean = rows.agg(F.count("*"), F.min("y"), F.avg("y")).first()
+    if n == 0:
+        return [LinearModel(name, terms, np.zeros(p - 1), 0.0, {"power": q, "alpha": a, "log_link": True}) for q, a in grid]
+    if low < 0 or mean == 0 or low == 0 and any(q >= 2 for q, _ in grid):
+        raise ValueError(f"the target has values that the model doesn't allow, down to {low}")
+    start = np.concatenate([[np.log(mean)], np.zeros(p - 1)])
+    at = [start] * len(grid)  # the last good point of each model
+    step, loss, done = [np.zeros(p)] * len(grid), [np.inf] * len(grid), [False] * len(grid)
+    for _ in range(max_iter):
+        tried = {i: (grid[i][0], at[i] + step[i]) for i in range(len(grid)) if not done[i]}
+
+        def sums(batches: Iterator[pa.RecordBatch], tried=tried) -> Iterator[pa.RecordBatch]:
+            total = {i: np.zeros(1 + p + p * p) for i in tried}
+            for batch in batches:
+                raw = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                x = np.column_stack([np.ones(len(raw)), raw[:, :-1]])
+                with np.errstate(over="ignore", invalid="ignore"):
+                    for i, (power, theta) in tried.items():
+                        total[i] += _tweedie_sums(power, theta, x, raw[:, -1])
+            for i, t in total.items():
+                yield pa.RecordBatch.from_arrays([pa.array([i] * len(t), pa.int32()), pa.array(range(len(t)), pa.int32()), pa.array(t)], ["model", "place", "s"])
+
+        found = {i: np.zeros(1 + p + p * p) for i in tried}
+        for r in rows.mapInArrow(sums, "model int, place int, s double").groupBy("model", "place").agg(F.sum("s").alias("s")).collect():
+            found[r["model"]][r["place"]] = r["s"] / n
+        for i, t in found.items():
+            theta, penalty = tried[i][1], grid[i][1] * np.r_[0.0, np.ones(p - 1)]
+            now = t[0] + 0.5 * penalty @ theta**2
+            if not (np.isfinite(t).all() and now <= loss[i] + 1e-12 * abs(loss[i] if np.isfinite(loss[i]) else 0.0)):
+                step[i] = step[i] / 2
+                continue
+            g, h = t[1 : p + 1] + penalty * theta, t[p + 1 :].reshape(p, p) + np.diag(penalty)
+            # The intercept is solved for apart, so that only coefficients are kept small.
+            inner = h[1:, 1:] - np.outer(h[1:, 0], h[0, 1:]) / h[0, 0]
+            w = -np.linalg.pinv(inner, rcond=1e-12, hermitian=True) @ (g[1:] - h[1:, 0] * g[0] / h[0, 0])
+            step[i] = np.concatenate([[-(g[0] + h[0, 1:] @ w) / h[0, 0]], w])
+            at[i], loss[i] = theta, now
+            if np.abs(step[i]).max() <= 1e-8 * (1 + np.abs(theta).max()):
+                at[i], done[i] = theta + step[i], True
+        if all(done):
+            return [LinearModel(name, terms, t[1:], float(t[0]), {"power": q, "alpha": a, "log_link": True}) for t, (q, a) in zip(at, grid)]
+    raise RuntimeError(f"the GLM has not converged after {max_iter} steps")
 
 
 def glm_prediction(model: LinearModel) -> Column:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators import scale
-from tabflow.operators.cluster import kmeans, nearest
+from tabflow.operators.cluster import kmeans, kmeans_sweep, nearest
 from tabflow.operators.split import sample_n
 from tabflow.sources.tables import read_table
 
@@ -25,34 +24,30 @@ def scaled_points(df: DataFrame) -> DataFrame:
 def kmeans_multi_k(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every raw point for k = 2, 3 and 4, one fit per k."""
     df = points(spark, root)
-    parts = []
-    for k in (2, 3, 4):
-        model = kmeans(df, XY, k, seed=42)
-        parts.append(df.select("point_id", F.lit(k).alias("n_clusters"), nearest(XY, model.centers).cast("int").alias("cluster")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    labels = [F.struct(F.lit(m.k).alias("n_clusters"), nearest(XY, m.centers).cast("int").alias("cluster")) for m in kmeans_sweep(df, XY, (2, 3, 4))]
+    return df.select("point_id", F.inline(F.array(*labels)))
 
 
 def kmeans_scaled_vs_raw(spark: SparkSession, root: str) -> DataFrame:
     """Centroids, sizes and inertia for k = 2..10 on raw and on min-max-scaled points."""
     raw = points(spark, root)
-    rows = []
-    for variant, df in (("raw", raw), ("scaled", scaled_points(raw))):
-        data = df.select(*XY).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for k in range(2, 11):
-                m = kmeans(data, XY, k, seed=42)
-                for j in range(k):
-                    rows.append((variant, k, j, float(m.centers[j][0]), float(m.centers[j][1]), int(m.sizes[j]), m.inertia))
-        finally:
-            data.unpersist()
+    rows = [
+        (variant, m.k, j, *map(float, center), int(size), m.inertia)
+        for variant, df in (("raw", raw), ("scaled", scaled_points(raw)))
+        for m in kmeans_sweep(df, XY, range(2, 11))
+        for j, (center, size) in enumerate(zip(m.centers, m.sizes))
+    ]
     return spark.createDataFrame(
         rows, "variant string, n_clusters int, cluster int, x double, y double, n_rows bigint, inertia double"
     )
 
 
+def kmeans_elbow_points(spark: SparkSession, root: str) -> DataFrame:
+    """Inertia and centroids of the raw points for k = 2..10, to choose the number of clusters."""
+    rows = [(m.k, m.inertia, *m.centers.T.tolist()) for m in kmeans_sweep(points(spark, root), XY, range(2, 11))]
+    return spark.createDataFrame(rows, "n_clusters int, inertia double, centroid_x array<double>, centroid_y array<double>")
+
+
 def cluster_scatter(spark: SparkSession, root: str) -> DataFrame:
     """A seeded sample of points with their k = 4 cluster (fitted on scaled x, y) and
     the mean raw position of that cluster's points."""

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import is_half_unit, map_values, month_of_date, nan_to_null, quoted
 from tabflow.operators.encode import one_hot
-from tabflow.operators.missing import apply_impute, apply_drop_sparse, fit_drop_sparse, fit_impute
+from tabflow.operators.missing import SparseDrop, apply_impute, fit_drop_sparse, fit_impute, n_present
 from tabflow.operators.outliers import remove_outliers
 from tabflow.operators.profile import assert_no_duplicate_rows
 from tabflow.operators.relational import inner_join_using, latest_per_key, lookup_left_joins
@@ -112,22 +112,17 @@ def acquire_latest_enriched(spark: SparkSession, root: str) -> DataFrame:
     return lookup_left_joins(inner_join_using(sales, parcels, "parcelid"), read_lookups(spark, root))
 
 
-def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame:
-    """The cleaning recipe, applied to an acquired table.
+def located() -> Column:
+    return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
-    Stops with an error when the acquired table holds a whole-row duplicate, and when the
-    sparse-column rule removes a column the output needs. ``report`` receives the row
-    counts around outlier removal.
-    """
-    report = {} if report is None else report
-    a = checkpoint(nan_to_null(acquired), "acquired")
-    assert_no_duplicate_rows(a)
-    df = a.where(
-        F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & (F.col("propertylandusedesc") == F.lit("Single Family Residential"))
-    )
-    df = df.withColumns(
+
+def single_family() -> Column:
+    return F.coalesce(F.col("propertylandusedesc") == F.lit("Single Family Residential"), F.lit(False))
+
+
+def fill_acquired(acquired: DataFrame) -> DataFrame:
+    """Fills and recodes of the columns where a missing value has a meaning."""
+    return acquired.withColumns(
         {
             "taxdelinquencyyear": F.coalesce("taxdelinquencyyear", F.lit(0.0)),
             "poolcnt": F.coalesce("poolcnt", F.lit(0.0)),
@@ -137,16 +132,40 @@ def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame
             "month_sold": month_of_date("transactiondate"),
         }
     )
+
+
+def row_rules(filled: DataFrame, sparse: SparseDrop) -> dict[str, Column]:
+    """The conditions that a filled single-family row must meet, in the order they are applied."""
+    complete = F.lit(True)
+    for c in SOURCE_NAMES:
+        if c != "buildingqualitytypeid":
+            complete = complete & F.col(c).isNotNull()
+    return {
+        "dense": n_present(filled, sparse.kept_columns) >= F.lit(sparse.row_threshold),
+        "complete": complete,
+        "has rooms": (F.col("bathroomcnt") >= 1) & (F.col("bedroomcnt") >= 1),
+        "plausible": (F.col("regionidzip") < 100_000) & (F.col("taxdelinquencyyear") < 20),
+    }
+
+
+def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame:
+    """The cleaning recipe, applied to an acquired table.
+
+    Stops with an error when the acquired table holds a whole-row duplicate, and when the
+    sparse-column rule removes a column the output needs. ``report`` receives the stored
+    acquired table, the sparse-column state and the row counts around outlier removal.
+    """
+    report = {} if report is None else report
+    a = checkpoint(nan_to_null(acquired), "acquired")
+    assert_no_duplicate_rows(a)
+    df = fill_acquired(a.where(located() & single_family()))
     sparse = fit_drop_sparse(df, 0.6, 0.75)
     lost = [c for c in SOURCE_NAMES if c not in sparse.kept_columns]
     if lost:
         raise ValueError(f"the sparse-column rule removed columns the output needs: {lost}")
-    report["sparse"] = sparse
-    df = apply_drop_sparse(df, sparse)
-    needed = [c for c in SOURCE_NAMES if c != "buildingqualitytypeid"]
-    df = df.na.drop(how="any", subset=needed)
-    df = df.where((F.col("bathroomcnt") >= 1) & (F.col("bedroomcnt") >= 1))
-    df = df.where((F.col("regionidzip") < 100_000) & (F.col("taxdelinquencyyear") < 20))
+    report["acquired"], report["sparse"] = a, sparse
+    for rule in row_rules(df, sparse).values():
+        df = df.where(rule)
     renamed = df.select(
         is_half_unit("bathroomcnt").alias("has_halfbath"),
         "month_sold",
@@ -172,6 +191,28 @@ def clean_properties(spark: SparkSession, root: str, report: dict | None = None)
     return clean_acquired(acquire_latest_enriched(spark, root), report)
 
 
+def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many sale rows are left after each step from the raw records to the modelling table."""
+    day = F.substring("transactiondate", 1, 10)
+    kinds = read_table(spark, root, "parcel_transactions").groupBy(*SALE_COLUMNS).agg(F.count("*").alias("n"))
+    counts = kinds.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if((day >= YEAR_START) & (day < YEAR_END))).first()
+    rows = dict(zip(("recorded", "distinct", "sold in 2017"), counts))
+    rows["latest"] = latest_sales(spark, root).count()
+    report: dict = {}
+    clean_properties(spark, root, report)
+    filled = fill_acquired(report["acquired"])
+    rules = {"known parcel": F.lit(True), "located": located(), "single family": single_family(), **row_rules(filled, report["sparse"])}
+    met, aggs = F.lit(True), []
+    for name, rule in rules.items():
+        met = met & rule
+        aggs.append(F.count_if(met).alias(name))
+    rows |= filled.agg(*aggs).first().asDict()
+    rows["no outliers"] = report["rows_after_outliers"]
+    left = list(rows.items())
+    table = [(i + 1, name, n, left[i - 1][1] - n if i else 0) for i, (name, n) in enumerate(left)]
+    return spark.createDataFrame(table, "stage int, name string, rows bigint, removed bigint")
+
+
 def acquire_cached(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
     """The acquired table through a read-through cache in the shared work folder.
 

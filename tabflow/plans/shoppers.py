@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators import chartdata, outliers, scale
-from tabflow.operators.cluster import kmeans, nearest
+from tabflow.operators.cluster import kmeans, kmeans_sweep, nearest
 from tabflow.operators.profile import describe_long
 from tabflow.operators.quantiles import to_long
 from tabflow.operators.relational import group_mean
@@ -132,16 +132,12 @@ def segment_means(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_elbow(spark: SparkSession, root: str) -> DataFrame:
     """k = 2..10 on scaled train age and income: centroids, sizes and inertia per k."""
-    data = encoded_splits(spark, root)
-    train = data.where(F.col("split") == "train").select(*SEGMENT_FEATURES).persist()
-    try:
-        rows = []
-        for k in range(2, 11):
-            m = kmeans(train, SEGMENT_FEATURES, k, seed=42)
-            for j in range(k):
-                rows.append((k, j, float(m.centers[j][0]), float(m.centers[j][1]), int(m.sizes[j]), m.inertia))
-    finally:
-        train.unpersist()
+    train = encoded_splits(spark, root).where(F.col("split") == "train")
+    rows = [
+        (m.k, j, *map(float, center), int(size), m.inertia)
+        for m in kmeans_sweep(train, SEGMENT_FEATURES, range(2, 11))
+        for j, (center, size) in enumerate(zip(m.centers, m.sizes))
+    ]
     return spark.createDataFrame(
         rows, "n_clusters int, cluster int, age double, annual_income double, n_train bigint, inertia double"
     )
