@@ -13,7 +13,6 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabflow.functions.columns import non_string_columns, numeric_columns, quoted, string_columns
 
@@ -129,7 +128,3 @@ def align_by_key(a: DataFrame, b: DataFrame, key: str | Sequence[str], how: str
     if how not in ("inner", "full"):
         raise ValueError("how must be 'inner' or 'full'")
     return a.join(b, key, how)
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import numeric_columns, quoted, string_columns
+from tabflow.functions.columns import numeric_columns, quoted
 from tabflow.operators import chartdata, metrics, profile
 from tabflow.operators.missing import data_prep as data_prep_op
 from tabflow.operators.missing import n_present
@@ -16,7 +16,7 @@ from tabflow.operators.outliers import approx_iqr_bounds as approx_iqr_bounds_op
 from tabflow.operators.quantiles import approx_quantiles_long, quantiles_long
 from tabflow.operators.split import sample_n as sample_n_op
 from tabflow.plans.properties import acquire_latest_enriched
-from tabflow.session import new_work_path
+from tabflow.session import checkpoint, new_work_path
 from tabflow.sources.files import csv_roundtrip as csv_roundtrip_op
 from tabflow.sources.tables import read_table
 
@@ -157,11 +157,6 @@ def residuals(spark: SparkSession, root: str) -> DataFrame:
     return metrics.residuals(assessed(spark, root), "parcelid", _y(), _yhat())
 
 
-def acquire(spark: SparkSession, root: str) -> DataFrame:
-    """The acquired table: latest 2017 sales with parcel attributes and decoded codes."""
-    return acquire_latest_enriched(spark, root)
-
-
 def profile_acquired(spark: SparkSession, root: str) -> DataFrame:
     """The whole summary report of the acquired table as one long table.
 
@@ -169,7 +164,7 @@ def profile_acquired(spark: SparkSession, root: str) -> DataFrame:
     Each row holds the section, an item (column or row key), a field name and the value
     as text, so the report is one bounded DataFrame rather than printed output.
     """
-    df = acquire_latest_enriched(spark, root)
+    df = checkpoint(acquire_latest_enriched(spark, root), "acquired")  # every section reads it
     parts = profile.summarize(df, "parcelid")
 
     def longify(section: str, frame: DataFrame, item_cols: list[str]) -> DataFrame:
@@ -192,10 +187,6 @@ def profile_acquired(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def text_columns(spark: SparkSession, root: str) -> list[str]:
-    return string_columns(parcels(spark, root))
-
-
 # Reference SQL (DuckDB) for the queries above, over views named after the tables.
 # Missing means NULL or NaN for the double columns of parcels.
 PARCEL_COLUMNS = [

@@ -78,18 +78,19 @@ MODEL_FEATURES = [
 TARGET = "property_value"
 
 
-def sale_candidates(transactions: DataFrame) -> DataFrame:
-    """Each parcel's 2017 sales at its latest sale day (ties kept), exact repeats once.
-
-    The sale day is the first ten characters of ``transactiondate``, compared as text.
-    """
+def sales_in_year(transactions: DataFrame) -> DataFrame:
+    """The 2017 sales with their sale day, the first ten characters of ``transactiondate`` compared as text."""
     day = F.substring("transactiondate", 1, 10)
     # For ISO-like text, d >= lo and d < hi hold exactly when the whole text does, and
     # the whole-text range can be pushed to the Parquet scan to skip row groups.
     raw = F.col("transactiondate")
     dated = transactions.select(*SALE_COLUMNS).where((raw >= YEAR_START) & (raw < YEAR_END)).withColumn(SALE_DAY, day)
-    in_year = dated.where(F.col(SALE_DAY).isNotNull() & (F.col(SALE_DAY) >= YEAR_START) & (F.col(SALE_DAY) < YEAR_END))
-    latest = latest_per_key(in_year, "parcelid", SALE_DAY, SALE_DAY)
+    return dated.where((F.col(SALE_DAY) >= YEAR_START) & (F.col(SALE_DAY) < YEAR_END))
+
+
+def sale_candidates(transactions: DataFrame) -> DataFrame:
+    """Each parcel's 2017 sales at its latest sale day (ties kept), exact repeats once."""
+    latest = latest_per_key(sales_in_year(transactions), "parcelid", SALE_DAY, SALE_DAY)
     return latest.select(*SALE_COLUMNS).dropDuplicates()
 
 
@@ -100,8 +101,8 @@ def latest_sales(spark: SparkSession, root: str) -> DataFrame:
 def latest_sale_per_parcel(spark: SparkSession, root: str) -> DataFrame:
     """Exactly one latest 2017 sale per parcel: among same-day candidates the latest
     ``recorded_at``, then the largest ``logerror``, then the greatest date text."""
-    cand = latest_sales(spark, root)
-    best = cand.groupBy("parcelid").agg(F.max(F.struct("recorded_at", "logerror", "transactiondate")).alias("_b"))
+    sales = sales_in_year(read_table(spark, root, "parcel_transactions"))
+    best = sales.groupBy("parcelid").agg(F.max(F.struct(SALE_DAY, "recorded_at", "logerror", "transactiondate")).alias("_b"))
     return best.select("parcelid", "_b.logerror", "_b.transactiondate", "_b.recorded_at")
 
 

@@ -37,8 +37,9 @@ def test_tuned_models_match_numpy(spark, tiny, scaled):
     assert [r["model"] for r in rows] == ["LassoLars"] * 3 + ["Polynomial Regression"] * 3 + ["GLM"] * 6
     (x, y), (xv, yv), (xt, yt) = (scaled[s] for s in ("train", "validate", "test"))
     for r in rows[3:6]:
-        factors = regression.polynomial_terms(range(8), r["degree"]).factors
-        design = lambda z: np.column_stack([z[:, f].prod(axis=1) for f in map(list, factors)])
+        factors = regression.polynomial_terms(MODEL_FEATURES, r["degree"]).factors
+        places = [[MODEL_FEATURES.index(f) for f in fac] for fac in factors]
+        design = lambda z: np.column_stack([z[:, at].prod(axis=1) for at in places])
         for split, z, t in (("train", x, y), ("validate", xv, yv)):
             rmse, r2 = scores(t, least_squares(design(x), y, design(z)))
             assert r[f"rmse_{split}"] == pytest.approx(rmse, rel=1e-6, abs=1e-3) and r[f"r2_{split}"] == pytest.approx(r2, rel=1e-6, abs=1e-6)
