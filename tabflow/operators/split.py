@@ -84,26 +84,15 @@ def positions(
 def expand_copies(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One output row per copy: each row is repeated ``count_col`` times.
 
-    Counts above ``chunk`` are first cut into chunk descriptors that are spread over
-    partitions, so a huge count is expanded by many tasks.
+    Counts are cut into pieces of at most ``chunk`` copies. The pieces are dealt out to all
+    tasks before they are expanded, so a huge count is the work of many tasks.
     """
-    cols = [c for c in df.columns if c != count_col]
-    small = df.where(F.col(count_col) <= chunk)
-    big = df.where(F.col(count_col) > chunk)
-    small_out = small.select(*[quoted(c) for c in cols], F.explode(F.array_repeat(F.lit(0), F.col(count_col).cast("int"))).alias("_x")).drop("_x")
-    n_chunks = F.ceil(F.col(count_col) / F.lit(chunk)).cast("int")
-    pieces = big.select(
-        *[quoted(c) for c in cols],
-        F.col(count_col),
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"),
-    )
-    size = F.least(F.lit(chunk).cast("long"), F.col(count_col) - F.col("_chunk") * F.lit(chunk))
-    big_out = (
-        pieces.repartition("_chunk", *[quoted(c) for c in cols])
-        .select(*[quoted(c) for c in cols], F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_x"))
-        .drop("_x")
-    )
-    return small_out.unionByName(big_out)
+    cols = [quoted(c) for c in df.columns if c != count_col]
+    starts = F.sequence(F.lit(0).cast("long"), F.col(count_col) - 1, F.lit(chunk).cast("long"))
+    pieces = df.where(F.col(count_col) > 0).select(*cols, F.col(count_col).alias("_k"), F.explode(starts).alias("_start"))
+    size = F.least(F.lit(chunk), F.col("_k") - F.col("_start")).cast("int")
+    dealt = pieces.repartition("_start", *cols)
+    return dealt.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_x")).drop("_x")
 
 
 def _split_counts(first: Column, copies: Column, n: Column, test_size: float, validate_size: float) -> list[Column]:
@@ -151,30 +140,22 @@ def split_report(df: DataFrame, split_col: str = "split") -> dict[str, int]:
 
 
 def sample_n(df: DataFrame, key: str, n: int = 10_000, seed: int = 42) -> DataFrame:
-    """The min(n, rows) rows with the smallest seeded hash of ``key``, ties by ``key``.
+    """The min(n, rows) rows with the smallest seeded hash of ``key``, ties by the key, then the other columns.
 
     The hash is uniform, so a threshold that keeps about twice the wanted share is found
-    from the row count; only those candidates are ordered. The result does not depend on
-    partitioning or row order.
+    from the row count. Each task passes on its own first n rows below it, and these are
+    merged. The result does not depend on partitioning or row order.
     """
-    total = df.count()
-    k = min(n, total)
     hashed = df.withColumn(HASH_COL, seeded_hash(quoted(key), seed))
-    if k == 0:
-        return hashed.limit(0).drop(HASH_COL)
-    space = float(2**60)
-    share = min(1.0, 2.0 * k / total + 64.0 / total)
-    while True:
-        threshold = int(space * share) if share < 1.0 else None
-        cand = hashed if threshold is None else hashed.where(F.col(HASH_COL) < F.lit(threshold))
-        found = cand.count() if threshold is not None else total
-        if found >= k:
+    total = df.count()
+    share = (2 * n + 64) / max(total, 1)
+    below = hashed
+    while share < 1.0:
+        below = hashed.where(F.col(HASH_COL) < F.lit(int(2**HASH_BITS * share)))
+        if below.count() >= n:
             break
-        share = min(1.0, share * 4.0)
-    if found <= 50 * k:
-        return cand.orderBy(F.col(HASH_COL), quoted(key)).limit(k).drop(HASH_COL)
-    pos = positions(cand, [HASH_COL, key])
-    picked = pos.where(F.col("_first") < k).withColumn(
-        "_take", F.least(F.col("_copies"), F.lit(k) - F.col("_first"))
-    )
-    return expand_copies(picked.drop("_copies", "_first", "_n"), "_take").drop(HASH_COL)
+        share *= 4
+    else:
+        below = hashed
+    order = [HASH_COL, *_order_columns(df, [key])]
+    return below.orderBy(*[quoted(c).asc_nulls_last() for c in order]).limit(n).drop(HASH_COL)

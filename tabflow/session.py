@@ -75,9 +75,19 @@ def checkpoint(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Hadoop resolves for ``path``, and the path in its terms."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Hadoop resolves for it."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself has made in this run."""
+    fs, jpath = _file_system(spark, path)
+    fs.delete(jpath, True)

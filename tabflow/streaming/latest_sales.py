@@ -6,50 +6,103 @@ parcel's latest sale day survive (ties kept), exact repeats once. A late record
 older day changes nothing, a later day replaces the parcel's rows and an equal day joins
 them; nothing is dropped for lateness.
 
-The output table is Parquet partitioned by a hash bucket of parcelid; it doubles as the
-per-parcel state. A batch rewrites only the buckets it touches, with dynamic partition
-overwrite, after its merged rows are checkpointed into the shared work folder (which
-cuts the read of the table out of the write's lineage). Progress is tracked in the
-stream's checkpoint. The merge is idempotent, so a batch replayed after a failure or a
-restart leaves the table as it was.
+The output table is Parquet in hash buckets of parcelid; it doubles as the per-parcel state.
+
+* ``rows/<name>/bucket=<b>``: the rows of the buckets that one batch touched. A batch never
+  changes files that are already there.
+* ``index``: one file per batch, which names the folder of every bucket. The batch takes effect
+  when its index file appears, at once and for all buckets.
+
+A stop at any moment leaves the table as it was before the batch or as it is after it. The
+merge is idempotent, so a batch replayed after a restart changes nothing. The table
+has one writer at a time. The number of buckets doubles as the table grows.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.plans.properties import SALE_COLUMNS, sale_candidates
-from tabflow.session import checkpoint, path_exists, shared_dir
+from tabflow.session import path_exists, remove_path, shared_dir
 
+SALE_SCHEMA = "parcelid bigint, logerror double, transactiondate string, recorded_at timestamp_ntz"
+INDEX_SCHEMA = "version bigint, bucket int, folder string, n_rows bigint"
 BUCKET = "bucket"
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_batch(batch: DataFrame, table_path: str, buckets: int) -> None:
-    """Upsert one micro-batch of sale records into the table at ``table_path``."""
-    spark = batch.sparkSession
-    incoming = sale_candidates(batch).withColumn(BUCKET, bucket_of("parcelid", buckets))
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(*SALE_COLUMNS)
-        merged = sale_candidates(current.unionByName(incoming.select(*SALE_COLUMNS)))
-    else:
-        merged = incoming.select(*SALE_COLUMNS)
-    merged = checkpoint(merged.withColumn(BUCKET, bucket_of("parcelid", buckets)), "sales-merge")
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+ROWS_PER_BUCKET = 1_000_000
+
+
+@dataclass
+class SalesTable:
+    """The output table at ``path``. ``written`` lists the row folders that this object made."""
+
+    spark: SparkSession
+    path: str
+    rows_per_bucket: int = ROWS_PER_BUCKET
+    written: list[str] = field(default_factory=list)
+
+    def index(self) -> list:
+        """One row per bucket of the newest version; empty before the first batch."""
+        folder = f"{self.path}/index"
+        if not path_exists(self.spark, folder):
+            return []
+        versions = self.spark.read.schema(INDEX_SCHEMA).parquet(folder)
+        newest = versions.agg(F.max("version")).first()[0]
+        return [] if newest is None else versions.where(F.col("version") == newest).collect()
+
+    def read(self, index: list | None = None) -> DataFrame:
+        """The current rows, or those of the given buckets."""
+        index = self.index() if index is None else index
+        paths = [f"{self.path}/rows/{r['folder']}/{BUCKET}={r['bucket']}" for r in index if r["n_rows"]]
+        if not paths:
+            return self.spark.createDataFrame([], SALE_SCHEMA)
+        return self.spark.read.schema(SALE_SCHEMA).parquet(*paths).select(*SALE_COLUMNS)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert one micro-batch of sale records."""
+        incoming = sale_candidates(batch).persist()
+        try:
+            arrived = incoming.count()
+            if arrived:
+                self._merge(incoming, arrived)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, incoming: DataFrame, arrived: int) -> None:
+        index = self.index()
+        buckets = before = len(index) or 1
+        while buckets * self.rows_per_bucket < sum(r["n_rows"] for r in index) + arrived:
+            buckets *= 2
+        bucket = F.pmod(F.xxhash64("parcelid"), F.lit(buckets)).cast("int")
+        touched = set(range(buckets))
+        if buckets == before > 1:
+            touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
+        current = self.read([r for r in index if buckets != before or r["bucket"] in touched])
+        merged = sale_candidates(current.unionByName(incoming)).withColumn(BUCKET, bucket)
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/rows/{folder}"
+        self.written.append(folder)
+        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        sizes = {r[BUCKET]: r["count"] for r in self.spark.read.parquet(path).groupBy(BUCKET).count().collect()}
+        version = 1 + max((r["version"] for r in index), default=0)
+        kept = [(version, r["bucket"], r["folder"], r["n_rows"]) for r in index if r["bucket"] not in touched]
+        new = [(version, b, folder, sizes.get(b, 0)) for b in sorted(touched)]
+        self._publish(kept + new)
+        self._remove_unused({r["folder"] for r in index} | {folder})
+
+    def _publish(self, rows: list[tuple]) -> None:
+        """Make a version current. It is a single file, so it appears whole or not at all."""
+        self.spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/index")
+
+    def _remove_unused(self, used: set[str]) -> None:
+        """Remove row folders made by this object that neither of the last two versions names."""
+        for folder in [f for f in self.written if f not in used]:
+            remove_path(self.spark, f"{self.path}/rows/{folder}")
+            self.written.remove(folder)
 
 
 def start_latest_sales_stream(
@@ -58,29 +111,26 @@ def start_latest_sales_stream(
     table_path: str,
     checkpoint_path: str,
     schema,
-    buckets: int = 16,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files arriving in ``source_path``."""
     shared_dir(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
-    writer = (
-        stream.writeStream.foreachBatch(lambda batch, _epoch: merge_batch(batch, table_path, buckets))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    table = SalesTable(spark, table_path)
+    writer = stream.writeStream.foreachBatch(lambda batch, _epoch: table.merge(batch)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_latest_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """The current rows of the output table."""
-    return spark.read.parquet(table_path).select(*SALE_COLUMNS)
+    return SalesTable(spark, table_path).read()
 
 
-def run_latest_sales(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, schema, buckets: int = 16) -> DataFrame:
+def run_latest_sales(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, schema, max_files_per_trigger: int = 1000) -> DataFrame:
     """Process everything that has arrived, then return the table's current rows."""
-    query = start_latest_sales_stream(spark, source_path, table_path, checkpoint_path, schema, buckets)
+    query = start_latest_sales_stream(spark, source_path, table_path, checkpoint_path, schema, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

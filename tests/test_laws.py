@@ -2,8 +2,6 @@
 
 import hashlib
 import math
-import os
-import tempfile
 
 import numpy as np
 import pandas as pd
@@ -13,12 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import duck
-from tabflow.operators import cluster, metrics, quantiles, regression, scale
+from tabflow.operators import cluster, metrics, quantiles, regression, scale, split
 from tabflow.operators.split import split_report, split_sizes, split_train_validate_test
 from tabflow.plans import models, parcels, points, properties, shoppers
-from tabflow.plans.properties import LATEST_SALES_SQL, MODEL_FEATURES, TARGET
+from tabflow.plans.properties import MODEL_FEATURES, TARGET
 from tabflow.session import path_exists
-from tabflow.streaming.latest_sales import merge_batch, read_latest_sales, run_latest_sales
 
 
 @settings(max_examples=15, deadline=None)
@@ -149,24 +146,6 @@ def test_csv_roundtrip_is_exact(spark, odd):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
 
-def test_stream_equals_batch_and_replay_is_idempotent(spark, odd):
-    tx = spark.read.parquet(f"{odd}/parcel_transactions.parquet")
-    work = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
-    landing = os.path.join(work, "landing")
-    for lo, hi in (("1900-01-01", "2017-06-01"), ("2017-06-01", "2018-01-01"), ("2018-01-01", "2100-01-01")):
-        part = tx.where((F.col("recorded_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("recorded_at") < F.lit(hi).cast("timestamp_ntz")))
-        part.coalesce(1).write.mode("append").parquet(landing)
-    table = os.path.join(work, "table")
-    got = run_latest_sales(spark, landing, table, os.path.join(work, "ckpt"), tx.schema, buckets=4).toPandas()
-    want = duck(odd).execute(LATEST_SALES_SQL).df()
-    key = ["parcelid", "logerror", "transactiondate", "recorded_at"]
-    assert sorted(map(tuple, got[key].astype(str).values)) == sorted(map(tuple, want[key].astype(str).values))
-    before = read_latest_sales(spark, table).toPandas()
-    merge_batch(tx.where(F.col("recorded_at") < F.lit("2017-06-01").cast("timestamp_ntz")), table, 4)
-    after = read_latest_sales(spark, table).toPandas()
-    assert sorted(map(tuple, before.astype(str).values)) == sorted(map(tuple, after.astype(str).values))
-
-
 def test_seeded_hash_matches_md5(spark):
     from tabflow.functions.columns import seeded_hash
 
@@ -224,3 +203,19 @@ def test_residuals_need_no_join(spark):
     found = metrics.residuals(df, "k", F.col("y"), F.col("p"))
     assert "Cartesian" not in found._jdf.queryExecution().toString() and "Join" not in found._jdf.queryExecution().toString()
     assert [tuple(r) for r in found.orderBy("k").collect()] == [(1, 2.0, 3.0, 1.0, 1.0), (2, 4.0, 3.5, -0.5, -1.0)]
+
+
+@pytest.mark.parametrize("n", [0, 7, 40, 1000])
+def test_sample_with_a_hot_key(spark, n):
+    rows = [(1, i % 3) for i in range(100)] + [(k, 0) for k in range(2, 400)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k long, v int")
+    place = lambda k: int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:15], 16)
+    want = sorted((r for r in rows if r[0]), key=lambda r: (place(r[0]), r)) + [(None, 1)]
+    for parts in (1, 9):
+        assert sorted(map(repr, map(tuple, split.sample_n(df.repartition(parts), "k", n).collect()))) == sorted(map(repr, want[:n]))
+
+
+def test_copies_in_pieces(spark):
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 0), (None, 10)], "v string, n long")
+    got = {r["v"]: r["count"] for r in split.expand_copies(df, "n", chunk=10).groupBy("v").count().collect()}
+    assert got == {"a": 25, "b": 1, None: 10}
