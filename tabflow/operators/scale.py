@@ -97,21 +97,27 @@ def fit_quantile(df: DataFrame, cols: Sequence[str], n_levels: int = QUANTILE_LE
 
 
 def quantile_map(x: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
-    """Map x to [0, 1] through fitted quantiles: the mean of the interpolation that keeps,
-    for each run of equal quantiles, its lowest level and the one that keeps its highest."""
+    """Map x to [0, 1] through fitted quantiles.
+
+    A value equal to a run of quantiles gets the middle of the run's levels; the smallest
+    quantile maps to 0 and the largest to 1, a constant column to 0. Between two distinct
+    quantiles the level rises from the highest of the one to the lowest of the next.
+    """
     m = len(quantiles)
     if m == 0:
         return np.full(len(x), np.nan)
-    levels = np.linspace(0.0, 1.0, m) if m > 1 else np.zeros(1)
-    uniq, first = np.unique(quantiles, return_index=True)
-    _, last_rev = np.unique(quantiles[::-1], return_index=True)
-    last = m - 1 - last_rev
-    lo = np.interp(x, uniq, levels[first])
-    hi = np.interp(x, uniq, levels[last])
-    out = 0.5 * (lo + hi)
-    out = np.where(x < quantiles[0], 0.0, out)
-    out = np.where(x > quantiles[-1], 1.0, out)
-    return np.where(np.isnan(x), np.nan, out)
+    distinct, first = np.unique(quantiles, return_index=True)
+    last = np.append(first[1:], m) - 1
+    low, high = first / max(m - 1, 1), last / max(m - 1, 1)
+    middle = (low + high) / 2
+    middle[-1], middle[0] = 1.0, 0.0
+    known = np.clip(x, distinct[0], distinct[-1])
+    at = np.minimum(np.searchsorted(distinct, known), len(distinct) - 1)
+    under = np.maximum(at - 1, 0)
+    share = (known - distinct[under]) / np.where(at > under, distinct[at] - distinct[under], 1.0)
+    between = high[under] + share * (low[at] - high[under])
+    out = np.where(distinct[at] == known, middle[at], between)
+    return np.where(x > distinct[-1], 1.0, np.where(np.isnan(x), np.nan, out))
 
 
 def _quantile_udf(qs: list[float]):

@@ -145,7 +145,7 @@ def row_rules(filled: DataFrame, sparse: SparseDrop) -> dict[str, Column]:
         "dense": n_present(filled, sparse.kept_columns) >= F.lit(sparse.row_threshold),
         "complete": complete,
         "has rooms": (F.col("bathroomcnt") >= 1) & (F.col("bedroomcnt") >= 1),
-        "plausible": (F.col("regionidzip") < 100_000) & (F.col("taxdelinquencyyear") < 20),
+        "plausible": (F.col("regionidzip") <= 99_999) & (F.col("taxdelinquencyyear") < 20),
     }
 
 

@@ -1,7 +1,10 @@
 """Laws and brute-force comparisons for the jobs whose result SQL cannot state."""
 
+import bisect
 import hashlib
 import math
+import os
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -113,20 +116,45 @@ def test_segments_are_cluster_means(spark, tiny):
     assert list(cents.age) == sorted(cents.age)
 
 
-def test_quantile_scale_laws(spark, tiny):
-    out = shoppers.quantile_scale(spark, tiny).toPandas()
-    raw = shoppers.shoppers(spark, tiny).toPandas()
-    merged = raw.merge(out, on="customer_id", suffixes=("", "_q"))
+def exact_levels(values):
+    """The quantile map of each distinct value, in fractions."""
+    v, n = sorted(int(x) for x in values), len(values)
+    m = min(1000, n)
+    quantiles = []
+    for j in range(m):
+        whole, part = divmod(j * (n - 1), max(m - 1, 1))
+        quantiles.append(v[whole] + (Fraction(part, m - 1) * (v[whole + 1] - v[whole]) if part else 0))
+    levels = {}
+    for j, q in enumerate(quantiles):
+        levels.setdefault(q, []).append(Fraction(j, max(m - 1, 1)))
+    knots = sorted(levels)
+    out = {}
+    for x in set(v):
+        if x in (v[0], v[-1]):
+            out[x] = float(x != v[0])
+        elif x in levels:
+            out[x] = float((levels[x][0] + levels[x][-1]) / 2)
+        else:
+            i = bisect.bisect(knots, x)
+            a, b = knots[i - 1], knots[i]
+            out[x] = float(levels[a][-1] + (x - a) / Fraction(b - a) * (levels[b][0] - levels[a][-1]))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_quantile_scale_matches_exact_arithmetic(spark, tiny, folder):
+    root = os.path.join(os.path.dirname(tiny), folder)
+    raw = shoppers.shoppers(spark, root).toPandas()
+    out = shoppers.quantile_scale(spark, root).toPandas()
     for c in shoppers.MEASURES:
-        assert merged[f"{c}_q"].between(0, 1).all()
-        ordered = merged.sort_values(c)
-        assert (np.diff(ordered[f"{c}_q"].to_numpy()) >= -1e-12).all()
+        want = exact_levels(raw[c].dropna())
+        got = raw[["customer_id", c]].dropna().drop_duplicates("customer_id").merge(out[["customer_id", c]].drop_duplicates("customer_id"), on="customer_id", suffixes=("", "_q"))
+        assert np.allclose(got[f"{c}_q"], got[c].map(want), rtol=0, atol=1e-12)
 
 
-def test_quantile_map_ties_map_to_middle():
-    q = np.array([0.0, 1.0, 1.0, 2.0])
-    got = scale.quantile_map(np.array([-1.0, 1.0, 3.0]), q)
-    assert got.tolist() == [0.0, 0.5, 1.0]
+def test_quantile_map_outside_and_constant():
+    assert scale.quantile_map(np.array([-1.0, 0.5, 1.0, 1.5, 3.0, np.nan]), np.array([0.0, 1.0, 1.0, 2.0])).tolist()[:5] == pytest.approx([0, 1 / 6, 0.5, 5 / 6, 1])
+    assert scale.quantile_map(np.array([4.0, 5.0, 6.0]), np.array([5.0, 5.0])).tolist() == [0, 0, 1]
 
 
 def test_approx_quantiles_rank_bound(spark, tiny):
