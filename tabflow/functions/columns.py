@@ -25,6 +25,14 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def is_missing(df: DataFrame, name: str) -> Column:
     """Null, or NaN for float columns: the pandas notion of a missing value."""
     dtype = df.schema[name].dataType
