@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import quoted
+from tabflow.functions.columns import free_name, quoted
 
 WORD = re.compile(r"[^\W_]+")
 BITMAP_BITS = 1 << 26
@@ -130,6 +130,7 @@ def contained_items(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item; columns unchanged."""
-    found = contained_items(docs, items, id_col=id_col, text_col=text_col, **options).select(F.col("row_hash").alias("_row_hash")).distinct()
-    hashed = docs.withColumn("_row_hash", F.xxhash64(quoted(id_col), quoted(text_col)))
-    return hashed.join(found, "_row_hash", "left_anti").select(*[quoted(c) for c in docs.columns])
+    key = free_name(docs, "_row_hash")
+    found = contained_items(docs, items, id_col=id_col, text_col=text_col, **options).select(F.col("row_hash").alias(key)).distinct()
+    hashed = docs.withColumn(key, F.xxhash64(quoted(id_col), quoted(text_col)))
+    return hashed.join(found, key, "left_anti").select(*[quoted(c) for c in docs.columns])

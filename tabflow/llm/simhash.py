@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import quoted
+from tabflow.functions.columns import free_name, quoted
 from tabflow.llm.components import connected_components
 from tabflow.session import checkpoint
 
@@ -224,10 +224,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Columns stay as they are. A row without an id is kept only for a group without any id.
     """
     found = near_duplicates(docs, id_col, text_col, shingle, distance)
+    key, first_id, first_hash, copy = (free_name(docs, name) for name in ("_row_hash", "_first_id", "_first_hash", "_copy"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_hash")).alias("first")
-    firsts = found.groupBy("group_id").agg(first).select(F.col("first.doc_id").alias("_first_id"), F.col("first.row_hash").alias("_first_hash")).distinct()
-    hashed = docs.withColumn("_row_hash", F.xxhash64(*[quoted(c) for c in docs.columns]))
-    same = F.col("_row_hash").eqNullSafe(F.col("_first_hash")) & quoted(id_col).cast("long").eqNullSafe(F.col("_first_id"))
-    copies = Window.partitionBy("_row_hash").orderBy(F.lit(0))
-    kept = hashed.join(firsts, same).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    firsts = found.groupBy("group_id").agg(first).select(F.col("first.doc_id").alias(first_id), F.col("first.row_hash").alias(first_hash)).distinct()
+    hashed = docs.withColumn(key, F.xxhash64(*[quoted(c) for c in docs.columns]))
+    same = F.col(key).eqNullSafe(F.col(first_hash)) & quoted(id_col).cast("long").eqNullSafe(F.col(first_id))
+    copies = Window.partitionBy(key).orderBy(F.lit(0))
+    kept = hashed.join(firsts, same).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
     return kept.select(*[quoted(c) for c in docs.columns])
