@@ -1,27 +1,15 @@
-"""The main text of web pages, by template deduction over the pages of a host.
-
-Pages of one host are filled into the same template. Every element stands for a token, named
-by its place in the page's element tree; a token's occurrence vector says how often each page
-of the host has it. Tokens with equal vectors form a class, and the class of the page body is
-the template's frame: elements that each page has exactly once. The frame is nested by the
-element tree, and its elements are the template's slots. The slot that holds the article is
-extracted, without the parts that serve another purpose.
-
-A vector is never built: the sum of a hash of (page, count) over the pages is equal for equal
-vectors, and it adds up in the map-side aggregate. A host with very many pages is one row per
-token and task.
+"""The main text of web pages: the blocks in the elements named as article or main, else all of the
+page, in both cases without parts that serve another purpose.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
@@ -41,162 +29,109 @@ ASIDE_WORDS = set(
     " sidebar footer masthead cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login"
     " comment comments respond disqus replies related recommended share sharing social widget toolbar search complementary contentinfo".split()
 )
-MAIN_WORDS = {"article", "main", "articlebody"}
-LIMIT = (1 << 61) - 1
+# Words that may stand beside them in a name: "site-footer" is a footer, but "has-sidebar" is no sidebar.
+PART_WORDS = set("site page top bottom left right primary secondary global area bar block box body container form inner item items links list section slot text unit wrap wrapper".split())
+MAIN_NAMES = {"article", "main", "articlebody", "main-content", "maincontent"}
+
+
+def says_aside(name: str) -> bool:
+    """Whether a whole class name, id or role names a part beside the article."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    return any(w in ASIDE_WORDS for w in words) and all(w in ASIDE_WORDS or w in PART_WORDS for w in words)
 
 
 class Element:
-    __slots__ = ("tag", "path", "aside", "main", "text", "linked")
+    """An open or closed element; ``outer`` is the outermost visible element named as main around it, or itself."""
+
+    __slots__ = ("tag", "names", "parent", "aside", "main", "hidden", "outer", "path", "bare")
 
-    def __init__(self, tag: str, path: int, aside: bool, main: bool):
-        self.tag, self.path, self.aside, self.main, self.text, self.linked = tag, path, aside, main, 0, 0
+    def __init__(self, tag: str, names: str, parent: Element | None, aside: bool, main: bool):
+        self.tag, self.names, self.parent, self.aside, self.main = tag, names, parent, aside, main
+        self.hidden, self.outer, self.path, self.bare = False, None, 0, 0
 
 
-def walk(page: str) -> Iterator[tuple[str, object, list[Element]]]:
-    """``(event, value, open elements)`` for a page: "open", "text" and "close", in page order.
+def parse(page: str) -> tuple[list[Element], list[list[tuple[str, Element]]]]:
+    """The elements of a page, parents first, and its blocks of text as pieces with their elements.
 
     Missing and surplus end tags are forgiven: a paragraph ends where the next one or its
     container ends, and an end tag without a start is dropped.
     """
-    stack = [Element("", 0, False, False)]
+    stack = [Element("", "", None, False, False)]
+    elements, blocks, block = [stack[0]], [], []
+    kinds: dict[str, tuple[bool, bool]] = {}
     for m in TOKENS.finditer(page):
         if m["text"] is not None:
-            yield "text", m["text"], stack
+            block.append((m["text"], stack[-1]))
         elif m["tag"]:
             tag = m["tag"].lower()
+            if tag == "br":
+                block.append((" ", stack[-1]))
+            elif tag not in INLINE and block:
+                blocks.append(block)
+                block = []
             if m["end"]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if tag in INLINE or tag == "p":  # these never close a container around them
                     depth = depth if all(e.tag in INLINE or e.tag == "p" for e in stack[depth:]) else 0
-                while depth and len(stack) > depth:
-                    yield "close", stack[-1], stack
-                    stack.pop()
+                if depth:
+                    del stack[depth:]
                 continue
             if tag not in INLINE:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in INLINE), 0)
                 if stack[depth].tag == "p" or tag == "li" == stack[depth].tag:
-                    while len(stack) > depth:
-                        yield "close", stack[-1], stack
-                        stack.pop()
-            names = " ".join("".join(g) for g in NAMED.findall(m["rest"])).lower()
-            words = set(re.split(r"[^a-z0-9]+", names))
-            inside = any(e.main for e in stack)
-            main = tag in ("article", "main") or bool(words & MAIN_WORDS)
-            aside = tag in ASIDE_TAGS or tag == "header" and not inside or tag not in ("html", "body", "main") and bool(words & ASIDE_WORDS)
-            path = xxhash.xxh64_intdigest(f"{stack[-1].path} {tag} {names}") & LIMIT
-            element = Element(tag, path, aside, main and not aside)
-            stack.append(element)
-            yield "open", element, stack
-            if tag in VOID or m["rest"].endswith("/") and tag not in INLINE:
-                yield "close", element, stack
-                stack.pop()
-    while len(stack) > 1:
-        yield "close", stack[-1], stack
-        stack.pop()
-
-
-def page_tokens(page: str) -> dict[int, list]:
-    """Per element place: ``[count, characters of text, of them in links, named as main]``, without aside parts."""
-    out: dict[int, list] = {}
-    hidden = 0
-    for event, value, stack in walk(page):
-        if event == "text" and not hidden:
-            n = len(value.strip())
-            stack[-1].text += n
-            stack[-1].linked += n * (stack[-1].tag == "a")
-        elif event == "open":
-            hidden += value.aside
-        elif event == "close":
-            hidden -= value.aside
-            if not value.aside and not hidden:
-                stack[-2].text += value.text
-                stack[-2].linked += value.text if value.tag == "a" else value.linked
-                if value.tag not in INLINE and value.tag != "p":
-                    t = out.setdefault(value.path, [0, 0, 0, value.main, value.tag == "body", len(stack)])
-                    t[0], t[1], t[2] = t[0] + 1, t[1] + value.text, t[2] + value.linked
-    return out
-
-
-def main_blocks(page: str, slot: int | None) -> list[str]:
-    """Text blocks of the slot; of the elements named as main, or the whole page, where it has no such slot."""
-    found: dict[str, list[str]] = {"slot": [], "main": [], "page": []}
-    part: dict[str, list[str]] = {k: [] for k in found}
-    seen, hidden, in_slot, in_main = set(), 0, 0, 0
-
-    def end_block() -> None:
-        for k, pieces in part.items():
-            if pieces:
-                if line := " ".join(html.unescape("".join(pieces)).split()):
-                    found[k].append(line)
-                pieces.clear()
-
-    for event, value, stack in walk(page):
-        if event == "text":
-            if not hidden:
-                part["page"].append(value)
-                if in_main:
-                    part["main"].append(value)
-                if in_slot:
-                    part["slot"].append(value)
-            continue
-        if value.tag not in INLINE:
-            end_block()
-        elif value.tag == "br" and event == "open":
-            for pieces in part.values():
-                pieces.append(" ")
-        step = 1 if event == "open" else -1
-        hidden += step * value.aside
-        in_main += step * value.main
-        if slot is not None and value.path == slot:
-            in_slot += step
-            seen.add("slot")
-        if value.main:
-            seen.add("main")
-    end_block()
-    return found["slot" if "slot" in seen else "main" if "main" in seen else "page"]
-
-
-def host_of(url: Column) -> Column:
-    return F.lower(F.coalesce(F.regexp_extract(url, "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-
-
-def host_slots(pages: DataFrame) -> DataFrame:
-    """``(host, slot)``: the place of the article in the template of each host.
-
-    ``pages`` has ``host`` and ``html``. The slot is an element of the template's frame: one
-    that is named as main, else the innermost one that holds most of the unlinked text.
-    """
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums: dict[tuple, list] = defaultdict(lambda: [0, 0, 0, 0, 0, False, False, 0])
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                of_page = xxhash.xxh64_intdigest(page)
-                for path, (count, text, linked, main, body, depth) in page_tokens(page).items():
-                    s = sums[host, path]
-                    s[0] += 1
-                    s[1] += count
-                    s[2] += (of_page ^ xxhash.xxh64_intdigest(str(count))) & 0xFFFFFFFF
-                    s[3], s[4], s[5], s[6], s[7] = s[3] + text, s[4] + linked, s[5] or main, s[6] or body, max(s[7], depth)
-            rows = [(h, p, *s) for (h, p), s in sums.items()]
-            kinds = pa.string(), *[pa.int64()] * 6, pa.bool_(), pa.bool_(), pa.int64()
-            columns = zip(*rows) if rows else [[] for _ in kinds]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
-
-    names = ["host", "path", "pages", "count", "vector", "text", "linked", "main", "body", "depth"]
-    schema = "host string, path long, pages long, count long, vector long, text long, linked long, main boolean, body boolean, depth long"
-    found = pages.select("host", "html").mapInArrow(tokens, schema).groupBy("host", "path").agg(
-        *[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in names[2:7]], *[F.max(c).alias(c) for c in names[7:]]
-    )
-    host = Window.partitionBy("host")  # one row per element place of the host
-    frame = found.withColumn("frame", F.max(F.when(F.col("body"), F.struct("pages", "count", "vector", "text"))).over(host)).where(
-        "pages = frame.pages AND count = frame.count AND vector = frame.vector"
-    )
-    own = F.col("text") - F.col("linked")
-    most = own * 2 > F.col("frame.text")
-    order = F.struct("main", most.alias("most"), F.when(F.col("main"), -F.col("depth")).otherwise(F.col("depth")).alias("inner"), own.alias("own"), "path")
-    best = frame.where(F.col("main") | most).groupBy("host").agg(F.max(order).alias("best"))
-    return best.select("host", F.col("best.path").alias("slot"))
+                    del stack[depth:]
+            names = " ".join("".join(g) for g in NAMED.findall(m["rest"])).lower() if m["rest"] else ""
+            if names not in kinds:
+                whole = names.split()
+                kinds[names] = any(map(says_aside, whole)), not MAIN_NAMES.isdisjoint(whole)
+            named_aside, named_main = kinds[names]
+            main = tag in ("article", "main") or named_main and tag not in INLINE and tag not in ("html", "body")
+            aside = tag in ASIDE_TAGS or tag == "header" and not any(e.main for e in stack) or tag not in ("html", "body", "main") and named_aside
+            element = Element(tag, names, stack[-1], aside, main)
+            elements.append(element)
+            if tag not in VOID and not (m["rest"].endswith("/") and tag not in INLINE):
+                stack.append(element)
+    if block:
+        blocks.append(block)
+    show_article(elements)
+    return elements, blocks
+
+
+def show_article(elements: list[Element]) -> None:
+    """Set ``hidden`` and ``outer``. An article is never hidden with its surroundings unless the page shows another one."""
+
+    def settle() -> None:
+        for e in elements[1:]:
+            e.hidden = e.aside or e.parent.hidden
+            e.outer = None if e.hidden else e.parent.outer or (e if e.main else None)
+
+    settle()
+    mains = [e for e in elements if e.main]
+    covered = [e for e in mains if e.hidden]
+    shown = [e for e in mains if not e.hidden]
+    if covered and (not shown or len(covered) == 1 and all(e.tag != "article" for e in shown)):
+        for e in covered:
+            while e is not None:
+                e.aside, e = False, e.parent
+        settle()
+
+
+def visible_lines(blocks: list[list[tuple[str, Element]]]) -> Iterator[tuple[str, Element | None]]:
+    """Each visible block of text, white space collapsed, with the main element around it."""
+    for block in blocks:
+        if pieces := [p for p in block if not p[1].hidden]:
+            if line := " ".join("".join([text for text, _ in pieces]).split()):
+                yield line, pieces[0][1].outer
+
+
+def main_lines(page: str) -> list[str]:
+    """The blocks of article text of a page, in page order."""
+    _, blocks = parse(page)
+    lines = [(line, outer) for line, outer in visible_lines(blocks)]
+    inside = [(line, outer) for line, outer in lines if outer is not None]
+    if inside:
+        lines = inside
+    return [text for line, _ in lines if (text := " ".join(html.unescape(line).split()))]
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "main_text") -> DataFrame:
@@ -204,14 +139,13 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     Character references are decoded, white space inside a block becomes one space, blocks are
     joined by a line feed in page order. Null and empty pages, and pages without text, give an
-    empty text. Pages without a host form one group. Repeated pages stay. An existing column
+    empty text. Repeated pages stay. An existing column
     ``text_col`` is replaced.
     """
-    keyed = pages.select(F.struct(*[quoted(c) for c in pages.columns if c != text_col]).alias("page"), host_of(quoted(url_col)).alias("host"), F.coalesce(quoted(html_col), F.lit("")).alias("html"))
-    slots = host_slots(keyed)
+    keyed = pages.select(F.struct(*[quoted(c) for c in pages.columns if c != text_col]).alias("page"), F.coalesce(quoted(html_col), F.lit("")).alias("html"))
 
     @F.arrow_udf("string")
-    def text_of(html_pages: pa.Array, slot: pa.Array) -> pa.Array:
-        return pa.array(["\n".join(main_blocks(h, s)) for h, s in zip(html_pages.to_pylist(), slot.to_pylist())], pa.string())
+    def text_of(html_pages: pa.Array) -> pa.Array:
+        return pa.array(["\n".join(main_lines(h)) for h in html_pages.to_pylist()], pa.string())
 
-    return keyed.join(slots, "host", "left").select("page.*", text_of("html", "slot").alias(text_col))
+    return keyed.select("page.*", text_of("html").alias(text_col))

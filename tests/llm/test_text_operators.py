@@ -171,6 +171,23 @@ def test_main_text_of_odd_pages(spark):
     assert [found[i] for i in (6, 7, 8, 9, 10)] == ["Main", "Bare text", "", "", "a < b < c"]
 
 
+def main_texts(spark, bodies, host="h.example"):
+    rows = [(i, f"http://{host}/{i}", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), text_col="text").collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_names_around_an_article_do_not_hide_it(spark):
+    bodies = [
+        "<article class='post comments-open'>One</article><div class='site-footer'>No</div>",
+        "<div class='content has-sidebar'><article>Two</article></div><div class=sidebar>No</div>",
+        "<div class=banner><article>Three</article></div>",
+        "<article>Four</article><section class=comments><article class=comment>No</article></section>",
+        "<div class='no-sidebar'><p>Five</p></div><div class='x comments'>No</div>",
+    ]
+    assert main_texts(spark, bodies) == ["One", "Two", "Three", "Four", "Five"]
+
+
 def test_audit_finds_exactly_the_damage(spark, tmp_path):
     rows = [(i, f"http://h.example/{i}", "x" * (i * 37 % 5000)) for i in range(300)] + [(None, None, None), (5, "http://h.example/5", "again")]
     first, second = f"file://{tmp_path}/a", f"file://{tmp_path}/b"
