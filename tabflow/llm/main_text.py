@@ -125,11 +125,15 @@ def visible_lines(blocks: list[list[tuple[str, Element]]]) -> Iterator[tuple[str
 
 
 def main_lines(page: str) -> list[str]:
-    """The blocks of article text of a page, in page order."""
+    """The blocks of article text of a page, in page order.
+
+    Several articles side by side are the main text if they hold most of the text; else they are teasers.
+    """
     _, blocks = parse(page)
     lines = [(line, outer) for line, outer in visible_lines(blocks)]
     inside = [(line, outer) for line, outer in lines if outer is not None]
-    if inside:
+    size = lambda found: sum(len(line) for line, _ in found)
+    if inside and (len({id(outer) for _, outer in inside}) == 1 or 2 * size(inside) > size(lines)):
         lines = inside
     return [text for line, _ in lines if (text := " ".join(html.unescape(line).split()))]
 

@@ -188,6 +188,16 @@ def test_names_around_an_article_do_not_hide_it(spark):
     assert main_texts(spark, bodies) == ["One", "Two", "Three", "Four", "Five"]
 
 
+def test_all_slots_of_an_article_are_kept(spark):
+    body = "<div id=c><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=story>{1}</div></div>"
+    stories = [words(i, 40) for i in range(4)]
+    assert main_texts(spark, [body.format(i, s) for i, s in enumerate(stories)]) == [f"Title {i}\nLead {i}\n{s}" for i, s in enumerate(stories)]
+    one = f"<h1>Title</h1><p>Before</p><blockquote>{stories[0]}</blockquote><p>After</p>"
+    assert main_texts(spark, [one]) == [f"Title\nBefore\n{stories[0]}\nAfter"]
+    teasers = f"<div>{stories[0]}</div><div><article>More 1</article><article>More 2</article></div>"
+    assert main_texts(spark, [teasers])[0].startswith(stories[0])
+
+
 def test_audit_finds_exactly_the_damage(spark, tmp_path):
     rows = [(i, f"http://h.example/{i}", "x" * (i * 37 % 5000)) for i in range(300)] + [(None, None, None), (5, "http://h.example/5", "again")]
     first, second = f"file://{tmp_path}/a", f"file://{tmp_path}/b"
