@@ -198,6 +198,16 @@ def test_all_slots_of_an_article_are_kept(spark):
     assert main_texts(spark, [teasers])[0].startswith(stories[0])
 
 
+def test_texts_of_a_template_are_dropped(spark):
+    stories = [words(i, 40) for i in range(12)]
+    notice = "<div>Our letter comes <b>every</b> week</div>"
+    inside = [f"<article class='post-{i}'><p>{s}</p>{notice}</article>" for i, s in enumerate(stories[:6])]
+    bare = [f"<div><p>{s}</p></div><table><tr><td>Buy now</table>{notice}" for s in stories[6:]]
+    odd = ["<div>Page not found</div>"]
+    assert main_texts(spark, inside + bare + odd) == stories + ["Page not found"]
+    assert main_texts(spark, [f"<article><h1>{i}</h1><p>{stories[0]}</p></article>" for i in range(6)]) == [f"{i}\n{stories[0]}" for i in range(6)]
+
+
 def test_audit_finds_exactly_the_damage(spark, tmp_path):
     rows = [(i, f"http://h.example/{i}", "x" * (i * 37 % 5000)) for i in range(300)] + [(None, None, None), (5, "http://h.example/5", "again")]
     first, second = f"file://{tmp_path}/a", f"file://{tmp_path}/b"
