@@ -1,11 +1,13 @@
 """License notices in documents by an exact set-similarity join.
 
-Every line of a document is a text block. A block meets a notice when it holds at least the
+Every line of a document is a text block, and so are the words around every line break, since
+notices are often wrapped. A block meets a notice when it holds at least the
 part ``threshold`` of the notice's distinct words. Words are ordered by how many blocks of the
 whole corpus have them, rare first. A block that shares enough words with a notice has one of
 the notice's first n - o + 1 words in that order (o: words needed), so only these prefixes are
 joined. Length and position filters then drop blocks that can't reach o any more, and what is
-left is counted in full. Everything is DataFrame functions.
+left is counted in full. Around a line break, the words must also stand as close together as in
+the notice. Everything is DataFrame functions.
 
 Fixed phrases are labelled beside that, wherever their words stand consecutively.
 """
@@ -40,6 +42,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # ASCII characters other than letters and digits end a word.
 GAP = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+BREAK = "\uE000"  # stands for a line break among words
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -74,6 +77,25 @@ def _all(conditions: Sequence[Column]) -> Column:
     return out
 
 
+def words_at_breaks(text: Column, reach: int) -> Column:
+    """For each line break, the ``reach`` words before it and as many after it, over any number of lines.
+
+    Breaks with no word between them count as one.
+    """
+    marked = F.regexp_replace(text, GAP[:-1] + "*\n" + GAP[:-1] + "*", f" {BREAK} ")
+
+    def around(words: Column) -> Column:
+        breaks = F.filter(F.transform(words, lambda w, i: F.when(w == BREAK, i)), lambda i: i.isNotNull())
+        # Every second word may be a break, so twice the reach is cut out.
+        first = lambda i: F.greatest(i - 2 * reach, F.lit(0))
+        return F.transform(breaks, lambda i: F.struct(
+            F.filter(F.slice(words, first(i) + 1, i - first(i)), lambda w: w != BREAK).alias("before"),
+            F.filter(F.slice(words, i + 2, F.lit(2 * reach)), lambda w: w != BREAK).alias("after"),
+        ))
+
+    return F.flatten(F.transform(F.array(words_of(marked)), around))
+
+
 def notice_blocks(
     docs: DataFrame,
     notices: Sequence[tuple[str, str]] = NOTICES,
@@ -81,18 +103,23 @@ def notice_blocks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``(row_hash, block, notice, label, shared, containment)`` for every line that meets a notice.
+    """``(row_hash, block, notice, label, shared, containment)`` for every block that meets a notice.
 
     ``row_hash`` is the XXH64 of the document's id and text, ``block`` the line's number from
-    0, ``notice`` the notice's number, ``shared`` the words they share. Null and empty texts meet none; lines of repeated
+    0, or -1 - k for the words around the k-th line break, ``notice`` the notice's number, ``shared`` the words they share. Null and empty texts meet none; blocks of repeated
     documents are given once per document.
     """
     spark = docs.sparkSession
     wording = spark.range(1).select(F.array(*[F.array_distinct(words_of(F.lit(t))) for _, t in notices]).alias("w")).first()["w"]
     vocabulary = sorted({w for words in wording for w in words})
-    lines = docs.select(F.xxhash64(quoted(id_col), quoted(text_col)).alias("row_hash"), F.posexplode(F.split(quoted(text_col), "\n")).alias("block", "line"))
+    lengths = [r for r in spark.range(1).select(F.array(*[F.size(words_of(F.lit(t))) for _, t in notices]).alias("n")).first()["n"]]
+    row_hash = F.xxhash64(quoted(id_col), quoted(text_col)).alias("row_hash")
+    lines = docs.select(row_hash, F.posexplode(F.split(quoted(text_col), "\n")).alias("block", "line"))
+    breaks = docs.where(F.contains(quoted(text_col), F.lit("\n"))).select(row_hash, F.posexplode(words_at_breaks(quoted(text_col), math.ceil(max(lengths) / threshold))).alias("k", "sides"))
     known = F.array(*[F.lit(w) for w in vocabulary])
-    blocks = lines.select("row_hash", "block", F.array_intersect(words_of(F.col("line")), known).alias("words"))
+    no_sides = F.lit(None).cast("struct<before:array<string>,after:array<string>>")
+    blocks = lines.select("row_hash", "block", F.array_intersect(words_of(F.col("line")), known).alias("words"), no_sides.alias("sides"))
+    wrapped = breaks.select("row_hash", (-1 - F.col("k")).alias("block"), F.array_intersect(F.concat("sides.before", "sides.after"), known).alias("words"), "sides")
     # One count per vocabulary word: as many rows as the notices have words.
     seen = {r["word"]: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (seen.get(w, 0), w)))}
@@ -107,15 +134,29 @@ def notice_blocks(
     table = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(names, p)]) for p in prefixes])))
     ranks = F.create_map(*[F.lit(x) for w in vocabulary for x in (w, rank[w])])
     least = min(p[5] for p in prefixes)
-    ordered = blocks.where(F.size("words") >= least).select("row_hash", "block", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
-    starts = ordered.select("row_hash", "block", "ranks", F.posexplode("ranks").alias("place", "rank"))
+    ordered = blocks.unionByName(wrapped).where((F.size("words") >= least) & F.arrays_overlap("words", F.array(*[F.lit(w) for w in vocabulary if rank[w] in {p[0] for p in prefixes}])))
+    ordered = ordered.select("row_hash", "block", "sides", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
+    starts = ordered.select("row_hash", "block", "sides", "ranks", F.posexplode("ranks").alias("place", "rank"))
     size = F.size("ranks")
     met = starts.join(F.broadcast(table), "rank").where(  # as many rows as the notices' prefixes have words
         (size >= F.col("need")) & (1 + F.least(F.col("n") - F.col("at"), size - F.col("place")) - 1 >= F.col("need"))
     )
     own = F.element_at(F.array(*[F.array(*[F.lit(r) for r in x]) for x in ranked]), F.col("notice") + 1)
-    shared = met.select("row_hash", "block", "notice", "label", "n", "need", F.size(F.array_intersect("ranks", own)).alias("shared"))
-    return shared.where("shared >= need").groupBy("row_hash", "block", "notice", "label", "shared").agg(F.max(F.col("shared") / F.col("n")).alias("containment"))
+    shared = met.select("row_hash", "block", "sides", "notice", "label", "n", "need", F.size(F.array_intersect("ranks", own)).alias("shared"))
+    shared = shared.where("shared >= need")
+    of_notice = lambda values: F.element_at(F.array(*values), F.col("notice") + 1)
+    wording_of = of_notice([F.array(*[F.lit(w) for w in words]) for words in wording])
+    length = of_notice([F.lit(math.ceil(n / threshold)) for n in lengths])
+    # What stands whole on one side is met in its own lines. A word on the other side doesn't make "CC BY 4.0" another notice.
+    smaller = of_notice([F.array(*[F.array(*[F.lit(w) for w in other]) for other in wording if set(other) <= set(words)]).cast("array<array<string>>") for words in wording])
+    whole = F.exists(smaller, lambda w: (F.size(F.array_except(w, F.col("sides.before"))) == 0) | (F.size(F.array_except(w, F.col("sides.after"))) == 0))
+    near = F.exists(
+        F.transform(F.array(F.concat("sides.before", "sides.after")), lambda words: F.exists(
+            F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))), lambda i: F.size(F.array_intersect(F.slice(words, i, length), wording_of)) >= F.col("need")
+        )), lambda found: found
+    )
+    shared = shared.where(F.col("sides").isNull() | near & ~whole)
+    return shared.groupBy("row_hash", "block", "notice", "label", "shared").agg(F.max(F.col("shared") / F.col("n")).alias("containment"))
 
 
 def scan_licenses(

@@ -162,6 +162,18 @@ def test_license_places_and_notices(docs, spark):
     assert [found[d]["notice_labels"] for d in (50, 51, 52, 53)] == [["mit"], [], ["cc-by-nc"], []]
 
 
+def test_wrapped_notices_are_found(spark):
+    import textwrap
+
+    notices = [(label, textwrap.fill(text, width, initial_indent=" * ", subsequent_indent=" * ", break_long_words=False)) for label, text in licenses.NOTICES for width in (12, 30, 72)]
+    rows = [(i, f"{words(i, 50)}\n\n{text}\n{words(i + 1, 50)}") for i, (_, text) in enumerate(notices)]
+    far = words(1, 40).join(["Released under", "\nthe", "\nMIT", "\nlicense"])
+    rows += [(100, "Licensed under CC BY 4.0.\nSa maison"), (101, far)]
+    found = {r["doc_id"]: r["notice_labels"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), phrases={"no such phrase": "none"}).collect()}
+    assert [found[i] for i in range(len(notices))] == [[label] for label, _ in notices]
+    assert found[100] == ["cc-by"] and found[101] == []
+
+
 def test_main_text_of_odd_pages(spark):
     page = lambda body: f"<html><head><title>t</title><script>'</p>'</script></head><body><nav><a>Menu</a></nav>{body}<footer>&copy;</footer></body></html>"
     rows = [(i, f"http://h.example/{i}", page(f"<div class='ad x'>Buy</div><article><h1>T {i}</h1><p><b>One &amp; two<br><p>three\n  four</p><section class=comments>No</section></article>")) for i in range(5)]
