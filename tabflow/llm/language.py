@@ -194,6 +194,12 @@ def predict(docs: DataFrame, model: Model | None, text_col: str = "text") -> Dat
 
 
 def drop_unidentified(docs: DataFrame, model: Model | None, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """``docs`` without texts that have no letter or no language of score ``least`` or more; columns unchanged."""
+    """``docs`` without texts that have no letter or no language of score ``least`` or more; columns unchanged.
+
+    With no model, since no document had a label to learn from, every text with a letter stays.
+    """
+    if model is None:
+        has_letter = F.arrow_udf(lambda texts: pa.array([bool(letter_bytes(t)) for t in texts.to_pylist()], pa.bool_()), "boolean")
+        return docs.where(has_letter(quoted(text_col).cast("string")))
     known = predict(docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("doc"), quoted(text_col).alias("text")), model)
     return known.where((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") >= least)).select("doc.*")

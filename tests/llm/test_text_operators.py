@@ -142,6 +142,13 @@ def test_languages_of_texts_not_seen(spark):
     assert language.train(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "some words", None), (2, "1 2 3", None), (3, None, None), (4, "é", None), (5, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.drop_unidentified(table, language.train(table))
+    assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
 def test_costs_are_probabilities():
     lines = [b"abracadabra", b"banana"]
     counts = {str(k): np.unique(language.byte_strings(x, 3), return_counts=True) for k, x in enumerate(lines)}
