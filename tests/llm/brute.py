@@ -86,3 +86,30 @@ def top_k(rows, queries, k):
         scores = sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q and len(w) == len(v))
         out += [(q, r + 1, i, -s) for r, (s, i) in enumerate(scores[:k])]
     return sorted(out)
+
+
+def trie(conversations):
+    """conversations: {id: [(role, text)]}; (conv_id, depth, parent_conv_id, members, children, leaves, saved, ends) per node."""
+    members, ends = defaultdict(list), defaultdict(list)
+    for c, turns in conversations.items():
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(c)
+        ends[tuple(turns)].append(c)
+    children = Counter(p[:-1] for p in members if p)
+    leaves, saved = Counter(), Counter()
+    for p, m in members.items():
+        for d in range(len(p) + 1):
+            leaves[p[:d]] += p not in children
+            saved[p[:d]] += (len(m) - 1) * len(p[-1][1].encode()) if p else 0
+    return [(min(m), len(p), min(members[p[:-1]]) if p else None, len(m), children[p], leaves[p], saved[p], sorted(ends[p])) for p, m in members.items()]
+
+
+def hard_negatives(rows, is_anchor, positives=5, negatives=5):
+    """rows: (id, label, ints)."""
+    out = []
+    for a, label, v in filter(is_anchor, rows):
+        scores = sorted((-sum(x * y for x, y in zip(v, w)), i, other) for i, other, w in rows if i != a and len(w) == len(v))
+        for p, positive, _ in [s for s in scores if s[2] == label][:positives]:
+            window = [s for s in scores if s[2] != label and 80 * -p <= 100 * -s[0] <= 100 * -p]
+            out += [(a, positive, r + 1, i, -p, -s) for r, (s, i, _) in enumerate(window[:negatives])]
+    return sorted(out)
