@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, language, licenses, main_text, mixing, repeats, simhash, token_files, top_k
+from tabflow.llm import decontaminate, language, licenses, main_text, minhash, mixing, repeats, simhash, token_files, top_k
 from tabflow.sources.tables import read_table
 
 END_ID = 2
@@ -103,3 +103,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, over all other vectors."""
     vectors = top_k.whole_vectors(read_table(spark, root, "embeddings"))
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of documents by shared 4-word shingles; one document of each group is kept."""
+    found = minhash.near_duplicates(read_table(spark, root, "documents"), shingle=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -113,3 +113,26 @@ def hard_negatives(rows, is_anchor, positives=5, negatives=5):
             window = [s for s in scores if s[2] != label and 80 * -p <= 100 * -s[0] <= 100 * -p]
             out += [(a, positive, r + 1, i, -p, -s) for r, (s, i, _) in enumerate(window[:negatives])]
     return sorted(out)
+
+
+def shingle_groups(docs, n=4, percent=80):
+    """(id, set size, smallest id reachable) per (id, text)."""
+    sets = []
+    for _, text in docs:
+        w = re.findall(SPACE, lower_ascii(text))
+        sets.append({tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set())
+    root = list(range(len(docs)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                root[find(i)] = find(j)
+    ids = defaultdict(list)
+    for i, (d, _) in enumerate(docs):
+        ids[find(i)].append(d)
+    return [(d, len(s), min((x for x in ids[find(i)] if x is not None), default=None)) for i, ((d, _), s) in enumerate(zip(docs, sets))]
