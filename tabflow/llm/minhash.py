@@ -6,18 +6,21 @@ hashes of its set; a set of up to k is kept whole.
 * Candidates come from inverted lists of sketch values. Two similar documents share at least c
   sketch values, so they still meet when each leaves out its c - 1 most common ones. This keeps
   phrases that many documents share out of the lists.
-* A pair's similarity is estimated on the union of its sketches; for whole sets this is exact.
-* Pairs that may reach the threshold are settled on their full sets.
-
-Groups of copies don't turn into all their pairs. Equal sets are one node. In each list the
-members are first compared with one leader; only members that are still in different groups
-are compared with each other, in blocks of bounded size.
+* Lists of near copies have mostly the same members. Each list is led by the member with the
+  most common values, and lists with the same leader are put together as one pool.
+* Within a pool, the overlap of two sketches estimates how similar their sets are. Documents
+  without a partner near the threshold drop out.
+* The others are settled on their full sets. These are taken from the texts again, for such
+  documents alone: they are larger than the texts.
+
+Equal sets are one node. Large pools are compared in pairs of blocks by separate tasks, as
+matrix products. A task gives no pairs, only one link per member that it could connect.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +32,10 @@ from tabflow.functions.columns import quoted
 from tabflow.llm.components import connected_components
 from tabflow.session import checkpoint
 
-K = 128
-BLOCK = 1024
-ROUNDS = 2
+K = 64
+BLOCK = 512
+COLUMNS = 8192
 DEVIATIONS = 6  # a similar pair misses a bound on its sketch with a chance of about one in a billion
-CHUNK = 4096
-LAST = np.uint64(2**64 - 1)
 
 
 def shingle_set(text: str | None, shingle: int = 4) -> np.ndarray:
@@ -64,33 +65,41 @@ def _set_column(text, shingle: int):
     return of(text)
 
 
-def _matrix(sketches: pa.Array) -> np.ndarray:
-    """Sketches as rows of K hashes, filled up with LAST."""
-    out = np.full((len(sketches), K), LAST)
-    for i, s in enumerate(sketches.to_pylist()):
-        out[i, : len(s) // 8] = np.frombuffer(s, np.uint64)
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of values that each two of some sets share."""
+    n = len(sets)
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    shared = np.bincount(column, minlength=len(values)) > 1
+    kept = shared[column]
+    row, column = row[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((n, n), np.float64)
+    total = int(shared.sum())
+    for lo in range(0, total, COLUMNS):
+        at = slice(*np.searchsorted(column, [lo, lo + COLUMNS]))
+        has = np.zeros((n, min(COLUMNS, total - lo)), np.float32)
+        has[row[at], column[at] - lo] = 1
+        out += has @ has.T
+    np.fill_diagonal(out, [len(s) for s in sets])
     return out
 
 
-def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs of sketches may reach the threshold, and for which of them that is certain.
+def may_be_similar(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs may reach the threshold, as estimated on the unions of their sketches.
 
-    Up to the smaller of the two sketches' last values, both sketches are complete, so their
-    union there is a random sample of the union of the sets.
+    Up to the smaller of their last values both sketches are complete, so their union there is a
+    random sample of the union of the sets. For two whole sets the answer is exact.
     """
-    whole = (size_a <= K) & (size_b <= K)
-    may = np.zeros(len(a), bool)
-    for lo in range(0, len(a), CHUNK):
-        at = slice(lo, lo + CHUNK)
-        ends = np.minimum(*(np.where(s[at] > K, x[at, -1], LAST - np.uint64(1)) for x, s in ((a, size_a), (b, size_b))))
-        both = np.sort(np.concatenate([a[at], b[at]], axis=1), axis=1)
-        inside = both <= ends[:, None]
-        shared = (inside[:, 1:] & (both[:, 1:] == both[:, :-1])).sum(axis=1)
-        union = np.maximum(inside.sum(axis=1) - shared, 1)
-        p = percent / 100
-        slack = np.where(whole[at], 0, DEVIATIONS * np.sqrt(p * (1 - p) * union))
-        may[at] = 100 * shared >= percent * union - 100 * slack
-    return may, whole
+    ends = np.array([s[-1] if size > K else 2**64 - 1 for s, size in zip(sketches, sizes)], np.uint64)
+    reach = np.array([np.searchsorted(s, ends, side="right") for s in sketches])  # values up to the other's end
+    shared = overlaps(sketches)
+    union = reach + reach.T - shared
+    whole = (sizes[:, None] <= K) & (sizes <= K)
+    p = percent / 100
+    slack = np.where(whole, 0, DEVIATIONS * np.sqrt(p * (1 - p) * union))
+    return 100 * shared >= percent * union - 100 * slack
 
 
 def _least_shared(size, percent: int):
@@ -109,127 +118,93 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """``(value, node, size, n)``: sketch values under which similar documents meet; ``n`` sketches hold the value."""
-    postings = sketches.select("node", "size", "sketch").mapInArrow(_postings, "value long, node long, size long")
+    """``(value, node, weight)``: similar documents meet under a value; weight is how common the node's values are."""
+    postings = sketches.select("node", "size", "values").mapInArrow(_postings, "value long, node long, size long")
     common = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    most_common_first = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("value"))
-    ranked = postings.join(common, "value").withColumn("rank", F.row_number().over(most_common_first))
-    return ranked.where(F.col("rank") >= _least_shared(F.col("size"), percent)).drop("rank")
+    own = Window.partitionBy("node")
+    rank = F.row_number().over(own.orderBy(F.desc("n"), F.desc("value")))
+    ranked = postings.join(common, "value").select("value", "node", "size", F.sum("n").over(own).alias("weight"), rank.alias("rank"))
+    return ranked.where(F.col("rank") >= _least_shared(F.col("size"), percent)).select("value", "node", "weight")
 
 
-def _sift(percent: int):
-    """Pairs ``(a, b, settled)`` that may be similar, from rows ``(a, b, sketches and sizes)``."""
+def pools(lists: DataFrame) -> DataFrame:
+    """``(pool, node)``: the members of all lists with the same leader; each two members of a list are in one pool."""
+    leaders = lists.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return lists.join(leaders, "value").select(F.col("leader.node").alias("pool"), "node").distinct()
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, sketch_a, sketch_b, size_a, size_b = batch.columns
-            may, whole = estimate(_matrix(sketch_a), _matrix(sketch_b), size_a.to_numpy(), size_b.to_numpy(), percent)
-            yield pa.RecordBatch.from_arrays([a.filter(pa.array(may)), b.filter(pa.array(may)), pa.array(whole[may])], ["a", "b", "settled"])
 
-    return work
+def _in_cells(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(pool, cell, node, size, values)`` in order; each two blocks of a pool are together in one cell."""
+    counts = checkpoint(members.groupBy("pool").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1"), "pool-sizes")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    dealt = members.join(counts, "pool").select("pool", F.explode(cells).alias("cell"), "node").join(sets, "node")
+    return dealt.repartition("pool", "cell").sortWithinPartitions("pool", "cell").select("pool", "cell", "node", "size", "values")
 
 
-def _compare(percent: int):
-    """The same within runs of rows ``(value, cell, root, node, size, sketch)``, for members of different groups."""
-
-    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
-        value, cell, root, node, size, sketch = rows
-        new = np.concatenate([[True], (np.diff(value) != 0) | (np.diff(cell) != 0)])
-        run = np.cumsum(new)
-        after = np.searchsorted(run, run, side="right") - np.arange(len(run)) - 1
-        found, lag, at = [], 1, np.flatnonzero(after > 0)
-        while len(at):
-            a, b = at, at + lag
-            close = (root[a] != root[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
-            a, b = a[close], b[close]
-            for lo in range(0, len(a), CHUNK):
-                x, y = a[lo : lo + CHUNK], b[lo : lo + CHUNK]
-                may, whole = estimate(sketch[x], sketch[y], size[x], size[y], percent)
-                found.append((node[x][may], node[y][may], whole[may]))
-            lag += 1
-            at = at[after[at] >= lag]
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0, bool)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "settled"])
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None  # the last run of a batch may go on in the next
-        for batch in batches:
-            rows = [c.to_numpy() for c in batch.columns[:5]] + [_matrix(batch.column(5))]
-            rows = rows if kept is None else [np.concatenate(x) for x in zip(kept, rows)]
-            if not len(rows[0]):
-                continue
-            new = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)) + 1
-            cut = new[-1] if len(new) else 0
-            kept = [x[cut:] for x in rows]
-            if cut:
-                yield pairs([x[:cut] for x in rows])
-        if kept is not None:
-            yield pairs(kept)
+def _by_cell(work: Callable, schema: str):
+    """Apply ``work(pool, nodes, sizes, sets) -> columns`` to every cell of sorted rows."""
+    names = [f.split()[0] for f in schema.split(", ")]
 
-    return work
+    def give(found: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
-
-def _verify(percent: int):
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, rows = None, []
+        cell = lambda: work(at[0], *(np.array(c, np.int64) for c in list(zip(*rows))[:2]), [np.frombuffer(r[2], np.uint64) for r in rows])
         for batch in batches:
-            ok = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            keep = pa.array(ok, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
+            found = []
+            for pool, number, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (pool, number) != at:
+                    if rows:
+                        found.append(cell())
+                    at, rows = (pool, number), []
+                rows.append(row)
+            if found:
+                yield give(found)
+        if rows:
+            yield give([cell()])
+
+    return run
+
+
+def _candidates(percent: int):
+    def work(pool: int, nodes: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        partners = may_be_similar(sketches, sizes, percent).sum(axis=1) - 1  # each is its own partner
+        kept = nodes[partners > 0]
+        return np.full(len(kept), pool), kept
 
     return work
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the threshold."""
-    pairs = checkpoint(pairs.distinct(), "candidates")
-    side = lambda key, name: sets.select(F.col("node").alias(key), F.col("hashes").alias(name))
-    open_pairs = pairs.where("NOT settled").drop("settled").join(side("a", "x"), "a").join(side("b", "y"), "b")
-    return pairs.where("settled").select("a", "b").unionByName(open_pairs.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long"))
-
+def _similar(percent: int):
+    def work(pool: int, nodes: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        shared = overlaps(sets)
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        group = np.arange(len(nodes))
+        while True:  # the smallest member that each one reaches
+            least = np.where(linked, group, len(nodes)).min(axis=1)
+            least = np.minimum(group, least[least])
+            if (least == group).all():
+                break
+            group = least
+        tied = group != np.arange(len(nodes))
+        return nodes[tied], nodes[group[tied]]
 
-def _leaders(lists: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of each list's members with a leader of another group; long lists have one leader per block."""
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
-    blocks = lists.select("value", block.alias("block"), "node", "root")
-    first = F.min(F.struct("root", "node")).alias("first")
-    heads = blocks.groupBy("value", "block").agg(first)
-    members = blocks.join(heads, ["value", "block"])
-    heads = heads.select("value", "first.node", "first.root")
-    tops = heads.join(heads.groupBy("value").agg(first), "value")
-    both = members.select("first", "node", "root").unionByName(tops.select("first", "node", "root"))
-    return both.where("root <> first.root").select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    return work
 
 
-def similar_links(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct ``sets(node, size, hashes)`` whose overlap is ``percent`` of their union.
+def similar_links(sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int = 80) -> DataFrame:
+    """Links ``(a, b)`` that connect all distinct sets whose overlap is ``percent`` of their union.
 
-    Each such pair is connected, directly or through other such pairs.
+    ``sketches`` has ``(node, size, values)`` of each set; ``full_sets`` gives the same of whole
+    sets for a table of nodes. Linked sets are similar, or connected through others that are.
     """
-    sketches = checkpoint(sets.select("node", "size", F.substring("hashes", 1, 8 * K).alias("sketch")), "sketches")
-    lists = checkpoint(inverted_lists(sketches, percent), "inverted-lists")
-    side = lambda key: sketches.select(F.col("node").alias(key), F.col("sketch").alias(f"sketch_{key}"), F.col("size").alias(f"size_{key}"))
-    grouped, links = lists.withColumn("root", F.col("node")), None
-    for _ in range(ROUNDS):
-        told = _leaders(grouped).join(side("a"), "a").join(side("b"), "b")
-        told = told.select("a", "b", "sketch_a", "sketch_b", "size_a", "size_b").mapInArrow(_sift(percent), "a long, b long, settled boolean")
-        found = checkpoint(_links(told, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links)
-        grouped = checkpoint(lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped-lists")
-
-    # What is left: members of one list that are in different groups.
-    mixed = grouped.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low <> high")
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    dealt = grouped.join(mixed, "value").select("value", F.explode(cells).alias("cell"), "root", "node")
-    dealt = dealt.join(sketches, "node").repartition("value", "cell").sortWithinPartitions("value", "cell")
-    rest = dealt.select("value", "cell", "root", "node", "size", "sketch").mapInArrow(_compare(percent), "a long, b long, settled boolean")
-    return links.unionByName(_links(rest, sets, percent))
+    members = checkpoint(pools(checkpoint(inverted_lists(sketches, percent), "inverted-lists")), "pools")
+    near = _in_cells(members, sketches).mapInArrow(_by_cell(_candidates(percent), "pool long, node long"), "pool long, node long")
+    near = checkpoint(near.distinct(), "candidates")
+    sets = checkpoint(full_sets(near.select("node").distinct()), "full-sets")
+    return _in_cells(near, sets).mapInArrow(_by_cell(_similar(percent), "a long, b long"), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -241,13 +216,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whatever their length. A null id names a group only if it has no other. Repeated rows stay,
     each with the same result; other columns are ignored, and an empty table gives no rows.
     """
-    hashes = _set_column(quoted(text_col), shingle)
-    own = docs.select(quoted(id_col).cast("long").alias("doc_id"), hashes.alias("hashes")).withColumn("row", F.monotonically_increasing_id())
-    own = checkpoint(own.select("*", F.unhex(F.md5("hashes")).alias("digest"), (F.octet_length("hashes") / 8).cast("long").alias("size")), "shingle-sets")
-    nodes = own.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))
+    texts = docs.select(quoted(id_col).cast("long").alias("doc_id"), quoted(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    own = texts.withColumn("hashes", _set_column(F.col("text"), shingle)).select(
+        "doc_id",
+        "text_hash",
+        F.monotonically_increasing_id().alias("node"),
+        F.unhex(F.md5("hashes")).alias("digest"),
+        (F.octet_length("hashes") / 8).cast("long").alias("size"),
+        F.substring("hashes", 1, 8 * K).alias("values"),
+    )
+    own = checkpoint(own, "document-sketches")
+    nodes = own.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     nodes = checkpoint(nodes, "distinct-sets")
-    sets = own.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi").select("node", "size", "hashes")
-    roots = connected_components(similar_links(sets, percent))
+    one_each = own.join(nodes.select("node"), "node", "left_semi")
+    sketches = checkpoint(one_each.select("node", "size", "values"), "sketches")
+
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        sources = checkpoint(own.select("node", "size", "doc_id", "text_hash").join(wanted, "node"), "wanted-sets").withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+        found = texts.join(sources, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_hash").eqNullSafe(F.col("hash")))
+        return found.select("node", "size", "text").dropDuplicates(["node"]).select("node", "size", _set_column(F.col("text"), shingle).alias("values"))
+
+    roots = connected_components(similar_links(sketches, full_sets, percent))
     rooted = nodes.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     rooted = checkpoint(rooted, "similar-groups")
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("digest", "component_id")

@@ -26,11 +26,10 @@ def edited(r, base, edits):
     return " ".join(out)
 
 
-@pytest.mark.parametrize("block,rounds", [(1024, 2), (4, 0)])
-def test_matches_all_pairs(spark, block, rounds, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK", block)  # small, so that long lists are compared in blocks
-    if not rounds:
-        monkeypatch.setattr(minhash, "ROUNDS", 1)
+@pytest.mark.parametrize("block", [512, 4])
+def test_matches_all_pairs(spark, block, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", block)  # small, so that pools are compared in blocks
+    monkeypatch.setattr(minhash, "COLUMNS", 8 * block)
     r = random.Random(8)
     texts = []
     for length in (3, 12, 60, 130, 400, 3000):
