@@ -13,6 +13,8 @@ hashes of its set; a set of up to k is kept whole.
 * The others are settled on their full sets. These are taken from the texts again, for such
   documents alone: they are larger than the texts.
 
+Tables that grow with the documents are joined by sorting at every size, never broadcast.
+
 Equal sets are one node. Large pools are compared in pairs of blocks by separate tasks, as
 matrix products. A task gives no pairs, only one link per member that it could connect.
 """
@@ -123,7 +125,7 @@ def inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
     common = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("node")
     rank = F.row_number().over(own.orderBy(F.desc("n"), F.desc("value")))
-    ranked = postings.join(common, "value").select("value", "node", "size", F.sum("n").over(own).alias("weight"), rank.alias("rank"))
+    ranked = postings.join(common.hint("merge"), "value").select("value", "node", "size", F.sum("n").over(own).alias("weight"), rank.alias("rank"))
     return ranked.where(F.col("rank") >= _least_shared(F.col("size"), percent)).select("value", "node", "weight")
 
 
@@ -228,12 +230,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = checkpoint(own, "document-sketches")
     nodes = own.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     nodes = checkpoint(nodes, "distinct-sets")
-    one_each = own.join(nodes.select("node"), "node", "left_semi")
+    one_each = own.join(nodes.select("node").hint("merge"), "node", "left_semi")
     sketches = checkpoint(one_each.select("node", "size", "values"), "sketches")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         sources = checkpoint(own.select("node", "size", "doc_id", "text_hash").join(wanted, "node"), "wanted-sets").withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-        found = texts.join(sources, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_hash").eqNullSafe(F.col("hash")))
+        found = texts.join(sources.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_hash").eqNullSafe(F.col("hash")))
         return found.select("node", "size", "text").dropDuplicates(["node"]).select("node", "size", _set_column(F.col("text"), shingle).alias("values"))
 
     roots = connected_components(similar_links(sketches, full_sets, percent))
