@@ -42,20 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     without configuration. On a cluster the setting is required.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
     if value:
-        spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage visible to every executor"
-        )
-    value = tempfile.mkdtemp(prefix="tabflow-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage visible to every executor")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabflow-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:
@@ -87,7 +81,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job itself has made in this run."""
+def newest_first(spark: SparkSession, path: str) -> list[str]:
+    """The entries of a folder, the last modified one first; none if there is no such folder."""
     fs, jpath = _file_system(spark, path)
-    fs.delete(jpath, True)
+    entries = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return [str(e.getPath()) for e in sorted(entries, key=lambda e: -e.getModificationTime())]

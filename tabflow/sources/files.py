@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.session import path_exists
+from tabflow.session import newest_first, path_exists
 
 # CSV options that keep every value intact on a write / read round trip: RFC 4180 quoting
 # with doubled quotes, no trimming of white space, NULL as an unquoted empty field and the
@@ -114,36 +115,38 @@ def jdbc_query_scan(
     return reader.load()
 
 
-def cache_key(query: str) -> str:
-    return hashlib.sha256(query.encode("utf-8")).hexdigest()[:16]
+def source_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all files under ``paths``.
+
+    It changes when a file is added, replaced or removed. No file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(one)).first()
+    return f"{count}-{total}"
 
 
 def cached_query(
     spark: SparkSession,
     query_text: str,
-    compute,
+    compute: Callable[[], DataFrame],
     cache_root: str,
-    fmt: str = "parquet",
     refresh: bool = False,
+    sources: Sequence[str] = (),
 ) -> DataFrame:
-    """Read-through cache of a query result, keyed by the query text.
+    """Read-through cache of a query result, keyed by the query text and the state of its sources.
 
-    ``compute()`` returns the DataFrame to cache on a miss. A cache entry counts only when
-    its ``_SUCCESS`` marker exists, so a half-written entry is recomputed. The result is
-    always read back from the cache, so later steps do not repeat the query.
+    ``compute()`` returns the DataFrame to cache on a miss. ``sources`` are the paths that it
+    reads: when a file under them changes, the result is computed again. The result is always
+    read back from the cache, so later steps do not repeat the query.
+
+    Each result gets a folder of its own, and the newest complete one counts. So a half-written
+    one is passed over, and two jobs that fill the cache at once do not disturb each other.
     """
-    path = f"{cache_root.rstrip('/')}/{cache_key(query_text)}.{fmt}"
-    if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
-        df = compute()
-        if fmt == "csv":
-            csv_sink(df, path, mode="overwrite")
-        else:
-            df.write.mode("overwrite").format(fmt).save(path)
-        schema = df.schema
-    else:
-        schema = None
-    if fmt == "csv":
-        if schema is None:
-            return csv_scan(spark, path)
-        return csv_scan(spark, path, schema=schema)
-    return spark.read.format(fmt).load(path)
+    text = "\n".join([query_text, *sources, source_fingerprint(spark, sources) if sources else ""])
+    entry = f"{cache_root.rstrip('/')}/{hashlib.sha256(text.encode()).hexdigest()[:16]}.parquet"
+    done = [] if refresh else [p for p in newest_first(spark, entry) if path_exists(spark, f"{p}/_SUCCESS")]
+    path = done[0] if done else f"{entry}/{uuid.uuid4().hex}"
+    if not done:
+        compute().write.parquet(path)
+    return spark.read.parquet(path)

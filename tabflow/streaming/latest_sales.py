@@ -1,108 +1,60 @@
 """Streaming job: keep each parcel's latest 2017 sale rows current as sale records arrive.
 
-Sale records are read as a file stream. Every micro-batch is merged into an output
-table keyed by parcelid with the same rule as the batch acquisition: the rows at the
-parcel's latest sale day survive (ties kept), exact repeats once. A late record with an
-older day changes nothing, a later day replaces the parcel's rows and an equal day joins
-them; nothing is dropped for lateness.
-
-The output table is Parquet in hash buckets of parcelid; it doubles as the per-parcel state.
-
-* ``rows/<name>/bucket=<b>``: the rows of the buckets that one batch touched. A batch never
-  changes files that are already there.
-* ``index``: one file per batch, which names the folder of every bucket. The batch takes effect
-  when its index file appears, at once and for all buckets.
-
-A stop at any moment leaves the table as it was before the batch or as it is after it. The
-merge is idempotent, so a batch replayed after a restart changes nothing. The table
-has one writer at a time. The number of buckets doubles as the table grows.
+Spark keeps one value of state per parcel, its latest sale day so far. A record with an older day
+changes nothing, however late it arrives. One with an equal or a later day is added to the output
+table. The table's current rows are those at each parcel's latest day, exact repeats once, by the
+same rule as in the batch acquisition.
+
+Progress, state and output are Spark's own: the stream's checkpoint holds the first two, and the
+file sink commits each batch once. So a restart goes on where the last run stopped, and a batch
+that is replayed adds nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from tabflow.plans.properties import SALE_COLUMNS, sale_candidates
-from tabflow.session import path_exists, remove_path, shared_dir
+from tabflow.plans.properties import SALE_COLUMNS, SALE_DAY, sale_candidates, sales_in_year
+from tabflow.session import path_exists
 
 SALE_SCHEMA = "parcelid bigint, logerror double, transactiondate string, recorded_at timestamp_ntz"
-INDEX_SCHEMA = "version bigint, bucket int, folder string, n_rows bigint"
-BUCKET = "bucket"
-ROWS_PER_BUCKET = 1_000_000
-
-
-@dataclass
-class SalesTable:
-    """The output table at ``path``. ``written`` lists the row folders that this object made."""
-
-    spark: SparkSession
-    path: str
-    rows_per_bucket: int = ROWS_PER_BUCKET
-    written: list[str] = field(default_factory=list)
-
-    def index(self) -> list:
-        """One row per bucket of the newest version; empty before the first batch."""
-        folder = f"{self.path}/index"
-        if not path_exists(self.spark, folder):
-            return []
-        versions = self.spark.read.schema(INDEX_SCHEMA).parquet(folder)
-        newest = versions.agg(F.max("version")).first()[0]
-        return [] if newest is None else versions.where(F.col("version") == newest).collect()
-
-    def read(self, index: list | None = None) -> DataFrame:
-        """The current rows, or those of the given buckets."""
-        index = self.index() if index is None else index
-        paths = [f"{self.path}/rows/{r['folder']}/{BUCKET}={r['bucket']}" for r in index if r["n_rows"]]
-        if not paths:
-            return self.spark.createDataFrame([], SALE_SCHEMA)
-        return self.spark.read.schema(SALE_SCHEMA).parquet(*paths).select(*SALE_COLUMNS)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert one micro-batch of sale records."""
-        incoming = sale_candidates(batch).persist()
-        try:
-            arrived = incoming.count()
-            if arrived:
-                self._merge(incoming, arrived)
-        finally:
-            incoming.unpersist()
-
-    def _merge(self, incoming: DataFrame, arrived: int) -> None:
-        index = self.index()
-        buckets = before = len(index) or 1
-        while buckets * self.rows_per_bucket < sum(r["n_rows"] for r in index) + arrived:
-            buckets *= 2
-        bucket = F.pmod(F.xxhash64("parcelid"), F.lit(buckets)).cast("int")
-        touched = set(range(buckets))
-        if buckets == before > 1:
-            touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
-        current = self.read([r for r in index if buckets != before or r["bucket"] in touched])
-        merged = sale_candidates(current.unionByName(incoming)).withColumn(BUCKET, bucket)
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/rows/{folder}"
-        self.written.append(folder)
-        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
-        sizes = {r[BUCKET]: r["count"] for r in self.spark.read.parquet(path).groupBy(BUCKET).count().collect()}
-        version = 1 + max((r["version"] for r in index), default=0)
-        kept = [(version, r["bucket"], r["folder"], r["n_rows"]) for r in index if r["bucket"] not in touched]
-        new = [(version, b, folder, sizes.get(b, 0)) for b in sorted(touched)]
-        self._publish(kept + new)
-        self._remove_unused({r["folder"] for r in index} | {folder})
-
-    def _publish(self, rows: list[tuple]) -> None:
-        """Make a version current. It is a single file, so it appears whole or not at all."""
-        self.spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/index")
-
-    def _remove_unused(self, used: set[str]) -> None:
-        """Remove row folders made by this object that neither of the last two versions names."""
-        for folder in [f for f in self.written if f not in used]:
-            remove_path(self.spark, f"{self.path}/rows/{folder}")
-            self.written.remove(folder)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _latest_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's rows at their parcel's latest day there, so that a parcel with very many sales sends few."""
+    for rows in batches:
+        yield rows[rows["day"] == rows.groupby("parcelid")["day"].transform("max")]
+
+
+class LatestDay(StatefulProcessor):
+    """Lets through the rows of a parcel that are not older than any seen before."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", "day string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = latest = self.latest.get()[0] if self.latest.exists() else ""
+        for part in rows:
+            latest = max(latest, part["day"].max())
+            yield part.loc[part["day"] >= latest, SALE_COLUMNS]
+        if latest > before:
+            self.latest.update((latest,))
+
+    def close(self) -> None:
+        pass
+
+
+def latest_sales_changes(transactions: DataFrame) -> DataFrame:
+    """The records of a stream that are at their parcel's latest 2017 sale day when they arrive."""
+    dated = sales_in_year(transactions).withColumnRenamed(SALE_DAY, "day").where("parcelid IS NOT NULL")
+    few = dated.mapInPandas(_latest_in_batches, dated.schema)
+    return few.groupBy("parcelid").transformWithStateInPandas(LatestDay(), SALE_SCHEMA, "Append", "None")
 
 
 def start_latest_sales_stream(
@@ -115,17 +67,23 @@ def start_latest_sales_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files arriving in ``source_path``."""
-    shared_dir(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
-    table = SalesTable(spark, table_path)
-    writer = stream.writeStream.foreachBatch(lambda batch, _epoch: table.merge(batch)).option("checkpointLocation", checkpoint_path)
+    writer = latest_sales_changes(stream).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("path", table_path).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # the one that this kind of state needs; a query keeps what it started with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, store)
 
 
 def read_latest_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current rows of the output table."""
-    return SalesTable(spark, table_path).read()
+    """The current rows of the output table; none before the first batch."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], SALE_SCHEMA)
+    return sale_candidates(spark.read.schema(SALE_SCHEMA).parquet(table_path))
 
 
 def run_latest_sales(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, schema, max_files_per_trigger: int = 1000) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stream of sale records: equal to the batch result, and safe to stop at any moment."""
+"""The stream of sale records: equal to the batch result, whatever arrives again or stops in between."""
 
 import os
 
@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from helpers import duck
 from tabflow.plans.properties import LATEST_SALES_SQL
-from tabflow.streaming.latest_sales import SalesTable, run_latest_sales
+from tabflow.streaming.latest_sales import SALE_SCHEMA, read_latest_sales, run_latest_sales
 
 
 def as_text(df):
     return sorted(map(tuple, df.toPandas().astype(str).values))
 
 
-def in_parts(tx):
-    """The records by the half-years in which they were recorded."""
-    edges = [F.lit(d).cast("timestamp_ntz") for d in ("1900-01-01", "2017-07-01", "2018-01-01", "2100-01-01")]
-    return [tx.where((F.col("recorded_at") >= lo) & (F.col("recorded_at") < hi)) for lo, hi in zip(edges, edges[1:])]
-
-
 @pytest.fixture(scope="module")
 def tx(spark, odd):
     return spark.read.parquet(f"{odd}/parcel_transactions.parquet")
@@ -30,49 +24,32 @@ def want(odd):
     return sorted(map(tuple, duck(odd).execute(LATEST_SALES_SQL).df().astype(str).values))
 
 
-def test_stream_equals_batch_after_restarts(spark, tx, want, tmp_path):
-    landing, table, progress = (f"file:{tmp_path}/{name}" for name in ("landing", "table", "progress"))
-    for part in in_parts(tx):
-        part.write.mode("append").parquet(landing)
-        got = run_latest_sales(spark, landing, table, progress, tx.schema)
+def test_stream_equals_batch_after_restarts_and_replays(spark, tx, want, tmp_path):
+    landing, table, progress = (f"{tmp_path}/{name}" for name in ("landing", "table", "progress"))
+    run = lambda: run_latest_sales(spark, f"file:{landing}", f"file:{table}", f"file:{progress}", tx.schema, max_files_per_trigger=2)
+    edges = [F.lit(d).cast("timestamp_ntz") for d in ("1900-01-01", "2017-07-01", "2018-01-01", "2100-01-01")]
+    parts = [tx.where((F.col("recorded_at") >= lo) & (F.col("recorded_at") < hi)) for lo, hi in zip(edges, edges[1:])]
+    for part in (parts[2], parts[0], parts[1]):  # the newest first, so that the others come late
+        part.repartition(3).write.mode("append").parquet(landing)
+        got = run()
     assert as_text(got) == want
 
-
-def test_replays_late_records_and_growth(spark, tx, want, tmp_path):
-    table = SalesTable(spark, str(tmp_path), rows_per_bucket=300)
-    first, second, third = in_parts(tx)
-    for part in (third, first, second, first):
-        table.merge(part)
-    assert as_text(table.read()) == want
-    index = table.index()
-    assert len(index) * 300 >= len(want) and sorted(r["bucket"] for r in index) == list(range(len(index)))
-    assert sum(r["n_rows"] for r in index) == len(want)
-    # Row folders that no recent version names are gone, those in use are there.
-    assert {r["folder"] for r in index} <= set(os.listdir(tmp_path / "rows")) and len(os.listdir(tmp_path / "rows")) <= 3
-    table.merge(tx.limit(0))
-    assert as_text(table.read()) == want
-
-
-def test_a_stop_before_publication_loses_nothing(spark, tx, want, tmp_path, monkeypatch):
-    first, second, third = in_parts(tx)
-    SalesTable(spark, str(tmp_path)).merge(first)
-    before = as_text(SalesTable(spark, str(tmp_path)).read())
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr(SalesTable, "_publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            SalesTable(spark, str(tmp_path)).merge(second)
-    assert as_text(SalesTable(spark, str(tmp_path)).read()) == before
-    for part in (second, third):
-        SalesTable(spark, str(tmp_path)).merge(part)
-    assert as_text(SalesTable(spark, str(tmp_path)).read()) == want
-
-
-def test_nothing_arrived(spark, tx, tmp_path):
-    table = SalesTable(spark, str(tmp_path))
-    assert table.read().count() == 0
-    table.merge(tx.limit(0))
-    assert table.read().count() == 0 and table.index() == []
+    # A stop after the output was written, but before the batch was marked as done: it runs again.
+    commits = os.path.join(progress, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    written = spark.read.parquet(table).count()
+    assert as_text(run()) == want and spark.read.parquet(table).count() == written
+
+    # Records that are delivered twice change nothing.
+    parts[1].write.mode("append").parquet(landing)
+    assert as_text(run()) == want
+
+
+def test_nothing_arrived(spark, tmp_path):
+    assert read_latest_sales(spark, f"{tmp_path}/none").count() == 0
+    spark.createDataFrame([], SALE_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    paths = [f"file:{tmp_path}/{name}" for name in ("landing", "table", "progress")]
+    assert run_latest_sales(spark, *paths, SALE_SCHEMA).count() == 0
