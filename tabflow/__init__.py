@@ -15,4 +15,4 @@ Sub-packages:
 * ``streaming`` -- the incremental "latest sale per parcel" job
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -197,6 +197,68 @@ def fit_lasso(df: DataFrame, terms: Terms, target: str, alpha: float = 1.0, tol:
     return LinearModel(name, terms, w, float(m.mean_y - m.mean_x @ w), {"n": m.n, "alpha": alpha})
 
 
+def lasso_path(m: Moments, tol: float = 1e-10) -> list[tuple[float, np.ndarray]]:
+    """``(penalty, coefficients)`` wherever a coefficient of the lasso turns from or to zero, then at 0.
+
+    Least-angle regression on the cross products. As the penalty falls, the coefficients in the
+    model move on a line that keeps the features' products with the residuals at the penalty.
+    The next step is where another feature's product reaches it, or a coefficient reaches zero.
+    Penalties are those of ``fit_lasso``. A constant feature stays out, and so does one that
+    others in the model determine.
+    """
+    p = len(m.sxy)
+    if not m.n:
+        return []
+    gram, product = m.sxx / m.n, m.sxy / m.n
+    live = np.diag(m.sxx) > tol * max(1.0, float(np.diag(m.sxx).max(initial=0.0)))
+    w, signs, inside = np.zeros(p), np.zeros(p), np.zeros(p, bool)
+    alpha = top = float(np.abs(product[live]).max(initial=0.0))
+    path = []
+    for _ in range(3**p):
+        if alpha <= tol * top:
+            break
+        left = product - gram @ w
+        new = live & ~inside & (np.abs(left) >= alpha - tol * top)
+        if path and path[-1][2].any():
+            new &= ~path[-1][2]  # a coefficient that has just reached zero leaves
+        for j in np.flatnonzero(new):
+            both = np.flatnonzero(inside | (np.arange(p) == j))
+            if np.linalg.matrix_rank(gram[np.ix_(both, both)], tol=tol * np.diag(gram).max(), hermitian=True) == len(both):
+                inside[j], signs[j] = True, np.sign(left[j])
+            else:
+                live[j] = False
+        path.append((alpha, w.copy(), np.zeros(p, bool)))
+        at = np.flatnonzero(inside)
+        move = np.zeros(p)
+        move[at] = np.linalg.solve(gram[np.ix_(at, at)], signs[at])
+        pull = gram @ move
+        steps = np.full((3, p), np.inf)
+        out = live & ~inside
+        for row, sign in enumerate((1.0, -1.0)):  # the gap to the penalty, and how fast it closes
+            gap, speed = np.maximum(alpha - sign * left, 0.0), 1.0 - sign * pull
+            ok = out & (speed > tol)
+            steps[row, ok] = gap[ok] / speed[ok]
+        back = inside & (w * move < 0)
+        steps[2, back] = -w[back] / move[back]
+        step = min(alpha, float(steps.min()))
+        w = w + step * move
+        gone = steps[2] <= step * (1 + tol)
+        w[gone], inside[gone] = 0.0, False
+        path[-1] = (*path[-1][:2], gone)
+        alpha -= step
+    else:
+        raise RuntimeError("the lasso path has not reached its end")
+    return [(a, v) for a, v, _ in path] + [(0.0, w)]
+
+
+def rmse_of(m: Moments, w: np.ndarray, intercept: float) -> float | None:
+    """Root mean squared error of a linear model over the rows behind ``m``."""
+    if not m.n:
+        return None
+    shift = m.mean_y - m.mean_x @ w - intercept
+    return float(np.sqrt(max((m.syy - 2 * w @ m.sxy + w @ m.sxx @ w) / m.n + shift**2, 0.0)))
+
+
 def triangular_factor(df: DataFrame, terms: Terms, target: str) -> np.ndarray:
     """R of the QR decomposition of [1, terms, target], over the rows that have all of them.
 

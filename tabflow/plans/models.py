@@ -1,6 +1,6 @@
 """Modelling jobs on the prepared property splits: tests, selection, regression, charts.
 
-All of them start from ``prepare_splits`` (cleaned, split and imputed); fitted state
+All of them start from ``stored_splits`` (cleaned, split and imputed); fitted state
 (scaler, coefficients, fences) always comes from train rows only.
 """
 
@@ -17,14 +17,14 @@ from tabflow.operators import chartdata, regression, stats
 from tabflow.operators.cluster import kmeans, nearest
 from tabflow.operators.metrics import residuals
 from tabflow.operators.scale import apply_minmax, fit_minmax
-from tabflow.plans.properties import COUNTY_NAMES, MODEL_FEATURES, SOURCE_NAMES, TARGET, prepare_splits, scale_features, single_family
+from tabflow.plans.properties import COUNTY_NAMES, MODEL_FEATURES, SOURCE_NAMES, TARGET, scale_features, single_family, stored_splits
 from tabflow.sources.tables import read_table
 
 MODEL_ORDER = ["baseline", "ols", "LassoLars", "Polynomial Regression", "GLM"]
 
 
 def _train(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_splits(spark, root).where(F.col("split") == "train")
+    return stored_splits(spark, root).where(F.col("split") == "train")
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def anova_oneway(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scaled_train(spark: SparkSession, root: str) -> DataFrame:
-    return scale_features(prepare_splits(spark, root)).where(F.col("split") == "train")
+    return scale_features(stored_splits(spark, root)).where(F.col("split") == "train")
 
 
 def kbest_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def _prediction(model):
 
 def property_value_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """RMSE and R^2 on train and validate for five models fitted on train."""
-    scaled = scale_features(prepare_splits(spark, root))
+    scaled = scale_features(stored_splits(spark, root))
     models = fit_models(scaled.where(F.col("split") == "train"))
     preds = {name: _prediction(m) for name, m in models.items()}
     long = regression.split_metrics(scaled.where(F.col("split").isin("train", "validate")), TARGET, preds)
@@ -120,7 +120,7 @@ def _polynomial(scaled: DataFrame) -> regression.LinearModel:
 
 def holdout_report(spark: SparkSession, root: str) -> DataFrame:
     """The degree-2 polynomial model scored on train and on the held-out test split."""
-    scaled = scale_features(prepare_splits(spark, root))
+    scaled = scale_features(stored_splits(spark, root))
     model = _polynomial(scaled)
     long = regression.split_metrics(scaled.where(F.col("split").isin("train", "test")), TARGET, {model.name: model.prediction()})
     return regression.metrics_wide(long, ["train", "test"], [model.name])
@@ -128,7 +128,7 @@ def holdout_report(spark: SparkSession, root: str) -> DataFrame:
 
 def polynomial_residuals(spark: SparkSession, root: str) -> DataFrame:
     """Per test row: the polynomial model's residual beside the test-mean baseline's."""
-    scaled = scale_features(prepare_splits(spark, root))
+    scaled = scale_features(stored_splits(spark, root))
     model = _polynomial(scaled)
     test = scaled.where(F.col("split") == "test")
     return residuals(test, "parcelid", F.col(TARGET).cast("double"), model.prediction())
@@ -149,7 +149,7 @@ def _of_splits(scores: dict[tuple[str, str], tuple], name: str, splits: tuple[st
 
 def tweedie_model(spark: SparkSession, root: str) -> DataFrame:
     """Tweedie models with log link for several powers and penalties, scored on train and validate."""
-    scaled = scale_features(prepare_splits(spark, root)).where(F.col("split") != "test")
+    scaled = scale_features(stored_splits(spark, root)).where(F.col("split") != "test")
     fits = regression.fit_log_tweedie(scaled.where(F.col("split") == "train"), regression.linear_terms(MODEL_FEATURES), TARGET, TWEEDIE_GRID)
     scores = _scores(scaled, {str(i): _prediction(m) for i, m in enumerate(fits)})
     rows = [(*pair, *_of_splits(scores, str(i))) for i, pair in enumerate(TWEEDIE_GRID)]
@@ -158,7 +158,7 @@ def tweedie_model(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_value_models(spark: SparkSession, root: str) -> DataFrame:
     """Lasso, polynomial and Tweedie models over a grid of settings; the best on validate is scored on test."""
-    scaled = scale_features(prepare_splits(spark, root))
+    scaled = scale_features(stored_splits(spark, root))
     train = scaled.where(F.col("split") == "train")
     lin, poly = regression.linear_terms(MODEL_FEATURES), regression.polynomial_terms(MODEL_FEATURES, 3)
     sums, factor = regression.moments(train, lin, TARGET), regression.triangular_factor(train, poly, TARGET)
@@ -181,9 +181,26 @@ def tune_value_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, f"model string, alpha double, degree int, power double, {FITTED}, selected boolean, rmse_test double, r2_test double")
 
 
+def lasso_path(spark: SparkSession, root: str) -> DataFrame:
+    """At which penalty each feature enters or leaves the lasso model, with the coefficients and errors there.
+
+    Steps go from the penalty at which the first feature enters down to 0. Between two steps all
+    coefficients are linear in the penalty. One pass over the rows serves the whole path.
+    """
+    scaled = scale_features(stored_splits(spark, root))
+    lin = regression.linear_terms(MODEL_FEATURES)
+    train, validate = (regression.moments(scaled.where(F.col("split") == s), lin, TARGET) for s in ("train", "validate"))
+    rows = []
+    for step, (alpha, w) in enumerate(regression.lasso_path(train)):
+        intercept = float(train.mean_y - train.mean_x @ w)
+        errors = [regression.rmse_of(sums, w, intercept) for sums in (train, validate)]
+        rows += [(step, float(alpha), f, float(c), *errors) for f, c in zip(MODEL_FEATURES, w)]
+    return spark.createDataFrame(rows, "step int, alpha double, feature string, coefficient double, rmse_train double, rmse_validate double")
+
+
 def feature_selection_curve(spark: SparkSession, root: str) -> DataFrame:
     """Train and validate error of least squares on the best k features, by univariate and recursive ranks."""
-    scaled = scale_features(prepare_splits(spark, root)).where(F.col("split") != "test")
+    scaled = scale_features(stored_splits(spark, root)).where(F.col("split") != "test")
     train = scaled.where(F.col("split") == "train")
     lin = regression.linear_terms(MODEL_FEATURES)
     factor = regression.triangular_factor(train, lin, TARGET)

@@ -12,10 +12,12 @@ Tables are read from a data folder laid out as ``<root>/<table>.parquet``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow import __version__
 from tabflow.functions.columns import is_half_unit, map_values, month_of_date, nan_to_null, quoted
 from tabflow.operators.encode import one_hot
 from tabflow.operators.missing import SparseDrop, apply_impute, fit_drop_sparse, fit_impute, n_present
@@ -26,7 +28,7 @@ from tabflow.operators.scale import apply_minmax, fit_minmax
 from tabflow.operators.split import split_report, split_train_validate_test
 from tabflow.session import checkpoint, shared_dir
 from tabflow.sources.files import cached_query
-from tabflow.sources.tables import read_lookups, read_table
+from tabflow.sources.tables import LOOKUPS, read_lookups, read_table, table_path
 
 log = logging.getLogger("tabflow")
 
@@ -214,16 +216,18 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(table, "stage int, name string, rows bigint, removed bigint")
 
 
+def _stored(spark: SparkSession, root: str, name: str, compute: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    """A result over the sale, parcel and lookup tables, kept in the shared work folder until one of them changes."""
+    sources = [table_path(root, t) for t in ("parcel_transactions", "parcels", *[t for t, _, _ in LOOKUPS])]
+    return cached_query(spark, f"{name} {__version__}", compute, f"{shared_dir(spark)}/query-cache", refresh, sources)
+
+
 def acquire_cached(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    """The acquired table through a read-through cache in the shared work folder.
+    """The acquired table, stored: later jobs read it instead of repeating the scans and joins.
 
-    The cache entry is keyed by the acquisition's name and its data folder; later jobs
-    read the stored table instead of repeating the scans and joins. ``refresh`` forces a
-    new entry.
+    It is acquired again when a source file has changed, or with ``refresh``.
     """
-    key = f"acquire_latest_enriched|{root.rstrip('/')}"
-    cache_root = f"{shared_dir(spark)}/query-cache"
-    return cached_query(spark, key, lambda: acquire_latest_enriched(spark, root), cache_root, refresh=refresh)
+    return _stored(spark, root, "acquire_latest_enriched", lambda: acquire_latest_enriched(spark, root), refresh)
 
 
 def write_clean_properties(spark: SparkSession, root: str, out_path: str, report: dict | None = None) -> str:
@@ -258,6 +262,11 @@ def prepare_splits(spark: SparkSession, root: str, report: dict | None = None) -
     return prepare_splits_with(spark, root, "mean", report)
 
 
+def stored_splits(spark: SparkSession, root: str) -> DataFrame:
+    """The result of ``prepare_splits``, stored: modelling jobs share it until a source table changes."""
+    return _stored(spark, root, "prepare_splits", lambda: prepare_splits(spark, root))
+
+
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     return prepare_splits_with(spark, root, "median")
 
@@ -282,10 +291,6 @@ def scaled_splits(spark: SparkSession, root: str) -> DataFrame:
     return scaled.select("parcelid", "split", *MODEL_FEATURES, TARGET)
 
 
-def train_rows(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_splits(spark, root).where(F.col("split") == "train")
-
-
 # Reference SQL (DuckDB): one latest 2017 sale per parcel, over a view of the sale records.
 LATEST_SALE_PER_PARCEL_SQL = """
 WITH c AS (

@@ -32,7 +32,7 @@ def prepared(spark, odd):
 
 @pytest.fixture
 def stored(monkeypatch, prepared):
-    monkeypatch.setattr(models, "prepare_splits", lambda *_: prepared)
+    monkeypatch.setattr(models, "stored_splits", lambda *_: prepared)
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,8 @@
 """Plan shape checks and source round trips."""
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import numpy as np
@@ -64,3 +66,53 @@ def test_tweedie_log_link_recovers_coefficients(spark):
     assert m.intercept == pytest.approx(0.5, abs=1e-6) and m.coef[0] == pytest.approx(1.2, abs=1e-6)
     pred = df.select(regression.glm_prediction(m).alias("p"), "y").toPandas()
     assert np.allclose(pred.p, pred.y, rtol=1e-6)
+
+
+def test_cache_notices_changed_sources(spark, tmp_path):
+    table, calls = f"{tmp_path}/table", []
+    spark.range(3).write.parquet(table)
+
+    def read():
+        calls.append(1)
+        return spark.read.parquet(table)
+
+    rows = lambda **more: cached_query(spark, "all", read, f"{tmp_path}/cache", sources=[table], **more).count()
+    assert (rows(), rows(), len(calls)) == (3, 3, 1)
+    spark.range(2).write.mode("append").parquet(table)
+    assert (rows(), rows(), len(calls)) == (5, 5, 2)
+    assert (rows(refresh=True), len(calls)) == (5, 3)
+
+
+def test_half_written_cache_entries_are_passed_over(spark, tmp_path):
+    cached = lambda: cached_query(spark, "q", lambda: spark.range(4), str(tmp_path)).count()
+    assert cached() == 4
+    entry = next(tmp_path.iterdir())
+    (entry / "stopped").mkdir()
+    assert cached() == 4 and len([p for p in entry.iterdir() if p.is_dir()]) == 2
+
+
+def test_local_session_needs_no_work_folder():
+    """A session of its own, without any Spark defaults."""
+    code = "from tabflow.session import *; s = local_session(2, 2); assert shared_dir(s) == shared_dir(s); print(checkpoint(s.range(3)).count())"
+    with tempfile.TemporaryDirectory() as empty:
+        env = {**os.environ, "SPARK_CONF_DIR": empty, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+        done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert done.stdout.strip() == "3", done.stderr
+
+
+def test_lasso_path_meets_the_optimality_conditions():
+    """At every step and halfway to the next one; with constant and collinear features too."""
+    r = np.random.default_rng(2)
+    for trial in range(100):
+        n, p = r.integers(12, 60), r.integers(4, 9)
+        x = r.normal(size=(n, p)) @ r.normal(size=(p, p))
+        x[:, 1] = 5 if trial % 3 == 0 else x[:, 1]
+        x[:, 2] = 2 * x[:, 0] + 1 if trial % 4 == 0 else x[:, 2]
+        y = x @ r.normal(size=p) + r.normal(size=n)
+        xc, yc = x - x.mean(0), y - y.mean()
+        path = regression.lasso_path(regression.Moments(float(n), x.mean(0), y.mean(), xc.T @ xc, xc.T @ yc, yc @ yc))
+        assert path[-1][0] == 0 and not path[0][1].any() and all(a > b for (a, _), (b, _) in zip(path, path[1:]))
+        for a, w in path + [((a + b) / 2, (u + v) / 2) for (a, u), (b, v) in zip(path, path[1:])]:
+            product = xc.T @ (yc - xc @ w) / n
+            assert np.abs(product[w != 0] - a * np.sign(w[w != 0])).max(initial=0) < 1e-7 * path[0][0]
+            assert np.abs(product).max() < a + 1e-7 * path[0][0]
