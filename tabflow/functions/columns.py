@@ -76,17 +76,6 @@ def non_string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]
 
 
-def fill_constant(df: DataFrame, mapping: Mapping[str, Any]) -> DataFrame:
-    """Per-column constant for nulls (and NaN in float columns)."""
-    exprs = {}
-    for name, value in mapping.items():
-        c = quoted(name)
-        if isinstance(df.schema[name].dataType, FLOAT_TYPES):
-            c = F.nanvl(c, F.lit(None).cast("double"))
-        exprs[name] = F.coalesce(c, F.lit(value).cast(df.schema[name].dataType))
-    return df.withColumns(exprs)
-
-
 def map_values(c: str | Column, mapping: Mapping[Any, Any]) -> Column:
     """Recode through a dictionary; values that are not keys become NULL."""
     c = col_of(c)
@@ -107,19 +96,6 @@ def is_half_unit(c: str | Column) -> Column:
     return (F.pmod(col_of(c), F.lit(1.0)) == F.lit(0.5)).cast("bigint")
 
 
-def truncate_to_long(c: str | Column) -> Column:
-    """Float to integer by truncation toward zero."""
-    return col_of(c).cast("bigint")
-
-
-def cast_columns(df: DataFrame, cols: Iterable[str], dtype: str) -> DataFrame:
-    return df.withColumns({c: quoted(c).cast(dtype) for c in cols})
-
-
-def rescale_units(df: DataFrame, cols: Iterable[str], divisor: float) -> DataFrame:
-    return df.withColumns({c: quoted(c) / F.lit(float(divisor)) for c in cols})
-
-
 WHITESPACE_ONLY = r"(?U)\A\s+\z"
 
 
@@ -135,7 +111,3 @@ def seeded_hash(key: str | Column, seed: int = 42) -> Column:
     """
     text = F.concat(F.lit(f"{seed}:"), col_of(key).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    return F.try_divide(num, den)

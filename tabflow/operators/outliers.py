@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
@@ -65,11 +65,12 @@ def remove_outliers(
     df: DataFrame,
     cols: Sequence[str],
     multiplier: float = 1.5,
-    report: dict | None = None,
+    counts: Observation | None = None,
 ) -> DataFrame:
     """Drop a row if any listed column is strictly outside its fences.
 
-    All fences come from the input, once. NULLs and values on a fence stay.
+    All fences come from the input, once. NULLs and values on a fence stay. ``counts`` receives
+    the rows ``before`` and ``after`` when the result is first computed, without a scan of its own.
     """
     fences = fit_fences(df, cols, multiplier)
     outside = F.lit(False)
@@ -79,13 +80,9 @@ def remove_outliers(
             continue
         v = quoted(c)
         outside = outside | F.coalesce((v < F.lit(lower)) | (v > F.lit(upper)), F.lit(False))
-    kept = df.where(~outside)
-    if report is not None:
-        counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~outside).alias("k")).first()
-        report["rows_before_outliers"] = int(counts["n"])
-        report["rows_after_outliers"] = int(counts["k"])
-        report["fences"] = fences
-    return kept
+    if counts is not None:
+        df = df.observe(counts, F.count(F.lit(1)).alias("before"), F.count_if(~outside).alias("after"))
+    return df.where(~outside)
 
 
 def upper_outlier_distance(df: DataFrame, cols: Sequence[str], multiplier: float = 1.5, suffix: str = "_outliers_upper") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions.columns import quoted
-from tabflow.operators.quantiles import exact_quantiles, quantiles_long
+from tabflow.operators.quantiles import quantiles_long
 
 
 @dataclass
@@ -82,17 +82,14 @@ QUANTILE_LEVELS = 1000
 def fit_quantile(df: DataFrame, cols: Sequence[str], n_levels: int = QUANTILE_LEVELS) -> dict[str, np.ndarray]:
     """Fitted quantiles per column: m = min(n_levels, n) levels j / (m - 1)."""
     counts = df.agg(*[F.count(F.nanvl(quoted(c).cast("double"), F.lit(None).cast("double"))).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        n = int(counts[f"n{i}"])
-        if n == 0:
-            out[c] = np.array([])
-            continue
-        m = min(n_levels, n)
+    number = {c: min(n_levels, int(counts[f"n{i}"])) for i, c in enumerate(cols)}
+    out = {c: np.array([]) for c in cols}
+    for m in sorted(set(number.values()) - {0}):  # one job for all columns with as many levels
         levels = [j / (m - 1) for j in range(m)] if m > 1 else [0.0]
-        rows = exact_quantiles(df.select(quoted(c).alias("_x")), "_x", levels).collect()
-        by_q = {float(r["q"]): r["value"] for r in rows}
-        out[c] = np.array([by_q[q] for q in levels], dtype="float64")
+        rows = quantiles_long(df, [c for c in cols if number[c] == m], levels).collect()
+        values = {(r["column_name"], float(r["q"])): r["value"] for r in rows}
+        for c in [c for c in cols if number[c] == m]:
+            out[c] = np.array([values[c, q] for q in levels], dtype="float64")
     return out
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow import __version__
@@ -183,10 +183,14 @@ def clean_acquired(acquired: DataFrame, report: dict | None = None) -> DataFrame
             "bldg_quality_score": F.coalesce("bldg_quality_score", F.lit(-1.0)),
         }
     )
-    kept = remove_outliers(typed, OUTLIER_COLUMNS, 1.5, report)
-    log.info("outlier removal: %s rows in, %s rows out", report["rows_before_outliers"], report["rows_after_outliers"])
+    counts = Observation("outlier removal")
+    kept = remove_outliers(typed, OUTLIER_COLUMNS, 1.5, counts)
     out = one_hot(kept, "county", levels=sorted(COUNTY_NAMES.values()), drop_first=True)
-    return out.select(*CLEAN_COLUMNS)
+    out = checkpoint(out.select(*CLEAN_COLUMNS), "clean")
+    for when in ("before", "after"):
+        report[f"rows_{when}_outliers"] = counts.get.get(when, 0)  # an empty table reports nothing
+    log.info("outlier removal: %s rows in, %s rows out", report["rows_before_outliers"], report["rows_after_outliers"])
+    return out
 
 
 def clean_properties(spark: SparkSession, root: str, report: dict | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.session import newest_first, path_exists
+from tabflow.functions.columns import quoted
+from tabflow.session import checkpoint, newest_first, path_exists
 
 # CSV options that keep every value intact on a write / read round trip: RFC 4180 quoting
 # with doubled quotes, no trimming of white space, NULL as an unquoted empty field and the
@@ -74,6 +75,43 @@ def csv_scan_exact(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
+def csv_scan_with_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every record of a headed CSV delivery, either typed or rejected.
+
+    Adds ``reason`` and ``rejected_text`` to the columns of ``schema``. Both are null for a good
+    record. A record with too few or too many fields has the reason ``fields``, one with a value
+    that its column's type can't hold has ``value``; either keeps its text as delivered, and
+    nulls in the other columns. A quoted empty text is not null, and text may span lines.
+    """
+    raw = "_rejected_text"
+    options = {**CSV_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": raw}
+    marker = "\u0000empty-" + uuid.uuid4().hex
+    reader = spark.read.options(**options).option("emptyValue", marker).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    rows = reader.schema(T.StructType([*schema.fields, T.StructField(raw, T.StringType())])).csv(path)
+
+    # The number of fields is right where the text can be read with all columns as text.
+    as_text = ", ".join([f"c{i} string" for i in range(len(schema.fields))] + [f"{raw} string"])
+    fields = F.from_csv(raw, as_text, {k: v for k, v in options.items() if k != "header"})
+    reason = F.when(F.col(raw).isNull(), None).when(fields[raw].isNotNull(), "fields").otherwise("value")
+    good = {}
+    for f in schema.fields:
+        value = quoted(f.name)
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(value == F.lit(marker), F.lit("")).otherwise(value)
+        good[f.name] = F.when(F.col(raw).isNull(), value)
+    return rows.select(*[v.alias(c) for c, v in good.items()], reason.alias("reason"), F.col(raw).alias("rejected_text"))
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, table_path: str, quarantine_path: str) -> None:
+    """Append the good records of a CSV delivery to one table, and the rejected ones to another.
+
+    The delivery is read once; the quarantine table has ``reason`` and ``rejected_text``.
+    """
+    records = checkpoint(csv_scan_with_rejects(spark, path, schema), "delivery")
+    records.where("reason IS NULL").drop("reason", "rejected_text").write.mode("append").parquet(table_path)
+    records.where("reason IS NOT NULL").select("reason", "rejected_text").write.mode("append").parquet(quarantine_path)
+
+
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as headed CSV under ``path`` and read it back with ``df``'s own schema."""
     csv_sink(df, path)
