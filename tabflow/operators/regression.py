@@ -9,6 +9,7 @@ coefficients as literals, and metrics are one grouped aggregate.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -259,6 +260,59 @@ def rmse_of(m: Moments, w: np.ndarray, intercept: float) -> float | None:
     return float(np.sqrt(max((m.syy - 2 * w @ m.sxy + w @ m.sxx @ w) / m.n + shift**2, 0.0)))
 
 
+def poisson_weights(keys: np.ndarray, replicates: int) -> np.ndarray:
+    """How often each key is drawn in each resample: Poisson numbers of mean 1, fixed by key and resample."""
+    h = keys.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        h = (h ^ (h >> np.uint64(shift))) * np.uint64(multiplier)
+    uniform = ((h ^ (h >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+    up_to = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(18)])
+    return np.searchsorted(up_to, uniform.ravel(), side="right").reshape(uniform.shape).astype(float)
+
+
+def bootstrap_coefficients(df: DataFrame, terms: Terms, target: str, key: str, m: Moments, replicates: int = 1000) -> np.ndarray:
+    """Least-squares coefficients of resamples of the keys, one row per resample; ``m`` are the moments of ``df``.
+
+    All resamples share one scan: a key's rows count as often as the key is drawn, so each task
+    adds the rows' cross products under every resample's weights. What a task returns has a fixed
+    size; sixteen tasks add these up before the driver solves the small systems.
+    """
+    p = len(terms.names)
+    first, second = np.triu_indices(p + 2)
+    centre = np.append(m.mean_x, m.mean_y)
+
+    def packed(total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((replicates, len(first)))
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            for lo in range(0, batch.num_rows, 1024):
+                z = np.column_stack([c[lo : lo + 1024] for c in columns[1:]]) - centre
+                z = np.column_stack([np.ones(len(z)), z])
+                total += poisson_weights(columns[0][lo : lo + 1024], replicates).T @ (z[:, first] * z[:, second])
+        yield packed(total)
+
+    def merged(values: Iterator[bytes]) -> np.ndarray:
+        return sum((np.frombuffer(v).reshape(replicates, -1) for v in values), np.zeros((replicates, len(first))))
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield packed(merged(v.as_py() for b in batches for v in b.column(0)))
+
+    columns = [*terms.columns(), quoted(target).cast("double")]
+    rows = df.select(F.xxhash64(quoted(key)).alias("key"), *[c.alias(f"x{i}") for i, c in enumerate(columns)]).na.drop()
+    parts = rows.mapInArrow(add_rows, "sums binary").repartition(16).mapInArrow(add_sums, "sums binary")
+    out = np.zeros((replicates, p))
+    for i, row in enumerate(merged(bytes(r["sums"]) for r in parts.toLocalIterator())):
+        s = np.zeros((p + 2, p + 2))
+        s[first, second] = s[second, first] = row
+        if s[0, 0] > 0:
+            cross = s[1:, 1:] - np.outer(s[0, 1:], s[0, 1:]) / s[0, 0]
+            out[i] = min_norm_solve(cross[:p, :p], cross[:p, p])
+    return out
+
+
 def triangular_factor(df: DataFrame, terms: Terms, target: str) -> np.ndarray:
     """R of the QR decomposition of [1, terms, target], over the rows that have all of them.
 

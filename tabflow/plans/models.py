@@ -7,7 +7,9 @@ All of them start from ``stored_splits`` (cleaned, split and imputed); fitted st
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tabflow.operators import chartdata, regression, stats
 from tabflow.operators.cluster import kmeans, nearest
 from tabflow.operators.metrics import residuals
 from tabflow.operators.scale import apply_minmax, fit_minmax
-from tabflow.plans.properties import COUNTY_NAMES, MODEL_FEATURES, SOURCE_NAMES, TARGET, scale_features, single_family, stored_splits
+from tabflow.plans.properties import COUNTY_NAMES, MODEL_FEATURES, SOURCE_NAMES, TARGET, scale_features, single_family, stored_clean, stored_splits
 from tabflow.sources.tables import read_table
 
 MODEL_ORDER = ["baseline", "ols", "LassoLars", "Polynomial Regression", "GLM"]
@@ -198,6 +200,51 @@ def lasso_path(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "step int, alpha double, feature string, coefficient double, rmse_train double, rmse_validate double")
 
 
+def value_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Dollars that one unit of each feature adds to a home's value, with bootstrap 95 % intervals.
+
+    Parcels are resampled with all their rows. Bounds are rounded to nine digits, so that the order
+    in which tasks add their sums doesn't show.
+    """
+    train, lin = _train(spark, root), regression.linear_terms(MODEL_FEATURES)
+    sums = regression.moments(train, lin, TARGET)
+    draws = regression.bootstrap_coefficients(train, lin, TARGET, "parcelid", sums)
+    found = np.vstack([regression.fit_ols(train, lin, TARGET, sums=sums).coef, np.quantile(draws, [0.025, 0.975], axis=0)])
+    found[:, np.diag(sums.sxx) <= 0] = 0.0
+    rows = [(f, *(float(f"{x:.9g}") for x in column)) for f, column in zip(MODEL_FEATURES, found.T)]
+    return spark.createDataFrame(rows, "feature string, coefficient double, lower double, upper double")
+
+
+def backtest_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The value model and the mean, fitted on the homes sold before each month and scored on that month's sales.
+
+    Scaler and model are fitted anew for every month, so later sales never influence its result.
+    """
+    clean, terms = stored_clean(spark, root), regression.polynomial_terms(MODEL_FEATURES, 2)
+    sold = {r["month_sold"]: r["count"] for r in clean.groupBy("month_sold").count().collect()}
+    scored = []
+    for month in range(2, 13):
+        n_train = sum(sold.get(m, 0) for m in range(1, month))
+        if not n_train or month not in sold:
+            continue
+        past, now = clean.where(F.col("month_sold") < month), clean.where(F.col("month_sold") == month)
+        state = fit_minmax(past, MODEL_FEATURES)
+        factor = regression.triangular_factor(apply_minmax(past, state), terms, TARGET)
+        model = regression.fit_from_factor(factor, terms, range(len(terms.names)), "Polynomial Regression")
+        mean = F.lit(float(factor[0, -1] / factor[0, 0]))
+        predictions = [F.struct(F.lit(n).alias("model"), p.alias("value")) for n, p in (("baseline", mean), (model.name, model.prediction()))]
+        found = apply_minmax(now, state).select(F.col(TARGET).cast("double").alias("y"), F.explode(F.array(*predictions)).alias("p"))
+        scored.append(found.select(F.lit(month).alias("month"), "p.model", F.lit(n_train).cast("bigint").alias("n_train"), "y", (F.col("p.value") - F.col("y")).alias("miss")))
+    if not scored:
+        return spark.createDataFrame([], "month int, model string, n_train bigint, n_test bigint, rmse double, r2 double, bias double")
+    mse, spread = F.avg(F.col("miss") ** 2), F.var_pop("y")
+    r2 = F.when(spread > 0, 1 - mse / spread).otherwise(F.when(mse == 0, 1.0).otherwise(0.0))
+    months = reduce(DataFrame.unionByName, scored).groupBy("month", "model", "n_train")
+    return months.agg(F.count("*").alias("n_test"), F.sqrt(mse).alias("rmse"), r2.alias("r2"), F.avg("miss").alias("bias")).select(
+        "month", "model", "n_train", "n_test", "rmse", "r2", "bias"
+    )
+
+
 def feature_selection_curve(spark: SparkSession, root: str) -> DataFrame:
     """Train and validate error of least squares on the best k features, by univariate and recursive ranks."""
     scaled = scale_features(stored_splits(spark, root)).where(F.col("split") != "test")

@@ -266,6 +266,11 @@ def prepare_splits(spark: SparkSession, root: str, report: dict | None = None) -
     return prepare_splits_with(spark, root, "mean", report)
 
 
+def stored_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The result of ``clean_properties``, stored until a source table changes."""
+    return _stored(spark, root, "clean_properties", lambda: clean_properties(spark, root))
+
+
 def stored_splits(spark: SparkSession, root: str) -> DataFrame:
     """The result of ``prepare_splits``, stored: modelling jobs share it until a source table changes."""
     return _stored(spark, root, "prepare_splits", lambda: prepare_splits(spark, root))

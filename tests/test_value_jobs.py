@@ -135,3 +135,56 @@ def test_sweep_with_few_positions(spark):
     df = spark.createDataFrame([(0.0, 1.0)] * 50 + [(5.0, 5.0), (9.0, 1.0), (None, 1.0)], "x double, y double")
     found = kmeans_sweep(df, ["x", "y"], range(2, 6))
     assert [m.k for m in found] == [2, 3] and found[1].inertia == 0 and found[1].sizes.tolist() == [50, 1, 1]
+
+
+def test_bootstrap_agrees_with_numpy_on_the_same_weights(spark):
+    r = np.random.default_rng(5)
+    x = np.column_stack([r.normal(size=400) * 1000, r.integers(0, 2, 400)])
+    y = x @ [3.0, 500.0] + r.normal(size=400) * 200
+    parcels = np.arange(400) // 2  # two rows each, drawn together
+    df = spark.createDataFrame([(int(k), *map(float, v), float(t)) for k, v, t in zip(parcels, x, y)], "k long, a double, b double, y double")
+    terms = regression.linear_terms(["a", "b"])
+    draws = regression.bootstrap_coefficients(df.repartition(5), terms, "y", "k", regression.moments(df, terms, "y"), 300)
+    hashed = dict(df.select("k", F.xxhash64("k")).distinct().collect())
+    weights = regression.poisson_weights(np.array([hashed[k] for k in parcels.tolist()]), 300)
+    design = np.column_stack([np.ones(400), x])
+    for w, found in zip(weights.T, draws):
+        root = np.sqrt(w)[:, None]
+        assert np.allclose(np.linalg.lstsq(design * root, y * root[:, 0], rcond=None)[0][1:], found, rtol=1e-6)
+    assert abs(weights.mean() - 1) < 0.02 and abs(weights.var() - 1) < 0.05
+    assert abs(np.corrcoef(weights.T)[np.triu_indices(300, 1)].mean()) < 0.01
+
+
+def test_value_drivers_and_backtest(spark, tiny):
+    train = properties.stored_splits(spark, tiny).where("split = 'train'").toPandas()
+    x, y = train[MODEL_FEATURES].to_numpy(float), train[TARGET].to_numpy(float)
+    coef = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y, rcond=1e-12)[0][1:]
+    found = models.value_drivers(spark, tiny).toPandas().set_index("feature").loc[MODEL_FEATURES]
+    assert np.allclose(found.coefficient, coef, rtol=1e-5) and (found.lower <= found.upper).all()
+    ids = train.parcelid.to_numpy()
+    groups, r, draws = [np.flatnonzero(ids == i) for i in np.unique(ids)], np.random.default_rng(0), []
+    for _ in range(2000):
+        at = np.concatenate([groups[i] for i in r.integers(0, len(groups), len(groups))])
+        draws.append(np.linalg.lstsq(np.column_stack([np.ones(len(at)), x[at]]), y[at], rcond=1e-12)[0][1:])
+    low = np.mean(np.array(draws) < found.lower.to_numpy(), axis=0)
+    high = np.mean(np.array(draws) < found.upper.to_numpy(), axis=0)
+    assert (low > 0.005).all() and (low < 0.045).all() and (high > 0.955).all() and (high < 0.995).all()
+
+    clean = properties.stored_clean(spark, tiny).toPandas()
+    months = {(m.month, m.model): m for m in models.backtest_by_month(spark, tiny).toPandas().itertuples()}
+    sold = set(clean.month_sold)
+    assert set(months) == {(m, n) for m in range(2, 13) if m in sold and min(sold) < m for n in ("baseline", "Polynomial Regression")}
+    for (month, model), row in months.items():
+        past, now = clean[clean.month_sold < month], clean[clean.month_sold == month]
+        y = now[TARGET].to_numpy(float)
+        assert (row.n_train, row.n_test) == (len(past), len(now))
+        if model == "baseline":
+            predicted = np.full(len(now), past[TARGET].mean())
+        else:
+            low, high = past[MODEL_FEATURES].min(), past[MODEL_FEATURES].max()
+            scale = lambda t: ((t[MODEL_FEATURES] - low) / (high - low).replace(0, 1)).to_numpy(float)
+            places = [[MODEL_FEATURES.index(f) for f in fac] for fac in regression.polynomial_terms(MODEL_FEATURES, 2).factors]
+            design = lambda z: np.column_stack([z[:, at].prod(axis=1) for at in places])
+            predicted = least_squares(design(scale(past)), past[TARGET].to_numpy(float), design(scale(now)))
+        assert row.rmse == pytest.approx(math.sqrt(np.mean((predicted - y) ** 2)), rel=1e-5)
+        assert row.bias == pytest.approx(np.mean(predicted - y), rel=1e-4, abs=1e-3)
