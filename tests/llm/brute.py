@@ -1,6 +1,7 @@
 """Plain single-machine versions of the text operators, for comparison with small inputs."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -136,3 +137,23 @@ def shingle_groups(docs, n=4, percent=80):
     for i, (d, _) in enumerate(docs):
         ids[find(i)].append(d)
     return [(d, len(s), min((x for x in ids[find(i)] if x is not None), default=None)) for i, ((d, _), s) in enumerate(zip(docs, sets))]
+
+
+def ascii_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").lower())
+
+
+def notice_places(text, notices, threshold):
+    """(notice, first word, last word, words shared) of every run of words that meets a notice."""
+    words, found = ascii_words(text), []
+    for k, (_, wording) in enumerate(notices):
+        own = ascii_words(wording)
+        distinct = list(dict.fromkeys(own))
+        for i, first in enumerate(words):
+            if first in distinct:
+                run = words[i : i + math.ceil(len(own) / threshold)]
+                at = [run.index(w) for w in distinct if w in run]
+                shared = len(at) - sum(b < a for a, b in zip(at, at[1:]))
+                if shared >= threshold * len(distinct) - 1e-9:
+                    found.append((k, i, i + max(at), shared))
+    return found

@@ -181,6 +181,48 @@ def test_wrapped_notices_are_found(spark):
     assert found[100] == ["cc-by"] and found[101] == []
 
 
+def test_notices_match_a_search_of_every_run_of_words(spark):
+    """Notices, whole, damaged and shuffled, among random words of all notices (made up for the test)."""
+    r = random.Random(5)
+    vocabulary = sorted({w for _, t in licenses.NOTICES for w in brute.ascii_words(t)})
+    rows = [(0, None), (1, ""), (2, "."), (3, "license " * 3000), (4, " ".join(r.choice(vocabulary) for _ in range(3000)))]
+    for i in range(5, 60):
+        parts = []
+        for _ in range(r.randint(1, 6)):
+            own = r.choice(licenses.NOTICES)[1].split()
+            for _ in range(r.randint(0, 3)):
+                k = r.randrange(len(own))
+                own[k : k + 1] = r.choice([[], [own[k], "other"], [r.choice(vocabulary)]])
+            parts += own + [r.choice(vocabulary) for _ in range(r.choice([0, 0, 3, 90]))]
+        rows.append((i, " ".join(parts)))
+    rows.append(rows[7])
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = {r["h"]: r["doc_id"] for r in table.selectExpr("doc_id", "xxhash64(doc_id, text) h").collect()}
+    places = licenses.notice_places(table).cache()
+    got = sorted((ids[p["row_hash"]], p["notice"], p["start"], p["end"], p["shared"]) for p in places.collect())
+    want = sorted({(i, *p) for i, t in rows for p in brute.notice_places(t, licenses.NOTICES, 0.9)})
+    assert got == want and len(want) > 50
+    named = {(ids[p["row_hash"]], p["label"], p["start"], p["end"], p["shared"]) for p in licenses.named_places(places).collect()}
+    size = [len(set(brute.ascii_words(t))) for _, t in licenses.NOTICES]
+    labelled = [(i, licenses.NOTICES[k][0], a, b, n, n / size[k]) for i, k, a, b, n in want]
+    inside = lambda x, y: x[0] == y[0] and x[1] != y[1] and y[4:] > x[4:] and y[2] <= (x[2] + x[3]) // 2 <= y[3]
+    assert named == {x[:5] for x in labelled if not any(inside(x, y) for y in labelled)}
+
+
+def test_license_words_elsewhere_are_no_notice_and_neighbours_are_both_named(spark):
+    notices = {w: next(t for label, t in licenses.NOTICES if label == w and len(t) > 60) for w in ("bsd", "mpl", "lgpl")}
+    texts = {
+        "": "They were released under pressure. The license of the man from MIT had expired.",
+        "bsd,mpl": notices["bsd"] + " " + notices["mpl"],
+        "lgpl": notices["lgpl"],
+        "cc-by,cc-by-nc": "Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.",
+        "cc-by": "Licensed under CC BY 4.0 sa maison",
+    }
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")
+    found = {r["doc_id"]: ",".join(sorted(r["notice_labels"])) for r in licenses.scan_licenses(table).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts)
+
+
 def test_main_text_of_odd_pages(spark):
     page = lambda body: f"<html><head><title>t</title><script>'</p>'</script></head><body><nav><a>Menu</a></nav>{body}<footer>&copy;</footer></body></html>"
     rows = [(i, f"http://h.example/{i}", page(f"<div class='ad x'>Buy</div><article><h1>T {i}</h1><p><b>One &amp; two<br><p>three\n  four</p><section class=comments>No</section></article>")) for i in range(5)]
