@@ -3,9 +3,10 @@
 The statements live beside each query's code; this module only gathers them.
 """
 
-from tabflow.plans import parcels, properties, shoppers
+from tabflow.plans import appraisal, parcels, properties, shoppers
 
 ORACLE_SQL = {
+    "comparable_sales": appraisal.COMPARABLE_SALES_SQL,
     "latest_sale_per_parcel": properties.LATEST_SALE_PER_PARCEL_SQL,
     "table_info": parcels.TABLE_INFO_SQL,
     "nulls_by_col": parcels.NULLS_BY_COL_SQL,

@@ -4,9 +4,10 @@ import pytest
 
 from helpers import assert_frames_match, duck
 from tabflow.oracles import ORACLE_SQL
-from tabflow.plans import parcels, properties, shoppers
+from tabflow.plans import appraisal, parcels, properties, shoppers
 
 QUERIES = {
+    "comparable_sales": appraisal.comparable_sales,
     "latest_sale_per_parcel": properties.latest_sale_per_parcel,
     "table_info": parcels.table_info,
     "nulls_by_col": parcels.nulls_by_col,
