@@ -3,6 +3,7 @@
 All texts, pages and vectors are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import sys
@@ -181,6 +182,22 @@ def test_wrapped_notices_are_found(spark):
     assert found[100] == ["cc-by"] and found[101] == []
 
 
+def test_a_passage_shared_by_documents_is_removed_whole(spark):
+    """Passages of 400 bytes and more go from every document; shorter ones and clean documents stay."""
+    long, short = words(70, 120, "abcde"), words(71, 60, "abcde")
+    assert len(long) >= 400 > len(short) + 2
+    own = [words(80 + i, 100, "fghij") for i in range(8)]
+    texts = [f"{own[0]}|{long}|{own[1]}", f"{own[2]}-{long}", f"{long}+{own[3]}", f"{own[4]}|{short}|", f"{own[5]}|{short}|", own[6], own[7]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    found = {r["doc_id"]: r for r in repeats.remove_repeats(table, queries.removal_digest, columns).collect()}
+    for i, text in enumerate(texts):
+        kept = text.replace(long, "")
+        sha = hashlib.sha256(kept.encode()).hexdigest()
+        r = found[i]
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == (len(text), len(text) - len(kept), int(kept != text), sha)
+
+
 def test_notices_match_a_search_of_every_run_of_words(spark):
     """Notices, whole, damaged and shuffled, among random words of all notices (made up for the test)."""
     r = random.Random(5)
