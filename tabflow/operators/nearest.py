@@ -20,7 +20,7 @@ from tabflow.session import checkpoint
 EARTH_RADIUS = 6_371_000.0  # metres, of the sphere that distances are measured on
 AXES = ("x", "y", "z")
 DEEPEST = 30  # halvings of the cube, after which a cell of the whole Earth is about a centimetre wide
-ENOUGH = 128  # items in reach of a cell at which its places are compared one by one
+ENOUGH = 400  # items in reach of a cell at which its places are compared one by one
 
 
 def in_space(latitude: Column, longitude: Column) -> list[Column]:
