@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
+from tabflow.llm.hot_keys import join_dealt
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe|template|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -229,12 +230,21 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     Character references are decoded, white space inside a block becomes one space, blocks are
     joined by a line feed in page order. Null and empty pages, and pages without text, give an
     empty text. Pages without a host form one group. Repeated pages stay. An existing column
-    ``text_col`` is replaced.
+    ``text_col`` is replaced. Pages are read whole, however long. The pages of a large host are
+    dealt over many tasks.
     """
-    keyed = pages.select(F.struct(*[quoted(c) for c in pages.columns if c != text_col]).alias("page"), host_of(quoted(url_col)).alias("host"), F.coalesce(quoted(html_col), F.lit("")).alias("html"))
+    hashable = [quoted(c) for c, kind in pages.dtypes if not any(k in kind for k in ("map<", "variant"))]
+    keyed = pages.select(
+        F.struct(*[quoted(c) for c in pages.columns if c != text_col]).alias("page"),
+        host_of(quoted(url_col)).alias("host"),
+        F.coalesce(quoted(html_col), F.lit("")).alias("html"),
+        F.xxhash64(*hashable).alias("row_hash"),
+    )
+    sizes = keyed.groupBy("host").agg(F.count("*").alias("n"))
 
     @F.arrow_udf("string")
     def text_of(html_pages: pa.Array, constant: pa.Array) -> pa.Array:
         return pa.array(["\n".join(main_lines(h, set(c or ()))) for h, c in zip(html_pages.to_pylist(), constant.to_pylist())], pa.string())
 
-    return keyed.join(template_texts(keyed), "host", "left").select("page.*", text_of("html", "constant").alias(text_col))
+    dealt = join_dealt(keyed, template_texts(keyed), ["host"], sizes, F.col("row_hash"), "left")
+    return dealt.select("page.*", text_of("html", "constant").alias(text_col))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
+from tabflow.llm.hot_keys import join_dealt
 from tabflow.session import checkpoint
 
 GRAM = 32
@@ -270,7 +271,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     matched = _matches(contexts, length)
     whole = kinds.where("n > 1").select("gram", "context", F.lit(-reach).alias("lo"), F.lit(length).alias("hi"))
     spans = matched.unionByName(whole).groupBy("gram", "context").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
-    found = anchors.join(spans, ["gram", "context"]).select("row_hash", F.explode(F.transform("spans", lambda s: F.struct((s["lo"] + F.col("place")).alias("lo"), (s["hi"] + F.col("place")).alias("hi")))).alias("s"))
+    dealt = join_dealt(anchors, spans, ["gram", "context"], kinds, F.xxhash64("row_hash", "place"))
+    found = dealt.select("row_hash", F.explode(F.transform("spans", lambda s: F.struct((s["lo"] + F.col("place")).alias("lo"), (s["hi"] + F.col("place")).alias("hi")))).alias("s"))
     return found.groupBy("row_hash").agg(F.collect_set("s").alias("spans"))
 
 
