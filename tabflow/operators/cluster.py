@@ -1,10 +1,15 @@
-"""k-means on Spark: a start from a bounded sample, then exact Lloyd steps over all rows.
+"""k-means on Spark: a start drawn from all rows, then exact Lloyd steps over all rows.
 
-Each step assigns every row to its nearest centroid (ties to the lower number) and averages
+The start oversamples, as k-means|| does: one scan draws many rows evenly, and a second as many
+again, those far from the first with the greatest chance, so that small groups far off are seen.
+The draws are weighed by the rows nearest to them, and each k starts from that weighted table.
+
+Each Lloyd step assigns every row to its nearest centroid (ties to the lower number) and averages
 per cluster, until no row changes cluster. The result is then a Lloyd fixed point with no
 empty cluster, and clusters are numbered by their centroid coordinates. Fits for several k
 share their steps: a step scans the rows once, tasks add up their rows per k and cluster, and
-only as many sums as there are centroids travel to the driver.
+only as many sums as there are centroids travel to the driver. Rows at the same position are
+held as one with their number.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
 
-START_SAMPLE = 10_000
+DRAWN = 2_000  # positions that each of the two scans draws for the start, or k if that is more
+CELLS = 1 << 22  # distances that a task holds at once
 
 
 @dataclass
@@ -54,49 +60,118 @@ def nearest(features: Sequence[str], centers: np.ndarray) -> Column:
     return F.array_min(F.array(*cand))["j"]
 
 
-def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(x), len(centers)))
-    for j in range(x.shape[1]):
-        total += (x[:, j, None] - centers[:, j]) ** 2
-    return total
+def _closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of ``x`` the number of its nearest centre, ties to the lower one, and the squared distance."""
+    label, near = np.empty(len(x), np.int64), np.empty(len(x))
+    rows = max(1, CELLS // len(centers))
+    for lo in range(0, len(x), rows):
+        part = x[lo : lo + rows]
+        dist = np.zeros((len(part), len(centers)))
+        for j in range(x.shape[1]):
+            dist += (part[:, j, None] - centers[:, j]) ** 2
+        label[lo : lo + rows], near[lo : lo + rows] = dist.argmin(axis=1), dist.min(axis=1)
+    return label, near
+
+
+def _arrays(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, ...]:
+    """The coordinates of a batch as one matrix, and its other columns."""
+    columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+    return np.column_stack(columns[:d]), *columns[d:]
+
+
+def _draw(positions: DataFrame, drawn: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """Up to ``n`` further positions, each row with its squared distance to those ``drawn`` as weight.
+
+    Every position waits for a time that is exponential in its weight, and the first n are taken.
+    This is a weighted draw without replacement in one scan. The times come from a hash of the
+    position, so reruns agree. Fewer than n come back only when no other position is left.
+    """
+    own = positions.columns[:-1]
+    names = ["wait", *own]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, rows, draw = _arrays(batch, len(own))
+            weight = rows * (_closest(x, drawn)[1] if len(drawn) else 1.0)
+            chance = ((draw.view(np.uint64) >> np.uint64(11)) + 0.5) / 2.0**53
+            new = np.flatnonzero(weight > 0)
+            wait = -np.log(chance[new]) / weight[new]
+            first = np.argsort(wait, kind="stable")[:n]
+            yield pa.RecordBatch.from_arrays([pa.array(wait[first]), *[pa.array(c) for c in x[new[first]].T]], names)
+
+    hashed = positions.select("*", F.xxhash64(*own, F.lit(seed)).alias("draw"))
+    first = hashed.mapInArrow(work, ", ".join(f"{c} double" for c in names)).orderBy(*names).limit(n)
+    return np.array([tuple(r)[1:] for r in first.collect()], dtype="float64").reshape(-1, len(own))
+
+
+def _rows_near(positions: DataFrame, drawn: np.ndarray) -> np.ndarray:
+    """How many rows are nearest to each of the positions ``drawn``."""
+    d = len(positions.columns) - 1
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, rows = _arrays(batch, d)
+            n = np.bincount(_closest(x, drawn)[0], rows, len(drawn)).astype(np.int64)
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], ["j", "n"])
+
+    out = np.zeros(len(drawn))
+    for j, n in positions.mapInArrow(work, "j long, n long").groupBy("j").agg(F.sum("n")).collect():
+        out[j] = n
+    return out
+
+
+def draw_start(positions: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions to start up to ``k`` clusters from, with the number of rows nearest to each.
+
+    There are fewer than k only if the table has no more distinct positions.
+    """
+    each = max(k, DRAWN)
+    drawn = _draw(positions, np.zeros((0, len(positions.columns) - 1)), each, seed)
+    if len(drawn) == each:
+        drawn = np.vstack([drawn, _draw(positions, drawn, each, seed + 1)])
+    return drawn, _rows_near(positions, drawn) if len(drawn) else np.zeros(0)
 
 
-def spread_start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k rows of ``sample``, each drawn with its squared distance to those before as weight, moved to rest on the sample."""
+def spread_start(drawn: np.ndarray, rows: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k of the positions ``drawn``, far apart from each other, moved towards rest on the weighted table."""
     rng = np.random.default_rng(seed)
-    centers = sample[rng.integers(len(sample))][None, :]
-    while len(centers) < k:
-        d = _distances(sample, centers).min(axis=1)
-        centers = np.vstack([centers, sample[rng.choice(len(sample), p=d / d.sum())]])
+    centers, away = np.empty((k, drawn.shape[1])), np.ones(len(drawn))
+    for i in range(k):
+        weight = rows * away
+        centers[i] = drawn[rng.choice(len(drawn), p=weight / weight.sum())]
+        near = _closest(drawn, centers[i : i + 1])[1]
+        away = np.minimum(away, near) if i else near
     for _ in range(100):
-        label = _distances(sample, centers).argmin(axis=1)
-        means = np.array([sample[label == j].mean(axis=0) if (label == j).any() else centers[j] for j in range(k)])
+        label = _closest(drawn, centers)[0]
+        size = np.bincount(label, rows, k)
+        sums = np.column_stack([np.bincount(label, rows * c, k) for c in drawn.T])
+        means = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centers)
         if (means == centers).all():
             break
         centers = means
     return centers
 
 
-def _step(points: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray | None]]) -> dict[int, list]:
+def _step(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray | None]]) -> dict[int, list]:
     """Per k the non-empty clusters: number, rows, rows that moved, inertia, coordinate sums, farthest row."""
-    d = len(points.columns)
+    d = len(positions.columns) - 1
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            x, copies = _arrays(batch, d)
             rows = []
             for k, (centers, before) in tried.items():
-                dist = _distances(x, centers)
-                label, near = dist.argmin(axis=1), dist.min(axis=1)
-                moved = np.ones(len(x), bool) if before is None else _distances(x, before).argmin(axis=1) != label
-                for j in np.unique(label):
-                    own = np.flatnonzero(label == j)
-                    far = own[near[own].argmax()]
-                    rows.append((k, int(j), len(own), int(moved[own].sum()), float(near[own].sum()), x[own].sum(axis=0).tolist(), [float(near[far]), *x[far].tolist()]))
+                label, near = _closest(x, centers)
+                moved = copies if before is None else copies * (_closest(x, before)[0] != label)
+                order = np.argsort(label, kind="stable")
+                for own in np.split(order, np.flatnonzero(np.diff(label[order])) + 1):
+                    far, n = own[near[own].argmax()], copies[own]
+                    rows.append((k, int(label[far]), int(n.sum()), int(moved[own].sum()), float(n @ near[own]), (n @ x[own]).tolist(), [float(near[far]), *x[far].tolist()]))
             kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), kinds)], ["k", "j", "n", "moved", "inertia", "total", "far"])
 
-    found = points.mapInArrow(work, "k int, j int, n long, moved long, inertia double, total array<double>, far array<double>")
+    found = positions.mapInArrow(work, "k int, j int, n long, moved long, inertia double, total array<double>, far array<double>")
     sums = [F.sum(c).alias(c) for c in ("n", "moved", "inertia")] + [F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(d)]
     out: dict[int, list] = {k: [] for k in tried}
     for r in found.groupBy("k", "j").agg(*sums, F.max("far").alias("far")).collect():
@@ -109,30 +184,32 @@ def kmeans_sweep(
 ) -> list[KMeansResult]:
     """One k-means fit per k, each a Lloyd fixed point; a k above the number of distinct positions is left out.
 
-    The fits start from up to START_SAMPLE distinct positions, or from ``init``. Rows with a
+    The fits start from positions drawn from all rows, or from ``init``. Rows with a
     missing feature take no part. Raises when a fit has not come to rest after ``max_iter`` steps.
     """
     features = list(features)
-    points = df.select(*[quoted(f).cast("double").alias(f) for f in features]).na.drop().persist(StorageLevel.MEMORY_AND_DISK)
+    own = [f"x{i}" for i in range(len(features))]
+    points = df.select(*[quoted(f).cast("double").alias(x) for f, x in zip(features, own)]).na.drop()
+    positions = points.groupBy(*own).agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if init is not None:
             tried = {len(init): (np.asarray(init, dtype="float64"), None)}
         else:
-            own = [quoted(f) for f in features]
-            drawn = points.distinct().orderBy(F.xxhash64(*own, F.lit(seed)), *own).limit(START_SAMPLE)
-            sample = np.array([tuple(r) for r in drawn.collect()], dtype="float64")
-            tried = {k: (spread_start(sample, k, seed), None) for k in ks if k <= len(sample)}
+            drawn, rows = draw_start(positions, max(ks, default=1), seed)
+            tried = {k: (spread_start(drawn, rows, k, seed), None) for k in ks if k <= len(drawn)}
         done: dict[int, KMeansResult] = {}
         for _ in range(max_iter):
             if not tried:
                 return [done[k] for k in sorted(done)]
-            for k, clusters in _step(points, dict(tried)).items():
+            for k, clusters in _step(positions, dict(tried)).items():
                 centers = tried[k][0]
                 means, sizes = centers.copy(), np.zeros(k, dtype="int64")
                 for j, n, _, _, total, _ in clusters:
                     means[j], sizes[j] = total / n, n
-                if len(clusters) < k:  # an empty cluster restarts at the row farthest from its centroid
-                    means[np.flatnonzero(sizes == 0)[0]] = max(c[5] for c in clusters)[1:]
+                if len(clusters) < k:  # empty clusters restart at the rows farthest from their centroids
+                    far = sorted((c[5] for c in clusters if c[5][0] > 0), reverse=True)
+                    for j, row in zip(np.flatnonzero(sizes == 0), far):
+                        means[j] = row[1:]
                     tried[k] = means, None
                     continue
                 order = sorted(range(k), key=lambda j: tuple(means[j]))
@@ -145,7 +222,7 @@ def kmeans_sweep(
                     del tried[k]
         raise RuntimeError(f"k-means has not come to rest after {max_iter} steps")
     finally:
-        points.unpersist()
+        positions.unpersist()
 
 
 def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, init: np.ndarray | None = None) -> KMeansResult:
