@@ -95,7 +95,8 @@ def _meet(candidates: DataFrame, anchors: DataFrame, part, choose: Callable, k:
     q = own.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     packed = ["keys", "ids", "labels", "vectors", "wanted"]
     pairs = c.select("part", "width", "tile", F.struct("width", *packed).alias("c")).join(
-        q.select("part", "width", "tile", F.struct("width", *packed).alias("q")), ["part", "width", "tile"]
+        # The size estimate leaves out the anchors' copies, and a broadcast would bring them all to the driver.
+        q.select("part", "width", "tile", F.struct("width", *packed).alias("q")).hint("merge"), ["part", "width", "tile"]
     )
 
     def unpack(tile: dict) -> tuple[np.ndarray, ...]:

@@ -123,7 +123,8 @@ def _meet(candidates: DataFrame, queries: DataFrame, choose: Callable[[np.ndarra
                 a, b = a[ok], b[ok]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (qk[a], qi[a], ck[b], ci[b], full[ok])], ["query", "query_id", "candidate", "vec_id", "score"])
 
-    return c.join(q, ["width", "deal"]).select("q", "c").mapInArrow(score, "query long, query_id long, candidate long, vec_id long, score long")
+    # Every deal has its own copy of the queries, which the size estimate leaves out: a broadcast would bring all copies to the driver.
+    return c.join(q.hint("merge"), ["width", "deal"]).select("q", "c").mapInArrow(score, "query long, query_id long, candidate long, vec_id long, score long")
 
 
 def _full_scores(q: np.ndarray, c: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -316,6 +316,13 @@ def test_top_k_matches_all_scores(spark):
     assert sorted(map(tuple, found.collect())) == brute.top_k(ints, [x for x in ints if x[0] % 50 == 0 or x[0] == 403], 5)
 
 
+def test_top_k_broadcasts_no_vectors(spark, tmp_path):
+    spark.createDataFrame([(i, i, [i, 1], 0) for i in range(20)], "key long, vec_id long, v array<long>, cutoff long").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    plan = top_k._meet(rows.drop("cutoff"), rows, top_k._reach_half)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
