@@ -2,12 +2,13 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck
 from tabflow.plans.properties import LATEST_SALES_SQL
-from tabflow.streaming.latest_sales import SALE_SCHEMA, read_latest_sales, run_latest_sales
+from tabflow.streaming.latest_sales import SALE_SCHEMA, not_older, read_latest_sales, run_latest_sales
 
 
 def as_text(df):
@@ -53,3 +54,22 @@ def test_nothing_arrived(spark, tmp_path):
     spark.createDataFrame([], SALE_SCHEMA).write.parquet(f"{tmp_path}/landing")
     paths = [f"file:{tmp_path}/{name}" for name in ("landing", "table", "progress")]
     assert run_latest_sales(spark, *paths, SALE_SCHEMA).count() == 0
+
+
+class OneEntry:
+    """Stands in for Spark's state of one group."""
+
+    get = None
+    exists = property(lambda self: self.get is not None)
+
+    def update(self, value):
+        self.get = value
+
+
+def test_parcels_that_share_an_entry_keep_days_of_their_own():
+    state, seen = OneEntry(), []
+    for batch in ([(1, "2017-05-01"), (2, "2017-02-01")], [(1, "2017-04-30"), (2, "2017-02-01"), (3, "2017-01-01")], [(2, "2017-02-02"), (2, "2017-02-01")]):
+        rows = pd.DataFrame([(p, 0.0, d, None, d) for p, d in batch], columns=["parcelid", "logerror", "transactiondate", "recorded_at", "day"])
+        seen.append([tuple(r) for part in not_older((0,), iter([rows]), state) for r in part[["parcelid", "transactiondate"]].to_numpy()])
+    assert seen == [[(1, "2017-05-01"), (2, "2017-02-01")], [(2, "2017-02-01"), (3, "2017-01-01")], [(2, "2017-02-02")]]
+    assert dict(zip(*state.get)) == {1: "2017-05-01", 2: "2017-02-02", 3: "2017-01-01"}
