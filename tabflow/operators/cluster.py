@@ -10,6 +10,11 @@ empty cluster, and clusters are numbered by their centroid coordinates. Fits for
 share their steps: a step scans the rows once, tasks add up their rows per k and cluster, and
 only as many sums as there are centroids travel to the driver. Rows at the same position are
 held as one with their number.
+
+Most steps need no scan. A row can change cluster only if the centroids move by more than half of
+what its second nearest one is farther off than its nearest. One scan adds up the rows that are safe
+within a reach and fetches the few others, and steps within that reach are exact sums over these. A
+step over all rows has the last word.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from tabflow.functions.columns import quoted
 
 DRAWN = 2_000  # positions that each of the two scans draws for the start, or k if that is more
 CELLS = 1 << 22  # distances that a task holds at once
+LOOSE = 20_000  # positions fetched per k that may change cluster within the reach
 
 
 @dataclass
@@ -73,6 +79,20 @@ def _closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return label, near
 
 
+def _freedom(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """How far the centres may move before a row of ``x`` can change cluster, as the next power of two's exponent."""
+    free = np.full(len(x), np.inf)
+    rows = max(1, CELLS // len(centers))
+    for lo in range(0, len(x) if len(centers) > 1 else 0, rows):
+        part = x[lo : lo + rows]
+        dist = np.zeros((len(part), len(centers)))
+        for j in range(x.shape[1]):
+            dist += (part[:, j, None] - centers[:, j]) ** 2
+        two = np.sqrt(np.partition(dist, 1, axis=1)[:, :2])
+        free[lo : lo + rows] = (two[:, 1] - two[:, 0]) / 2
+    return np.where(free == 0, -2000, np.where(np.isinf(free), 2000, np.frexp(free)[1])).astype(np.int32)
+
+
 def _arrays(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, ...]:
     """The coordinates of a batch as one matrix, and its other columns."""
     columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -153,8 +173,11 @@ def spread_start(drawn: np.ndarray, rows: np.ndarray, k: int, seed: int) -> np.n
     return centers
 
 
-def _step(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray | None]]) -> dict[int, list]:
-    """Per k the non-empty clusters: number, rows, rows that moved, inertia, coordinate sums, farthest row."""
+def _step(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray | None]]) -> tuple[dict[int, list], dict[int, dict[int, int]]]:
+    """Per k the non-empty clusters: number, rows, rows that moved, inertia, coordinate sums, farthest row.
+
+    Also per k the number of positions of each freedom.
+    """
     d = len(positions.columns) - 1
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,15 +190,78 @@ def _step(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray |
                 order = np.argsort(label, kind="stable")
                 for own in np.split(order, np.flatnonzero(np.diff(label[order])) + 1):
                     far, n = own[near[own].argmax()], copies[own]
-                    rows.append((k, int(label[far]), int(n.sum()), int(moved[own].sum()), float(n @ near[own]), (n @ x[own]).tolist(), [float(near[far]), *x[far].tolist()]))
-            kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), kinds)], ["k", "j", "n", "moved", "inertia", "total", "far"])
+                    rows.append((k, int(label[far]), int(n.sum()), int(moved[own].sum()), float(n @ near[own]), (n @ x[own]).tolist(), [float(near[far]), *x[far].tolist()], None))
+                rows += [(k, None, int(n), 0, 0.0, None, None, int(f)) for f, n in zip(*np.unique(_freedom(x, centers), return_counts=True))]
+            kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.int32()
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), kinds)], ["k", "j", "n", "moved", "inertia", "total", "far", "freedom"])
 
-    found = positions.mapInArrow(work, "k int, j int, n long, moved long, inertia double, total array<double>, far array<double>")
+    found = positions.mapInArrow(work, "k int, j int, n long, moved long, inertia double, total array<double>, far array<double>, freedom int")
     sums = [F.sum(c).alias(c) for c in ("n", "moved", "inertia")] + [F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(d)]
     out: dict[int, list] = {k: [] for k in tried}
-    for r in found.groupBy("k", "j").agg(*sums, F.max("far").alias("far")).collect():
+    free: dict[int, dict[int, int]] = {k: {} for k in tried}
+    for r in found.groupBy("k", "j", "freedom").agg(*sums, F.max("far").alias("far")).collect():
+        if r["j"] is None:
+            free[r["k"]][r["freedom"]] = r["n"]
+            continue
         out[r["k"]].append((r["j"], r["n"], r["moved"], r["inertia"], np.array([r[f"t{i}"] for i in range(d)]), r["far"]))
+    return out, free
+
+
+def _reach(free: dict[int, int]) -> int:
+    """The greatest freedom up to which at most LOOSE positions lie."""
+    n = 0
+    for freedom in sorted(free):
+        n += free[freedom]
+        if n > LOOSE:
+            return freedom - 1
+    return 2000
+
+
+def _steps_in_reach(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray, int]]) -> dict[int, tuple[np.ndarray, np.ndarray | None]]:
+    """Lloyd steps from the means that follow the given centres, up to rest or the end of the reach.
+
+    ``tried`` has centres, means and reach per k. Returns the last two states of each fit.
+    """
+    d = len(positions.columns) - 1
+    names = ["k", "j", "n", *[f"t{i}" for i in range(d)]]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((k, d + 1)) for k in tried}
+        rows = lambda k, j, table: pa.RecordBatch.from_arrays([pa.array(np.full(len(j), k)), pa.array(j), *[pa.array(c) for c in table.T]], names)
+        for batch in batches:
+            x, copies = _arrays(batch, d)
+            for k, (centers, _, reach) in tried.items():
+                loose = _freedom(x, centers) <= reach
+                label, weighed = _closest(x[~loose], centers)[0], np.column_stack([copies, x * copies[:, None]])[~loose]
+                sums[k] += np.column_stack([np.bincount(label, c, k) for c in weighed.T])
+                yield rows(k, np.full(loose.sum(), -1), np.column_stack([copies, x])[loose])
+        for k, table in sums.items():
+            yield rows(k, np.arange(k), table)
+
+    table = positions.mapInArrow(work, "k long, j long, " + ", ".join(f"{c} double" for c in names[2:])).toPandas().to_numpy("float64")
+    out = {}
+    for k, (around, centers, reach) in tried.items():
+        own = table[table[:, 0] == k]
+        safe, loose = own[own[:, 1] >= 0], own[own[:, 1] < 0]
+        base = np.column_stack([np.bincount(safe[:, 1].astype(int), c, k) for c in safe.T[2:]])
+        copies, x = loose[:, 2], loose[:, 3:]
+        limit = 2.0**reach if reach < 1000 else np.inf
+        for _ in range(10_000):
+            order = np.lexsort(centers.T[::-1])  # ties go to the lower number
+            centers, around, base = centers[order], around[order], base[order]
+            if np.sqrt(((centers - around) ** 2).sum(axis=1)).max() >= limit:
+                out[k] = centers, None
+                break
+            label = _closest(x, centers)[0]
+            size = base[:, 0] + np.bincount(label, copies, k)
+            if not size.all():
+                out[k] = centers, None
+                break
+            means = (base[:, 1:] + np.column_stack([np.bincount(label, copies * c, k) for c in x.T])) / size[:, None]
+            out[k] = means, centers
+            if (means == centers).all():
+                break
+            centers = means
     return out
 
 
@@ -201,7 +287,9 @@ def kmeans_sweep(
         for _ in range(max_iter):
             if not tried:
                 return [done[k] for k in sorted(done)]
-            for k, clusters in _step(positions, dict(tried)).items():
+            steps, free = _step(positions, dict(tried))
+            going = {}
+            for k, clusters in steps.items():
                 centers = tried[k][0]
                 means, sizes = centers.copy(), np.zeros(k, dtype="int64")
                 for j, n, _, _, total, _ in clusters:
@@ -214,12 +302,17 @@ def kmeans_sweep(
                     continue
                 order = sorted(range(k), key=lambda j: tuple(means[j]))
                 if sum(c[2] for c in clusters):
+                    reach = _reach(free[k])
+                    if np.sqrt(((means - centers) ** 2).sum(axis=1)).max() < 2.0 ** min(reach, 1000):
+                        going[k] = centers, means, reach
                     tried[k] = means, centers
                 elif order != list(range(k)):  # ties go to the lower number, so numbers must be final before the last check
                     tried[k] = means[order], None
                 else:
                     done[k] = KMeansResult(features, means, sizes, float(sum(c[3] for c in clusters)))
                     del tried[k]
+            if going:
+                tried |= _steps_in_reach(positions, going)
         raise RuntimeError(f"k-means has not come to rest after {max_iter} steps")
     finally:
         positions.unpersist()

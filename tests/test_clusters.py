@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 import pytest
 
+from tabflow.operators import cluster
 from tabflow.operators.cluster import draw_start, kmeans, kmeans_sweep
 
 
@@ -43,3 +45,11 @@ def test_the_start_does_not_depend_on_partitions(spark):
 def test_tables_without_positions(spark):
     df = spark.createDataFrame([(None, 1.0), (2.0, float("nan"))], "a double, b double")
     assert kmeans_sweep(df, ["a", "b"], [1, 2]) == []
+
+
+def test_few_scans_until_rest(spark, monkeypatch):
+    x = np.random.default_rng(6).uniform(size=(60_000, 2))  # without groups, centroids creep for hundreds of steps
+    scans, step = [], cluster._step
+    monkeypatch.setattr(cluster, "_step", lambda *a: scans.append(1) or step(*a))
+    fits = kmeans_sweep(spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])), ["a", "b"], [5, 9])
+    assert all(at_rest(fit, x) for fit in fits) and len(scans) < 15
