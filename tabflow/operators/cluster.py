@@ -12,8 +12,10 @@ only as many sums as there are centroids travel to the driver. Rows at the same
 held as one with their number.
 
 Most steps need no scan. A row can change cluster only if the centroids move by more than half of
-what its second nearest one is farther off than its nearest. One scan adds up the rows that are safe
-within a reach and fetches the few others, and steps within that reach are exact sums over these. A
+what its second nearest one is farther off than its nearest. One scan adds up rows in pieces that are
+the smaller, the less the centroids may move before they change cluster, and keeps the least free rows
+single. Steps over these pieces come close to rest, however many rows there are, and the next scan
+makes finer pieces around the new borders. Within the reach of the single rows the steps are exact. A
 step over all rows has the last word.
 """
 
@@ -23,6 +25,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -32,7 +35,10 @@ from tabflow.functions.columns import quoted
 
 DRAWN = 2_000  # positions that each of the two scans draws for the start, or k if that is more
 CELLS = 1 << 22  # distances that a task holds at once
+FEW = 64  # centres up to which all are compared with every row
 LOOSE = 20_000  # positions fetched per k that may change cluster within the reach
+BLOCK = 1 << 18  # positions that a task sums up at once
+COARSE = 20  # rounds in which steps may go beyond the reach
 
 
 @dataclass
@@ -66,30 +72,39 @@ def nearest(features: Sequence[str], centers: np.ndarray) -> Column:
     return F.array_min(F.array(*cand))["j"]
 
 
-def _closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of ``x`` the number of its nearest centre, ties to the lower one, and the squared distance."""
-    label, near = np.empty(len(x), np.int64), np.empty(len(x))
+def _two_closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row of ``x`` the number of its nearest centre, ties to the lower one, and the two smallest squared distances."""
+    label, near, second = np.zeros(len(x), np.int64), np.full(len(x), np.inf), np.full(len(x), np.inf)
+    if len(centers) <= FEW:
+        columns = [np.ascontiguousarray(c) for c in x.T]
+        for j, center in enumerate(centers):
+            dist = sum((c - v) ** 2 for c, v in zip(columns, center))
+            closer = dist < near
+            second = np.minimum(second, np.maximum(dist, near))
+            label[closer], near = j, np.minimum(near, dist)
+        return label, near, second
     rows = max(1, CELLS // len(centers))
     for lo in range(0, len(x), rows):
         part = x[lo : lo + rows]
         dist = np.zeros((len(part), len(centers)))
         for j in range(x.shape[1]):
             dist += (part[:, j, None] - centers[:, j]) ** 2
-        label[lo : lo + rows], near[lo : lo + rows] = dist.argmin(axis=1), dist.min(axis=1)
-    return label, near
+        label[lo : lo + rows] = dist.argmin(axis=1)
+        near[lo : lo + rows], second[lo : lo + rows] = np.partition(dist, 1, axis=1)[:, :2].T
+    return label, near, second
 
 
-def _freedom(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """How far the centres may move before a row of ``x`` can change cluster, as the next power of two's exponent."""
-    free = np.full(len(x), np.inf)
-    rows = max(1, CELLS // len(centers))
-    for lo in range(0, len(x) if len(centers) > 1 else 0, rows):
-        part = x[lo : lo + rows]
-        dist = np.zeros((len(part), len(centers)))
-        for j in range(x.shape[1]):
-            dist += (part[:, j, None] - centers[:, j]) ** 2
-        two = np.sqrt(np.partition(dist, 1, axis=1)[:, :2])
-        free[lo : lo + rows] = (two[:, 1] - two[:, 0]) / 2
+def _closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of ``x`` the number of its nearest centre, ties to the lower one, and the squared distance."""
+    return _two_closest(x, centers)[:2]
+
+
+def _freedom(near: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How far the centres may move before a row can change cluster, as the next power of two's exponent.
+
+    It follows from the row's squared distances to its two nearest centres.
+    """
+    free = (np.sqrt(second) - np.sqrt(near)) / 2
     return np.where(free == 0, -2000, np.where(np.isinf(free), 2000, np.frexp(free)[1])).astype(np.int32)
 
 
@@ -185,13 +200,13 @@ def _step(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray |
             x, copies = _arrays(batch, d)
             rows = []
             for k, (centers, before) in tried.items():
-                label, near = _closest(x, centers)
+                label, near, second = _two_closest(x, centers)
                 moved = copies if before is None else copies * (_closest(x, before)[0] != label)
                 order = np.argsort(label, kind="stable")
                 for own in np.split(order, np.flatnonzero(np.diff(label[order])) + 1):
                     far, n = own[near[own].argmax()], copies[own]
                     rows.append((k, int(label[far]), int(n.sum()), int(moved[own].sum()), float(n @ near[own]), (n @ x[own]).tolist(), [float(near[far]), *x[far].tolist()], None))
-                rows += [(k, None, int(n), 0, 0.0, None, None, int(f)) for f, n in zip(*np.unique(_freedom(x, centers), return_counts=True))]
+                rows += [(k, None, int(n), 0, 0.0, None, None, int(f)) for f, n in zip(*np.unique(_freedom(near, second), return_counts=True))]
             kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.int32()
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), kinds)], ["k", "j", "n", "moved", "inertia", "total", "far", "freedom"])
 
@@ -217,51 +232,85 @@ def _reach(free: dict[int, int]) -> int:
     return 2000
 
 
-def _steps_in_reach(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray, int]]) -> dict[int, tuple[np.ndarray, np.ndarray | None]]:
-    """Lloyd steps from the means that follow the given centres, up to rest or the end of the reach.
+def _blocks(batches: Iterator[pa.RecordBatch], d: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Coordinates and copies of the positions of many batches at once."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for batch in batches:
+        held.append(_arrays(batch, d))
+        if sum(len(x) for x, _ in held) >= BLOCK:
+            yield np.vstack([x for x, _ in held]), np.concatenate([n for _, n in held])
+            held = []
+    if held:
+        yield np.vstack([x for x, _ in held]), np.concatenate([n for _, n in held])
+
 
-    ``tried`` has centres, means and reach per k. Returns the last two states of each fit.
+def _summary(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray, int]], coarse: bool) -> pd.DataFrame:
+    """Rows and coordinate sums per k, cluster and freedom, in pieces that can change cluster as one.
+
+    Positions within the reach stay single. The others are added up per cluster, or with ``coarse``
+    per square of a grid whose width is an eighth to a quarter of their freedom.
     """
     d = len(positions.columns) - 1
-    names = ["k", "j", "n", *[f"t{i}" for i in range(d)]]
+    cells, totals = [f"c{i}" for i in range(d)], ["n", *[f"t{i}" for i in range(d)]]
+    keys = ["k", "j", "freedom", *cells]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {k: np.zeros((k, d + 1)) for k in tried}
-        rows = lambda k, j, table: pa.RecordBatch.from_arrays([pa.array(np.full(len(j), k)), pa.array(j), *[pa.array(c) for c in table.T]], names)
-        for batch in batches:
-            x, copies = _arrays(batch, d)
+        for x, copies in _blocks(batches, d):
             for k, (centers, _, reach) in tried.items():
-                loose = _freedom(x, centers) <= reach
-                label, weighed = _closest(x[~loose], centers)[0], np.column_stack([copies, x * copies[:, None]])[~loose]
-                sums[k] += np.column_stack([np.bincount(label, c, k) for c in weighed.T])
-                yield rows(k, np.full(loose.sum(), -1), np.column_stack([copies, x])[loose])
-        for k, table in sums.items():
-            yield rows(k, np.arange(k), table)
-
-    table = positions.mapInArrow(work, "k long, j long, " + ", ".join(f"{c} double" for c in names[2:])).toPandas().to_numpy("float64")
+                label, near, second = _two_closest(x, centers)
+                free = _freedom(near, second)
+                loose = free <= reach
+                width = np.ldexp(1.0, np.clip(free, -1000, 1000) - 3)[:, None]
+                cell = np.where(loose[:, None], x, np.floor(x / width) if coarse else 0.0)
+                free = free if coarse else np.where(loose, free, 2000)
+                table = pd.DataFrame(dict(zip([*keys, *totals], [np.full(len(x), k), label, free, *cell.T, copies.astype(float), *(x * copies[:, None]).T])))
+                yield pa.RecordBatch.from_pandas(table.groupby(keys, sort=False, as_index=False).sum(), preserve_index=False)
+
+    kinds = "k long, j long, freedom int, " + ", ".join(f"{c} double" for c in [*cells, *totals])
+    return positions.mapInArrow(work, kinds).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals]).drop(*cells).toPandas()
+
+
+def _steps_between_scans(positions: DataFrame, tried: dict[int, tuple[np.ndarray, np.ndarray, int]], coarse: bool) -> dict[int, tuple[np.ndarray, np.ndarray | None]]:
+    """Lloyd steps from the means that follow the given centres, up to rest or the end of the reach.
+
+    ``tried`` has centres, means and reach per k. Returns the last two states of each fit. With
+    ``coarse``, steps go on beyond the reach. There a piece changes cluster as a whole, so the
+    state comes close to rest but is not exact, and it comes back without the one before.
+    """
+    coarse = coarse and len(positions.columns) <= 3  # with more features, most pieces would be single positions
+    table = _summary(positions, tried, coarse)
     out = {}
     for k, (around, centers, reach) in tried.items():
-        own = table[table[:, 0] == k]
-        safe, loose = own[own[:, 1] >= 0], own[own[:, 1] < 0]
-        base = np.column_stack([np.bincount(safe[:, 1].astype(int), c, k) for c in safe.T[2:]])
-        copies, x = loose[:, 2], loose[:, 3:]
+        own = table[table["k"] == k].sort_values(["freedom", *table.columns[3:]])
+        sums, label = own.iloc[:, 3:].to_numpy("float64"), own["j"].to_numpy()
+        means = sums[:, 1:] / sums[:, :1]
+        levels, start = np.unique(own["freedom"].to_numpy(), return_index=True)
+        # What the pieces of each level and all freer ones add to the clusters, while the centres stay within their freedom.
+        per_level = [np.column_stack([np.bincount(label[a:b], c, k) for c in sums[a:b].T]) for a, b in zip(start, [*start[1:], len(own)])]
+        safe = np.cumsum([np.zeros((k, sums.shape[1])), *per_level[::-1]], axis=0)[::-1]
+        start = np.append(start, len(own))
         limit = 2.0**reach if reach < 1000 else np.inf
         for _ in range(10_000):
             order = np.lexsort(centers.T[::-1])  # ties go to the lower number
-            centers, around, base = centers[order], around[order], base[order]
-            if np.sqrt(((centers - around) ** 2).sum(axis=1)).max() >= limit:
+            if (order != np.arange(k)).any():
+                centers, around, safe = centers[order], around[order], safe[:, order]
+            moved = np.sqrt(((centers - around) ** 2).sum(axis=1)).max()
+            exact = moved < limit
+            if not exact and not coarse:
                 out[k] = centers, None
                 break
-            label = _closest(x, centers)[0]
-            size = base[:, 0] + np.bincount(label, copies, k)
-            if not size.all():
+            level = np.searchsorted(levels, np.frexp(moved)[1] + 1, side="right")
+            loose = slice(0, start[level])
+            near = _closest(means[loose], centers)[0]
+            total = safe[level] + np.column_stack([np.bincount(near, c, k) for c in sums[loose].T])
+            if not total[:, 0].all():
                 out[k] = centers, None
                 break
-            means = (base[:, 1:] + np.column_stack([np.bincount(label, copies * c, k) for c in x.T])) / size[:, None]
-            out[k] = means, centers
-            if (means == centers).all():
+            after = total[:, 1:] / total[:, :1]
+            out[k] = after, centers if exact else None
+            if (after == centers).all():
                 break
-            centers = means
+            centers = after
     return out
 
 
@@ -284,7 +333,7 @@ def kmeans_sweep(
             drawn, rows = draw_start(positions, max(ks, default=1), seed)
             tried = {k: (spread_start(drawn, rows, k, seed), None) for k in ks if k <= len(drawn)}
         done: dict[int, KMeansResult] = {}
-        for _ in range(max_iter):
+        for scans in range(max_iter):
             if not tried:
                 return [done[k] for k in sorted(done)]
             steps, free = _step(positions, dict(tried))
@@ -303,7 +352,7 @@ def kmeans_sweep(
                 order = sorted(range(k), key=lambda j: tuple(means[j]))
                 if sum(c[2] for c in clusters):
                     reach = _reach(free[k])
-                    if np.sqrt(((means - centers) ** 2).sum(axis=1)).max() < 2.0 ** min(reach, 1000):
+                    if scans < COARSE or np.sqrt(((means - centers) ** 2).sum(axis=1)).max() < 2.0 ** min(reach, 1000):
                         going[k] = centers, means, reach
                     tried[k] = means, centers
                 elif order != list(range(k)):  # ties go to the lower number, so numbers must be final before the last check
@@ -312,7 +361,7 @@ def kmeans_sweep(
                     done[k] = KMeansResult(features, means, sizes, float(sum(c[3] for c in clusters)))
                     del tried[k]
             if going:
-                tried |= _steps_in_reach(positions, going)
+                tried |= _steps_between_scans(positions, going, scans < COARSE)
         raise RuntimeError(f"k-means has not come to rest after {max_iter} steps")
     finally:
         positions.unpersist()

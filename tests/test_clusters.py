@@ -53,3 +53,12 @@ def test_few_scans_until_rest(spark, monkeypatch):
     monkeypatch.setattr(cluster, "_step", lambda *a: scans.append(1) or step(*a))
     fits = kmeans_sweep(spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])), ["a", "b"], [5, 9])
     assert all(at_rest(fit, x) for fit in fits) and len(scans) < 15
+
+
+def test_scans_do_not_grow_with_the_rows(spark, monkeypatch):
+    x = np.random.default_rng(7).uniform(size=(60_000, 2))
+    scans, step = [], cluster._step
+    monkeypatch.setattr(cluster, "LOOSE", 300)  # as small a share of these rows as the usual number is of 4,000,000
+    monkeypatch.setattr(cluster, "_step", lambda *a: scans.append(1) or step(*a))
+    fits = kmeans_sweep(spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])), ["a", "b"], [5, 9])
+    assert all(at_rest(fit, x) for fit in fits) and len(scans) < 15
