@@ -95,8 +95,29 @@ def _two_closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _closest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of ``x`` the number of its nearest centre, ties to the lower one, and the squared distance."""
-    return _two_closest(x, centers)[:2]
+    """Per row of ``x`` the number of its nearest centre, ties to the lower one, and the squared distance.
+
+    With many centres the rows are halved again and again, and each part keeps only the centres that
+    may be nearest to one of its rows.
+    """
+    if len(centers) <= FEW:
+        return _two_closest(x, centers)[:2]
+    label, near = np.empty(len(x), np.int64), np.empty(len(x))
+    parts = [(np.arange(len(x)), np.arange(len(centers)))] if len(x) else []
+    while parts:
+        rows, left = parts.pop()
+        part, own = x[rows], centers[left]
+        low, high = part.min(axis=0), part.max(axis=0)
+        least = (np.maximum(np.maximum(low - own, own - high), 0) ** 2).sum(axis=1)
+        most = (np.maximum(high - own, own - low) ** 2).sum(axis=1)
+        left = left[least <= most.min() * (1 + 1e-9)]
+        if len(rows) <= FEW or len(left) <= FEW:
+            found, near[rows], _ = _two_closest(part, centers[left])
+            label[rows] = left[found]
+            continue
+        halves = np.argpartition(part[:, (high - low).argmax()], len(rows) // 2)
+        parts += [(rows[half], left) for half in np.split(halves, [len(rows) // 2])]
+    return label, near
 
 
 def _freedom(near: np.ndarray, second: np.ndarray) -> np.ndarray:

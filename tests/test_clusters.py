@@ -62,3 +62,13 @@ def test_scans_do_not_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(cluster, "_step", lambda *a: scans.append(1) or step(*a))
     fits = kmeans_sweep(spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])), ["a", "b"], [5, 9])
     assert all(at_rest(fit, x) for fit in fits) and len(scans) < 15
+
+
+def test_nearest_of_many_centres(monkeypatch):
+    rng = np.random.default_rng(8)
+    x, centers = rng.integers(0, 40, (3000, 2)).astype(float), rng.integers(0, 40, (900, 2)).astype(float)  # with many ties
+    dist, compared, two = ((x[:, None] - centers) ** 2).sum(axis=2), [], cluster._two_closest
+    monkeypatch.setattr(cluster, "_two_closest", lambda x, c: compared.append(len(x) * len(c)) or two(x, c))
+    label, near = cluster._closest(x, centers)
+    assert (label == dist.argmin(axis=1)).all() and (near == dist.min(axis=1)).all()
+    assert sum(compared) < dist.size / 5
