@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tabflow.operators import nearest
 from tabflow.operators.nearest import nearest_items
 
 SCHEMA = "id long, latitude double, longitude double"
@@ -35,3 +36,24 @@ def test_nearest_items_match_all_pairs(spark, kind):
         near = sorted((metres(p, q), j) for j, *q in items if j != i)[:5]
         want += [(i, n + 1, j, d) for n, (d, j) in enumerate(near)]
     assert sorted(map(tuple, found)) == want
+
+
+def test_cells_cut_again_and_again(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ENOUGH", 60)
+    monkeypatch.setattr(nearest, "CROWD", 50)
+    test_nearest_items_match_all_pairs(spark, "crowd")
+
+
+def test_fewer_pairs_of_cells_than_places(spark, monkeypatch):
+    r, written, keep = random.Random(5), {}, nearest.checkpoint
+    rows = [(i, r.uniform(33, 34), r.uniform(-119, -118)) for i in range(8000)]
+
+    def counted(df, label):
+        out = keep(df, label)
+        written[label] = written.get(label, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(nearest, "checkpoint", counted)
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert nearest_items(df, df, 5, "id").count() == 5 * len(rows)
+    assert written["cells-in-reach"] < len(rows)
