@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators import regression
+from tabflow.operators.relational import inner_join_using
 from tabflow.plans import parcels, properties
 from tabflow.sources.files import cached_query
 
@@ -24,6 +25,15 @@ def test_lookups_are_broadcast(spark, tiny):
     assert plan.count("BroadcastHashJoin") >= 7
 
 
+def test_wide_rows_are_not_sorted_for_a_join(spark):
+    sales = spark.createDataFrame([(1, 0.1), (1, 0.2), (3, 0.3), (None, 0.4)], "parcelid long, logerror double")
+    homes = spark.createDataFrame([(1, 5.0), (1, 6.0), (2, 7.0), (None, 8.0)], "parcelid long, rooms double")
+    joined = inner_join_using(sales, homes, "parcelid")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildLeft" in plan and "Sort" not in plan
+    assert sorted(map(tuple, joined.collect())) == [(1, 0.1, 5.0), (1, 0.1, 6.0), (1, 0.2, 5.0), (1, 0.2, 6.0)]
+
+
 def test_no_python_udf_in_profile_and_quantiles(spark, tiny):
     for df in (parcels.quantiles(spark, tiny), parcels.describe_numeric(spark, tiny), properties.latest_sale_per_parcel(spark, tiny)):
         plan = executed(df)
