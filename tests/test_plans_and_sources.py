@@ -13,6 +13,7 @@ from tabflow.operators import regression
 from tabflow.operators.relational import inner_join_using
 from tabflow.plans import parcels, properties
 from tabflow.sources.files import cached_query
+from tabflow.sources.tables import LOOKUPS
 
 
 def executed(df) -> str:
@@ -34,6 +35,20 @@ def test_wide_rows_are_not_sorted_for_a_join(spark):
     assert sorted(map(tuple, joined.collect())) == [(1, 0.1, 5.0), (1, 0.1, 6.0), (1, 0.2, 5.0), (1, 0.2, 6.0)]
 
 
+def test_parcels_stream_past_their_sales(spark, tmp_path):
+    tables = {name: ([(1, "one")], f"{key} long, {text} string") for name, key, text in LOOKUPS}
+    tables["parcels"] = [(7, *[1] * len(LOOKUPS)), (8, *[None] * len(LOOKUPS))], ", ".join(f"{c} long" for c in ("parcelid", *[key for _, key, _ in LOOKUPS]))
+    sales = [(7, 0.1, "2017-03-01", None), (7, 0.2, "2017-05-01", None), (8, 0.3, "2017-02-01", None), (9, 0.4, "2017-02-01", None)]
+    tables["parcel_transactions"] = sales, "parcelid long, logerror double, transactiondate string, recorded_at timestamp_ntz"
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    acquired = properties.acquire_latest_enriched(spark, str(tmp_path))
+    plan = acquired._jdf.queryExecution().executedPlan().toString()
+    assert any("ShuffledHashJoin" in line and "BuildLeft" in line for line in plan.splitlines())
+    found = sorted(tuple(r) for r in acquired.select("parcelid", "logerror", "storydesc").collect())
+    assert found == [(7, 0.2, "one"), (8, 0.3, None)]
+
+
 def test_no_python_udf_in_profile_and_quantiles(spark, tiny):
     for df in (parcels.quantiles(spark, tiny), parcels.describe_numeric(spark, tiny), properties.latest_sale_per_parcel(spark, tiny)):
         plan = executed(df)
