@@ -1,8 +1,10 @@
 """Reproducible train / validate / test splits and seeded samples.
 
 A row's place in the split comes from an exact global rank under the order
-``(seeded hash of the key, remaining columns)``. The rank is computed without a
-single-partition window:
+``(seeded hash of the key, remaining columns)``. A split of the whole table has only two
+borders in that order. So rows are counted per slice of the hash, and a row's slice tells its
+split without a shuffle; only the rows of the slices that hold a border are ranked. A stratified
+split ranks all rows. The rank is computed without a single-partition window:
 
 * identical rows are first collapsed to one row with a copy count, so a group of copies
   that holds a third of the table is one row;
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from tabflow.operators.quantiles import null_safe_join, slice_count
 
 HASH_COL = "_h"
 HASH_BITS = 60
+SLICE_BITS = 12  # a split's borders are looked for in so many leading bits of the hash
 SPLITS = ("test", "validate", "train")
 EXPAND_CHUNK = 100_000
 
@@ -43,6 +47,11 @@ def _order_columns(df: DataFrame, first: Sequence[str]) -> list[str]:
     return list(first) + [c for c in df.columns if c not in first]
 
 
+def _slice(hash_col: str, bits: int) -> Column:
+    """The leading bits of a seeded hash; rows without a hash come last."""
+    return F.coalesce(F.shiftright(quoted(hash_col), HASH_BITS - bits), F.lit(1 << bits))
+
+
 def positions(
     df: DataFrame,
     order: Sequence[str],
@@ -62,8 +71,7 @@ def positions(
     sort_cols = by + _order_columns(df.select(*[c for c in cols if c not in by]), order)
     sort_exprs = [quoted(c).asc_nulls_last() for c in sort_cols]
     bits = slice_count(df, partitions).bit_length()
-    part = F.coalesce(F.shiftright(quoted(order[0]), HASH_BITS - bits), F.lit(1 << bits))  # rows without a hash come last
-    ranged = distinct.withColumn("_part", part)
+    ranged = distinct.withColumn("_part", _slice(order[0], bits))
     slice_totals = ranged.groupBy(*by, "_part").agg(F.sum("_copies").alias("_ptot"))
     group_w = Window.partitionBy(*by) if by else Window.partitionBy()
     running = group_w.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -123,14 +131,37 @@ def split_train_validate_test(
     validate, the rest train. With ``by`` the rule applies within each class (stratified).
     Sizes are exact and the assignment does not depend on partitioning or row order.
     """
-    cols = df.columns
+    cols = [quoted(c) for c in df.columns]
     hashed = df.withColumn(HASH_COL, seeded_hash(quoted(key), seed))
-    pos = positions(hashed, [HASH_COL], by, partitions)
-    counts = _split_counts(F.col("_first"), F.col("_copies"), F.col("_n"), test_size, validate_size)
-    parts = F.array(*[F.struct(F.lit(name).alias("s"), c.alias("k")) for name, c in zip(SPLITS, counts)])
-    per_split = pos.select(*[quoted(c) for c in cols], F.explode(F.filter(parts, lambda p: p["k"] > 0)).alias("_p"))
-    per_split = per_split.select(*[quoted(c) for c in cols], F.col("_p.s").alias(split_col), F.col("_p.k").alias("_k"))
-    return expand_copies(per_split, "_k")
+
+    def dealt(pos: DataFrame) -> DataFrame:
+        counts = _split_counts(F.col("_first"), F.col("_copies"), F.col("_n"), test_size, validate_size)
+        parts = F.array(*[F.struct(F.lit(name).alias("s"), c.alias("k")) for name, c in zip(SPLITS, counts)])
+        per_split = pos.select(*cols, F.explode(F.filter(parts, lambda p: p["k"] > 0)).alias("_p"))
+        return expand_copies(per_split.select(*cols, F.col("_p.s").alias(split_col), F.col("_p.k").alias("_k")), "_k")
+
+    if by:
+        return dealt(positions(hashed, [HASH_COL], by, partitions))
+
+    place = _slice(HASH_COL, SLICE_BITS)
+    slices = sorted(tuple(r) for r in hashed.groupBy(place.alias("_slice")).count().collect())
+    ends = list(accumulate(k for _, k in slices))
+    n = ends[-1] if ends else 0
+    _, validate, test = split_sizes(n, test_size, validate_size)
+    borders = (test, test + validate)
+    # The first slice that reaches past each border: all slices before it lie below the border.
+    past = [next((s for (s, _), end in zip(slices, ends) if end > border), (1 << SLICE_BITS) + 1) for border in borders]
+    name = F.when(place < past[0], SPLITS[0]).when(place < past[1], SPLITS[1]).otherwise(SPLITS[2])
+    cut = {s: (end - k, k) for (s, k), end in zip(slices, ends) if any(end - k < border < end for border in borders)}
+    if not cut:
+        return hashed.select(*cols, name.alias(split_col))
+    ranked = positions(hashed.where(place.isin(list(cut))), [HASH_COL], partitions=partitions)
+    skipped, before = F.lit(0), 0  # rows of other slices that come before a ranked row
+    for s, (start, k) in cut.items():
+        skipped = F.when(place == s, F.lit(start - before)).otherwise(skipped)
+        before += k
+    at_border = dealt(ranked.withColumns({"_first": F.col("_first") + skipped, "_n": F.lit(n)}))
+    return hashed.where(~place.isin(list(cut))).select(*cols, name.alias(split_col)).union(at_border)
 
 
 def split_report(df: DataFrame, split_col: str = "split") -> dict[str, int]:

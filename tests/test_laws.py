@@ -50,6 +50,27 @@ def test_split_keeps_identical_rows(spark):
     assert (report["train"], report["validate"], report["test"]) == split_sizes(400)
 
 
+def test_rows_between_borders_are_split_without_a_shuffle(spark):
+    out = split_train_validate_test(spark.range(10).withColumnRenamed("id", "key"), "key")
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    place = lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest()[:15]
+    names = ["test"] * 2 + ["validate"] * 2 + ["train"] * 6
+    assert sorted(map(tuple, out.collect())) == sorted(zip(sorted(range(10), key=place), names))
+
+
+@pytest.mark.parametrize("hot", [0, 3, 57, None])
+def test_split_follows_the_order_of_hashes(spark, hot):
+    """Repeated rows, a key with many different rows and rows without a key, wherever the borders fall."""
+    rows = [(k, k % 3) for k in range(100)] + [(hot, v % 40) for v in range(150)] + [(None, 1)] * 5
+    order = lambda r: (r[0] is None, hashlib.md5(f"42:{r[0]}".encode()).hexdigest()[:15], r[1])
+    train, validate, test = split_sizes(len(rows))
+    names = ["test"] * test + ["validate"] * validate + ["train"] * train
+    want = [(*r, name) for r, name in zip(sorted(rows, key=order), names)]
+    out = split_train_validate_test(spark.createDataFrame(rows, "key long, v int").repartition(5), "key")
+    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, want))
+    assert split_report(out) == {"train": train, "validate": validate, "test": test}
+
+
 def test_prepare_splits_sizes_and_train_only_fill(spark, odd):
     report = {}
     prepared = properties.prepare_splits(spark, odd, report).toPandas()

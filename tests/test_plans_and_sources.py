@@ -66,6 +66,17 @@ def test_sale_year_reaches_the_scan(spark, tiny):
     assert "GreaterThanOrEqual(transactiondate,2017-01-01)" in text
 
 
+def test_repeated_sales_are_dropped_where_the_join_puts_them(spark, tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = properties.latest_sales(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The sales once, and the latest days to be found and to be joined.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_cached_query_reads_through(spark):
     root = tempfile.mkdtemp(prefix="cache-", dir=spark.conf.get("spark.checkpoint.dir"))
     calls = []
